@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.operators import access, audit, compliance, risks
+from riskspark.functions.details import audit_details
+from riskspark.operators import access, audit, changes, compliance, quality, risks
+from riskspark.plans import dashboard as dashboard_plan
+from riskspark.plans import load, pages, sql
+from riskspark.session import ensure_checkpoint_dir, warehouse_root
+from riskspark.sources import conform
+from riskspark.sources.snapshot import read_published
+from riskspark.sources.tables import APP_TABLES
 from riskspark.sources.tables import Tables
 
 
@@ -223,6 +230,183 @@ def login_outcomes(spark, data_dir):
     return access.login_outcomes(t.login_attempts, t.app_users, t.user_roles, t.app_roles)
 
 
-def update_last_login_values(spark, data_dir):
+
+
+# ---- changes ---------------------------------------------------------------
+
+
+
+def _out(spark) -> str:
+    ensure_checkpoint_dir(spark)
+    return warehouse_root(spark)
+
+
+def validate_risks(spark, data_dir):
+    return changes.validate_risks_report(_t(spark, data_dir).risk_submissions)
+
+
+def assign_risk_ids(spark, data_dir):
+    t = _t(spark, data_dir)
+    checked = changes.checked_submissions(t.risk_submissions, t.risk_categories, t.app_users)
+    accepted = checked.where(F.col("reject_reason").isNull()).select("seq")
+    return changes.assign_risk_ids(accepted, t.risks).select("seq", "risk_id", "risk_code")
+
+
+def create_risks(spark, data_dir):
+    t = _t(spark, data_dir)
+    cs = changes.create_risks(t.risk_submissions, t.risks, t.risk_categories, t.app_users, t.audit_logs)
+    version = pages.publish_changes(cs, _out(spark), "create_risks")
+    return read_published(spark, version, "results")
+
+
+def _risk_change_job(spark, data_dir, ops, dataset):
+    t = _t(spark, data_dir)
+    cs = changes.apply_risk_changes(t.risk_changes, t.risks, t.risk_compliance_mapping, t.audit_logs, ops=ops)
+    version = pages.publish_changes(cs, _out(spark), dataset)
+    return read_published(spark, version, "results"), t
+
+
+def update_risk_status(spark, data_dir):
+    results, _ = _risk_change_job(spark, data_dir, ("status",), "update_risk_status")
+    return results.select("seq", "risk_id", "previous_status", "new_status", "applied", "reject_reason")
+
+
+def delete_risks(spark, data_dir):
+    results, t = _risk_change_job(spark, data_dir, ("delete",), "delete_risks")
+    return changes.delete_risks_report(changes.ChangeSet(results, {}, None, None), t.risk_compliance_mapping)
+
+
+def apply_risk_changes(spark, data_dir):
+    results, _ = _risk_change_job(spark, data_dir, ("status", "delete"), "apply_risk_changes")
+    return results.select("seq", "op", "risk_id", "previous_status", "new_status", "applied", "reject_reason")
+
+
+def _mapping_job(spark, data_dir, ops, dataset):
+    t = _t(spark, data_dir)
+    _out(spark)
+    cs = changes.apply_mapping_requests(t.mapping_requests, t.risks, t.risk_categories, t.compliance_controls,
+                                        t.risk_compliance_mapping, t.audit_logs, ops=ops)
+    version = pages.publish_changes(cs, _out(spark), dataset)
+    return read_published(spark, version, "results")
+
+
+def add_mappings(spark, data_dir):
+    return _mapping_job(spark, data_dir, ("add",), "add_mappings").select(
+        "seq", "risk_id", "control_id", "mapping_id", "mapping_type", "applied", "reject_reason")
+
+
+def remove_mappings(spark, data_dir):
+    return _mapping_job(spark, data_dir, ("remove",), "remove_mappings").select(
+        "seq", "risk_id", "mapping_id", "applied", "reject_reason")
+
+
+def apply_mapping_requests(spark, data_dir):
+    return _mapping_job(spark, data_dir, ("add", "remove"), "apply_mapping_requests").select(
+        "seq", "op", "risk_id", "control_id", "mapping_id", "applied", "reject_reason")
+
+
+def replay_changes(spark, data_dir):
+    rows, _ = load.replay_changes(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def audit_details_json(spark, data_dir):
+    r = _t(spark, data_dir).risks
+    return r.select("risk_id", audit_details("RISK_DELETED", risk_code=F.col("risk_code"),
+                                             risk_title=F.col("risk_title"),
+                                             deleted_by=F.col("created_by").cast("string")).alias("details"))
+
+
+def append_audit(spark, data_dir):
+    rows, _ = pages.append_audit(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+# ---- screens and reports -----------------------------------------------------
+
+def dashboard(spark, data_dir):
+    return dashboard_plan.dashboard(_t(spark, data_dir))
+
+
+def audit_trail_page(spark, data_dir):
+    rows, _ = pages.audit_trail_page(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def audit_export(spark, data_dir):
+    rows, _ = pages.audit_export(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def controls_page(spark, data_dir):
+    rows, _ = pages.controls_page(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def map_risk_page(spark, data_dir):
     t = _t(spark, data_dir)
-    return access.update_last_login(t.app_users, t.audit_logs)
+    rows, _ = pages.map_risk_page(t, mapping_request_risk_ids(t), _out(spark))
+    return rows
+
+
+def process_logins(spark, data_dir):
+    rows, _ = pages.process_logins(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def update_last_login(spark, data_dir):
+    rows, _ = pages.update_last_login(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def access_review(spark, data_dir):
+    rows, _ = pages.access_review(_t(spark, data_dir), _out(spark))
+    return rows
+
+
+def sql_access(spark, data_dir):
+    return sql.sql_access(_t(spark, data_dir), sql.RISKS_BY_STATUS_QUERY, {"min_score": 6})
+
+
+# ---- loading and data quality ------------------------------------------------
+
+def _app_tables(spark, data_dir) -> dict:
+    t = _t(spark, data_dir)
+    return {name: t.get(name) for name in APP_TABLES}
+
+
+def table_counts(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.table_counts(t.app_users, t.risks, t.compliance_controls, t.risk_compliance_mapping,
+                                t.audit_logs)
+
+
+def resolve_codes(spark, data_dir):
+    t = _t(spark, data_dir)
+    coded = quality.mappings_by_code(t.risk_compliance_mapping, t.risks, t.compliance_controls)
+    return quality.resolve_codes(coded, t.risks, t.compliance_controls)
+
+
+def conform_schema(spark, data_dir):
+    return conform.conform_report(_app_tables(spark, data_dir))
+
+
+def check_constraints(spark, data_dir):
+    return quality.check_constraints(_app_tables(spark, data_dir))
+
+
+def duplicate_keys(spark, data_dir):
+    return quality.duplicate_keys(_app_tables(spark, data_dir))
+
+
+def orphan_references(spark, data_dir):
+    return quality.orphan_references(_app_tables(spark, data_dir))
+
+
+def domain_violations(spark, data_dir):
+    return quality.domain_violations(_app_tables(spark, data_dir))
+
+
+def load_snapshot(spark, data_dir):
+    rows, _ = load.load_snapshot(_t(spark, data_dir), _out(spark))
+    return rows

@@ -3,7 +3,7 @@
 Jobs that write (new table versions, audit records, exports, streaming
 state) put their output under one root folder.  On a cluster that folder
 must be shared storage, so it is derived from the session: the setting
-``riskspark.warehouse`` if present, else a folder next to the session's
+``spark.riskspark.warehouse`` if present, else a folder next to the session's
 checkpoint directory (``spark.checkpoint.dir``), else one under
 ``spark.sql.warehouse.dir``.  The checkpoint directory is only set here
 when the session has none.
@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "riskspark.warehouse"
+WAREHOUSE_CONF = "spark.riskspark.warehouse"
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskspark", shuffle_partitions: int = 8,
