@@ -14,6 +14,8 @@ the work grows with the data.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from riskspark.sources import conform
 from riskspark.sources.snapshot import read_published
 from riskspark.sources.tables import APP_TABLES
 from riskspark.sources.tables import Tables
+from riskspark.session import new_version as _new_version
+from riskspark.streaming import activity, sessions
+from riskspark.streaming import ingest as stream_ingest
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -410,3 +415,32 @@ def domain_violations(spark, data_dir):
 def load_snapshot(spark, data_dir):
     rows, _ = load.load_snapshot(_t(spark, data_dir), _out(spark))
     return rows
+
+
+# ---- streaming ---------------------------------------------------------------
+
+
+
+def _stream_dir(spark, name: str) -> str:
+    return os.path.join(_out(spark), name, _new_version())
+
+
+def ingest_audit_stream(spark, data_dir):
+    t = _t(spark, data_dir)
+    store = stream_ingest.ingest_audit(spark, data_dir, t.app_users, _stream_dir(spark, "ingest_audit_stream"),
+                                       files_glob="audit_logs.parquet")
+    return stream_ingest.ingested(spark, store)
+
+
+def rolling_activity(spark, data_dir):
+    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity"),
+                                     files_glob="audit_logs.parquet")
+
+
+def rolling_activity_approx(spark, data_dir):
+    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity_approx"),
+                                     approximate=True, files_glob="audit_logs.parquet")
+
+
+def user_sessions(spark, data_dir):
+    return sessions.user_sessions(_t(spark, data_dir).audit_logs)
