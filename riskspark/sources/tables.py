@@ -97,3 +97,19 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None,
+              num_partitions: int | None = None) -> DataFrame:
+    """Read one table from a live database, split on a numeric key into parallel range queries.
+
+    The result is cast to the declared schema, so a column that no longer
+    converts fails loudly instead of changing type.
+    """
+    if partition_column:
+        df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                             numPartitions=num_partitions, properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
