@@ -27,6 +27,7 @@ from riskspark.functions.details import audit_details
 from riskspark.functions.scoring import risk_code, risk_level, risk_score
 from riskspark.functions.text import strip
 from riskspark.operators.sequence import lag_in_groups, next_id_after, number_rows
+from riskspark.session import ensure_checkpoint_dir
 
 STATUSES = ("Identified", "Assessed", "Treatment Planned", "Mitigating", "Accepted", "Closed")
 DEFAULT_TREATMENT = "Mitigate"
@@ -198,7 +199,10 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
     req = req.withColumn("reject_reason", reason).withColumn("applied", F.col("reject_reason").isNull())
     status_applied = req.where(F.col("applied") & is_status)
     chained = _status_chain(status_applied, bucket_width).select("seq", "previous_status")
-    out = req.join(chained, "seq", "left")
+    # every output below derives from this per-request frame: compute it once
+    ensure_checkpoint_dir(req.sparkSession)
+    out = req.join(chained, "seq", "left").checkpoint()
+    status_applied = out.where(F.col("applied") & is_status)
     results = out.select(
         "seq", "op", "risk_id",
         F.when(F.col("applied") & is_status, F.col("previous_status")).alias("previous_status"),
@@ -209,7 +213,7 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
     # new table versions
     final = (status_applied.groupBy("risk_id")
              .agg(F.max_by("status", "seq").alias("_final"), F.max_by("requested_at", "seq").alias("_changed_at")))
-    deleted = req.where(F.col("applied") & is_delete).select("risk_id")
+    deleted = out.where(F.col("applied") & is_delete).select("risk_id")
     new_risks = (risks.join(deleted, "risk_id", "left_anti").join(final, "risk_id", "left")
                  .withColumn("status", F.coalesce("_final", "status"))
                  .withColumn("updated_at", F.coalesce("_changed_at", "updated_at"))
@@ -232,7 +236,7 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
                       deleted_by=by).alias("details"),
         "ip_address", F.col("requested_at").alias("created_at"))
     events = number_events(status_events.unionByName(delete_events), logs)
-    rejects = changes.join(results.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
+    rejects = changes.join(out.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
     return ChangeSet(results, {"risks": new_risks, "risk_compliance_mapping": new_mappings}, events, rejects)
 
 
@@ -320,7 +324,6 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
                            max_passes: int | None = None) -> ChangeSet:
     """Mapping additions and removals applied in seq order, each seeing the earlier ones' effects."""
     spark = requests.sparkSession
-    from riskspark.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     reqs = requests.where(F.col("op").isin(*ops)) if len(ops) < 2 else requests
     r = _mapping_requests(reqs, risks, categories, controls).checkpoint()
@@ -348,8 +351,8 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         opened = starts.where(F.col("_start") >= 0).select(F.col("_start").alias("seq"))
         numbered = number_rows(opened, [F.col("seq").asc()], out="new_id", start=start_id)
         new_assigned = numbered.join(eligible, "seq").select("seq", "new_id", *pair).checkpoint()
-        changed = (new_assigned.exceptAll(assigned).limit(1).count() > 0
-                   or assigned.exceptAll(new_assigned).limit(1).count() > 0)
+        differs = new_assigned.join(assigned.select("seq", F.col("new_id").alias("_old")), "seq", "full_outer")
+        changed = differs.where(~F.col("new_id").eqNullSafe(F.col("_old"))).limit(1).count() > 0
         assigned = new_assigned
         if not changed or (max_passes is not None and passes >= max_passes):
             break
@@ -371,7 +374,7 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
                .when(F.coalesce(F.col("_closes"), F.lit(False)), F.lit(None).cast("string"))
                .otherwise(F.lit("no_match")))
     reason = F.coalesce(F.col("_static"), dynamic)
-    out = out.withColumn("reject_reason", reason).withColumn("applied", F.col("reject_reason").isNull())
+    out = out.withColumn("reject_reason", reason).withColumn("applied", F.col("reject_reason").isNull()).checkpoint()
     results = out.select(
         "seq", "op", "risk_id", "control_id",
         F.when(is_add, F.col("new_id")).otherwise(F.col("mapping_id")).alias("mapping_id"),

@@ -2,9 +2,11 @@
 
 * ``number_rows``  -- 1-based position of every row in a total order.  A
   window without ``partitionBy`` would pull the whole table into one task;
-  here the rows are range-partitioned on the order, numbered within each
-  partition, and shifted by the sizes of the partitions before them (one
-  small row per partition, so that side has a proven size bound).
+  here the rows are range-partitioned on the order, checkpointed (so both
+  uses below see identical partitions even if the input order is not
+  deterministic), numbered within each partition, and shifted by the sizes
+  of the partitions before them (one small row per partition, so that side
+  has a proven size bound).
 * ``lag_in_groups`` -- the previous value within a key, ordered by a
   column, where one key may hold a large share of all rows.  Rows are
   windowed per (key, order bucket) and the first row of each bucket takes
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import ensure_checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -33,7 +37,10 @@ def number_rows(df: DataFrame, order: list, out: str = "n", start=1, num_buckets
     ``start`` is an int, a Column, or a one-row DataFrame with a column ``_start``.
     """
     parts = _partitions(df, num_buckets)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Range bounds come from sampling the input; materialise the partitioned rows once so the
+    # partition sizes and the positions are taken from the very same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.session import new_version
@@ -48,13 +48,15 @@ def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, Data
     base = os.path.join(root, dataset, version)
     counts = []
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
+        # the row count is collected while writing, without reading the files back
+        seen = Observation(f"rows_{name}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         parts = (partition_by or {}).get(name)
         if parts:
             writer = writer.partitionBy(*parts)
         path = os.path.join(base, name)
         writer.parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, int(seen.get["rows"])))
     spark.createDataFrame(counts, "table_name string, row_count long").coalesce(1).write.parquet(
         os.path.join(base, MANIFEST))
     return base
