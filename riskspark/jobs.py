@@ -33,10 +33,14 @@ from riskspark.streaming import activity, sessions
 from riskspark.streaming import ingest as stream_ingest
 
 
-def _t(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The tables under ``data_dir``, read lazily with their declared schemas."""
     return Tables(spark, data_dir)
 
 
+_t = open_tables
+
+
 def requested_risk_ids(t: Tables) -> DataFrame:
     """Risk ids named by queued mapping requests and risk changes (repeats and unknown ids included)."""
     return (t.mapping_requests.select("risk_id").unionByName(t.risk_changes.select("risk_id"))
@@ -235,17 +239,18 @@ def login_outcomes(spark, data_dir):
     return access.login_outcomes(t.login_attempts, t.app_users, t.user_roles, t.app_roles)
 
 
-
-
 # ---- changes ---------------------------------------------------------------
 
 
-
-def _out(spark) -> str:
+def output_root(spark) -> str:
+    """Where jobs publish what they write (and the checkpoint dir is set if missing)."""
     ensure_checkpoint_dir(spark)
     return warehouse_root(spark)
 
 
+_out = output_root
+
+
 def validate_risks(spark, data_dir):
     return changes.validate_risks_report(_t(spark, data_dir).risk_submissions)
 
@@ -315,18 +320,6 @@ def replay_changes(spark, data_dir):
     return rows
 
 
-def audit_details_json(spark, data_dir):
-    r = _t(spark, data_dir).risks
-    return r.select("risk_id", audit_details("RISK_DELETED", risk_code=F.col("risk_code"),
-                                             risk_title=F.col("risk_title"),
-                                             deleted_by=F.col("created_by").cast("string")).alias("details"))
-
-
-def append_audit(spark, data_dir):
-    rows, _ = pages.append_audit(_t(spark, data_dir), _out(spark))
-    return rows
-
-
 # ---- screens and reports -----------------------------------------------------
 
 def dashboard(spark, data_dir):
@@ -386,12 +379,6 @@ def table_counts(spark, data_dir):
                                 t.audit_logs)
 
 
-def resolve_codes(spark, data_dir):
-    t = _t(spark, data_dir)
-    coded = quality.mappings_by_code(t.risk_compliance_mapping, t.risks, t.compliance_controls)
-    return quality.resolve_codes(coded, t.risks, t.compliance_controls)
-
-
 def conform_schema(spark, data_dir):
     return conform.conform_report(_app_tables(spark, data_dir))
 
@@ -420,7 +407,6 @@ def load_snapshot(spark, data_dir):
 # ---- streaming ---------------------------------------------------------------
 
 
-
 def _stream_dir(spark, name: str) -> str:
     return os.path.join(_out(spark), name, _new_version())
 

@@ -176,14 +176,6 @@ def table_counts(users: DataFrame, risks: DataFrame, controls: DataFrame, mappin
                    count("risk_compliance_mapping", mappings), count("audit_logs", logs, "log_id")])
 
 
-def mappings_by_code(mappings: DataFrame, risks: DataFrame, controls: DataFrame) -> DataFrame:
-    """Mappings spelled with natural keys (risk code, control code); unknown ends are dropped."""
-    return (mappings.select("mapping_id", "risk_id", "control_id")
-            .join(risks.select("risk_id", "risk_code"), "risk_id")
-            .join(controls.select("control_id", "control_code"), "control_id")
-            .select("mapping_id", "risk_code", "control_code"))
-
-
 def resolve_codes(coded: DataFrame, risks: DataFrame, controls: DataFrame) -> DataFrame:
     """Natural keys back to ids: a risk code names its risk; a repeated control code the highest id."""
     risk_ids = risks.where(F.col("risk_code").isNotNull()).groupBy("risk_code").agg(F.max("risk_id").alias("risk_id"))

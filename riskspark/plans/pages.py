@@ -166,14 +166,6 @@ def process_logins(tables, out_root: str) -> tuple[DataFrame, str]:
     return snapshot.read_published(spark, version, "results"), version
 
 
-def append_audit(tables, out_root: str) -> tuple[DataFrame, str]:
-    """Append the sign-in events of the queued logins to the audit log; earlier rows are untouched."""
-    spark = tables.audit_logs.sparkSession
-    version = os.path.join(out_root, "append_audit", snapshot.new_version())
-    path = snapshot.append_audit(spark, version, login_events(tables))
-    return spark.read.parquet(path).drop("log_date"), version
-
-
 def access_review(tables, out_root: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, str]:
     """The access matrix, also written as a review table dated by ``as_of``."""
     matrix = access.access_matrix(tables.app_users, tables.user_roles, tables.app_roles)
