@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.labels import ACCESS_POLICY, primary_role
-from riskspark.functions.text import ci, ci_eq, strip
+from riskspark.functions.text import fold, fold_eq, strip
 from riskspark.operators.sequence import rank_column
 
 USER_COLUMNS = ["user_id", "username", "full_name", "job_title", "department"]
@@ -19,7 +19,7 @@ def list_users(users: DataFrame, active_only: bool = True, user_id=None) -> Data
         kept = kept.where(F.col("is_active") == F.lit(True))
     if user_id is not None:
         kept = kept.where(F.col("user_id") == F.lit(int(user_id)))
-    return rank_column(kept.select(*USER_COLUMNS), [ci("full_name").asc_nulls_last(), F.col("user_id").asc()])
+    return rank_column(kept.select(*USER_COLUMNS), [fold("full_name").asc_nulls_last(), F.col("user_id").asc()])
 
 
 def user_role_names(user_roles: DataFrame, roles: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def access_matrix(users: DataFrame, user_roles: DataFrame, roles: DataFrame) ->
 def match_accounts(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Attempts with the matched account (username stripped, compared case/accent/trailing-space blind)."""
     tried = attempts.withColumn("_login", strip("username"))
-    accounts = users.select(F.col("user_id").alias("_uid"), ci("username").alias("_key"),
+    accounts = users.select(F.col("user_id").alias("_uid"), fold("username").alias("_key"),
                             F.col("is_active").alias("_active"))
-    return tried.join(accounts, ci("_login") == F.col("_key"), "left")
+    return tried.join(accounts, fold("_login") == F.col("_key"), "left")
 
 
 def login_outcomes(attempts: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def login_outcomes(attempts: DataFrame, users: DataFrame, user_roles: DataFrame,
 
 
 def latest_logins(logs: DataFrame) -> DataFrame:
-    """Each user's latest successful-login event time (collated test on distinct spellings only)."""
+    """Each user's latest successful-login event time (key test on distinct spellings only)."""
     per_spelling = (logs.where(F.col("user_id").isNotNull())
                     .groupBy("user_id", "action").agg(F.max("created_at").alias("_t")))
-    return (per_spelling.where(F.coalesce(ci_eq("action", "USER_LOGIN"), F.lit(False)))
+    return (per_spelling.where(F.coalesce(fold_eq("action", "USER_LOGIN"), F.lit(False)))
             .groupBy("user_id").agg(F.max("_t").alias("_latest")))
 
 

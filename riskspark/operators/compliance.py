@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.labels import compliance_band, framework_family, framework_short_name
 from riskspark.functions.scoring import risk_level, risk_score
-from riskspark.functions.text import ci, ci_eq
+from riskspark.functions.text import fold, fold_eq
 from riskspark.operators.risks import ids_frame
 from riskspark.operators.sequence import rank_column
 
@@ -23,7 +23,7 @@ def active(controls: DataFrame) -> DataFrame:
 def control_catalog(controls: DataFrame) -> DataFrame:
     """Active controls ranked by regulation and code (case/accent/trailing-space blind), then id."""
     return rank_column(active(controls).select(*CATALOG_COLUMNS),
-                       [ci("regulation").asc_nulls_last(), ci("control_code").asc_nulls_last(),
+                       [fold("regulation").asc_nulls_last(), fold("control_code").asc_nulls_last(),
                         F.col("control_id").asc()])
 
 
@@ -118,17 +118,17 @@ def uncovered_high_risks(risks: DataFrame, mappings: DataFrame, controls: DataFr
 
 
 def _is_implemented() -> Column:
-    return F.coalesce(ci_eq("implementation_status", "Implemented"), F.lit(False))
+    return F.coalesce(fold_eq("implementation_status", "Implemented"), F.lit(False))
 
 
 def _framework_counts(controls: DataFrame) -> DataFrame:
-    # plain pre-aggregation on the stored spellings, then the collated grouping on few rows
+    # plain pre-aggregation on the stored spellings, then the case/accent-blind grouping on few rows
     raw = (active(controls).groupBy("regulation", "implementation_status")
            .agg(F.count(F.lit(1)).alias("_n"), F.min("control_id").alias("_first")))
     raw = raw.withColumn("_impl", F.when(_is_implemented(), F.col("_n")).otherwise(F.lit(0)))
     by_spelling = raw.groupBy("regulation").agg(F.sum("_n").alias("_n"), F.sum("_impl").alias("_impl"),
                                                F.min("_first").alias("_first"))
-    return by_spelling.groupBy(ci("regulation").alias("_reg")).agg(
+    return by_spelling.groupBy(fold("regulation").alias("_reg")).agg(
         F.min_by("regulation", "_first").alias("regulation"),
         F.sum("_n").cast("long").alias("total_controls"),
         F.sum("_impl").cast("long").alias("implemented"))
@@ -172,7 +172,7 @@ def control_status_breakdown(controls: DataFrame) -> DataFrame:
     """Controls per (regulation, status), inactive included, both grouped case/accent/space blind."""
     raw = (controls.groupBy("regulation", "implementation_status")
            .agg(F.count(F.lit(1)).alias("_n"), F.min("control_id").alias("_first")))
-    grouped = raw.groupBy(ci("regulation").alias("_reg"), ci("implementation_status").alias("_st")).agg(
+    grouped = raw.groupBy(fold("regulation").alias("_reg"), fold("implementation_status").alias("_st")).agg(
         F.min_by("regulation", "_first").alias("regulation"),
         F.min_by("implementation_status", "_first").alias("implementation_status"),
         F.sum("_n").cast("long").alias("control_count"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.text import ci
+from riskspark.functions.text import fold
 from riskspark.operators.changes import STATUSES
 from riskspark.sources.tables import PRIMARY_KEYS
 
@@ -79,7 +79,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _duplicates_of(df: DataFrame, table: str, cols: tuple, text: bool) -> DataFrame:
-    key_exprs = [ci(c) if text else F.col(c) for c in cols]
+    key_exprs = [fold(c) if text else F.col(c) for c in cols]
     keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
     keyed = keyed.withColumns({f"_k{i}": e for i, e in enumerate(key_exprs)})
     kcols = [f"_k{i}" for i in range(len(cols))]

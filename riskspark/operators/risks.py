@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.scoring import LEVELS, risk_level, risk_score
-from riskspark.functions.text import ci, ci_in
+from riskspark.functions.text import fold, fold_in
 from riskspark.operators.sequence import rank_column, small_rank
 
 OPEN_EXCLUDED = ("Accepted", "Closed")        # open = status neither of these
@@ -37,7 +37,7 @@ def list_categories(categories: DataFrame) -> DataFrame:
     """All categories (active or not), ranked by name ignoring case/accents/trailing spaces, then id."""
     # the category table is a fixed, small dimension
     return small_rank(categories.select("category_id", "category_name", "nist_csf_domain"),
-                      [ci("category_name").asc_nulls_last(), F.col("category_id")])
+                      [fold("category_name").asc_nulls_last(), F.col("category_id")])
 
 
 def risk_register(risks: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def risk_header(risks: DataFrame, categories: DataFrame, ids) -> DataFrame:
 def risk_summary(risks: DataFrame) -> DataFrame:
     """One row: total, High/Medium/Low counts, open risks and the average score (4 decimals)."""
     scored = score_risks(risks)
-    open_cond = F.col("status").isNotNull() & ~F.coalesce(ci_in("status", OPEN_EXCLUDED), F.lit(False))
+    open_cond = F.col("status").isNotNull() & ~F.coalesce(fold_in("status", OPEN_EXCLUDED), F.lit(False))
     return scored.agg(
         F.count(F.lit(1)).alias("total_risks"),
         F.count_if(F.col("risk_level") == "High").alias("high_risks"),
@@ -95,7 +95,7 @@ def risk_by_category(risks: DataFrame, categories: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.max("risk_score").alias("m")))
     cats = categories.select("category_id", "category_name")
     named = cats.join(per_id, "category_id")  # both small after the partial aggregate
-    grouped = named.groupBy(ci("category_name").alias("_name")).agg(
+    grouped = named.groupBy(fold("category_name").alias("_name")).agg(
         F.min_by("category_name", "category_id").alias("category_name"),
         F.sum("n").cast("long").alias("risk_count"),
         F.max("m").cast("int").alias("max_score"))
@@ -134,7 +134,7 @@ def top_high_risks(risks: DataFrame, k: int = 3) -> DataFrame:
 
 def open_findings(risks: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-scoring risks still Identified or Assessed."""
-    found = score_risks(risks).where(F.coalesce(ci_in("status", FINDING_STATUSES), F.lit(False)))
+    found = score_risks(risks).where(F.coalesce(fold_in("status", FINDING_STATUSES), F.lit(False)))
     order = [F.col("risk_score").desc(), F.col("risk_id").asc()]
     top = (found.select("risk_id", "risk_code", "risk_title", "risk_level", "status", "risk_score")
            .orderBy(*order).limit(k))

@@ -186,3 +186,29 @@ def test_session_gap_boundary(spark, gap_minutes, sessions):
     got = user_sessions(frame(spark, "audit_logs", rows), bucket_seconds=600).collect()
     assert len(got) == sessions
     assert sum(r["event_count"] for r in got) == 2
+
+
+def _python_key(s):
+    import unicodedata
+    return "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c)).rstrip(" ").lower()
+
+
+def test_fold_key_matches_decomposition(spark, data_root):
+    import pyarrow.parquet as pq
+    from riskspark.functions.text import fold
+    names = [r["full_name"] for r in pq.read_table(f"{data_root}/odd/app_users.parquet").to_pylist()]
+    names += ["Łukasz", "Ø", "Ōta ", "straße", "ﬁne", "é", " x "]  # made-up spellings
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = {r["n"]: r["k"] for r in df.select("n", fold("n").alias("k")).collect()}
+    multi = {"ﬁne"}  # decomposes into two characters; left as is by the key
+    assert all(got[n] == _python_key(n) for n in names if n not in multi)
+
+
+def test_user_directory_order(spark, data_root):
+    import pyarrow.parquet as pq
+    from riskspark.operators.access import list_users
+    path = f"{data_root}/sf0.01/app_users.parquet"
+    users = spark.read.schema(SCHEMAS["app_users"]).parquet(path)
+    got = [r["user_id"] for r in list_users(users).orderBy("rank").collect()]
+    rows = [r for r in pq.read_table(path).to_pylist() if r["is_active"] is True]
+    assert got == [r["user_id"] for r in sorted(rows, key=lambda r: (_python_key(r["full_name"]), r["user_id"]))]
