@@ -183,3 +183,23 @@ def resolve_codes(coded: DataFrame, risks: DataFrame, controls: DataFrame) -> Da
                    .groupBy("control_code").agg(F.max("control_id").alias("control_id")))
     return coded.join(risk_ids, "risk_code").join(control_ids, "control_code").select(
         "mapping_id", "risk_id", "control_id")
+
+
+class UnresolvedKeys(ValueError):
+    """Raised by a strict key resolution when some natural keys name no row."""
+
+
+def resolve_keys(rows: DataFrame, dim: DataFrame, key: str, id_col: str, out: str | None = None,
+                 strict: bool = True) -> DataFrame:
+    """Swap the natural key ``key`` of ``rows`` for ``dim``'s id (``max(id)`` where a key repeats).
+
+    Strict resolution fails when any non-NULL key is unknown (a load of users,
+    roles or categories must not lose rows); otherwise rows with unknown keys
+    are skipped.  Keys compare exactly.
+    """
+    ids = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(id_col).alias(out or id_col))
+    if strict:
+        unknown = rows.where(F.col(key).isNotNull()).join(ids, key, "left_anti").select(key).limit(5).collect()
+        if unknown:
+            raise UnresolvedKeys(f"unknown {key}: {[r[0] for r in unknown]}")
+    return rows.join(ids, key, "inner" if not strict else "left")

@@ -212,3 +212,13 @@ def test_user_directory_order(spark, data_root):
     got = [r["user_id"] for r in list_users(users).orderBy("rank").collect()]
     rows = [r for r in pq.read_table(path).to_pylist() if r["is_active"] is True]
     assert got == [r["user_id"] for r in sorted(rows, key=lambda r: (_python_key(r["full_name"]), r["user_id"]))]
+
+
+def test_resolve_keys_strict_and_lenient(spark):
+    from riskspark.operators.quality import UnresolvedKeys, resolve_keys
+    dim = spark.createDataFrame([("a", 1), ("b", 2), ("b", 5)], "code string, id long")
+    rows = spark.createDataFrame([("a", 10), ("b", 11), ("z", 12)], "code string, n long")
+    lenient = {r["n"]: r["id"] for r in resolve_keys(rows, dim, "code", "id", strict=False).collect()}
+    assert lenient == {10: 1, 11: 5}
+    with pytest.raises(UnresolvedKeys):
+        resolve_keys(rows, dim, "code", "id", strict=True)
