@@ -336,7 +336,10 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     # removals naming a mapping that existed before the batch (its risk must match)
     orig_targets = (removes.join(originals.withColumnRenamed("risk_id", "_mrisk"), "mapping_id")
                     .where(F.col("_mrisk") == F.col("risk_id"))
-                    .select("seq", "risk_id", "control_id", F.lit(-1).cast("long").alias("_target")))
+                    .select("seq", "risk_id", "control_id", F.lit(-1).cast("long").alias("_target"))).checkpoint()
+    # only pairs the batch touches matter: the rounds below never see the whole mapping table
+    touched = eligible.select(*pair).unionByName(orig_targets.select(*pair)).distinct()
+    before = originals.select(*pair).join(touched, pair, "left_semi").checkpoint()
     start_id = next_id_after(mappings, "mapping_id")
     assigned = spark.createDataFrame([], "seq long, new_id long, risk_id long, control_id long")
     passes = 0
@@ -347,7 +350,7 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
                        .where((F.col("_arisk") == F.col("risk_id")) & (F.col("_aseq") < F.col("seq")))
                        .select("seq", "risk_id", "control_id", F.col("_aseq").alias("_target")))
         targets = orig_targets.unionByName(new_targets)
-        starts, ends = _epochs(eligible, targets, originals.select(*pair))
+        starts, ends = _epochs(eligible, targets, before)
         opened = starts.where(F.col("_start") >= 0).select(F.col("_start").alias("seq"))
         numbered = number_rows(opened, [F.col("seq").asc()], out="new_id", start=start_id)
         new_assigned = numbered.join(eligible, "seq").select("seq", "new_id", *pair).checkpoint()
