@@ -68,8 +68,8 @@ def list_categories(spark, data_dir):
 
 
 def risk_register(spark, data_dir):
-    t = _t(spark, data_dir)
-    return risks.risk_register(t.risks, t.risk_categories, t.app_users)
+    rows, _ = pages.register_screen(_t(spark, data_dir), _out(spark))
+    return rows
 
 
 def risk_header(spark, data_dir):
@@ -91,7 +91,8 @@ def risk_by_category(spark, data_dir):
 
 
 def risk_heatmap(spark, data_dir):
-    return risks.risk_heatmap(_t(spark, data_dir).risks)
+    rows, _ = pages.heatmap_screen(_t(spark, data_dir), _out(spark))
+    return rows
 
 
 def heatmap_members(spark, data_dir):

@@ -28,7 +28,8 @@ def load_snapshot(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
     spark = tables.spark
     version = snapshot.publish(spark, out_root, "snapshot", {**data, "violations": report},
                                partition_by={"audit_logs": ["log_date"]})
-    counts = snapshot.manifest(spark, version).where(F.col("table_name").isin(*APP_TABLES))
+    counts = (snapshot.manifest(spark, version).where(F.col("table_name").isin(*APP_TABLES))
+              .select("table_name", "row_count"))
     return counts, version
 
 

@@ -28,6 +28,34 @@ EXPORT_COLUMNS = ["log_id", "action", "entity_type", "entity_id", "details", "ip
                   "full_name", "username", "job_title"]
 
 
+def register_screen(tables, out_root: str) -> tuple[DataFrame, str]:
+    """The register with the level counts over its own rows, the category list and the active users.
+
+    The register is computed once (checkpointed) and the four results are
+    published together as one version.
+    """
+    spark = tables.risks.sparkSession
+    register = risks.risk_register(tables.risks, tables.risk_categories, tables.app_users).checkpoint()
+    version = snapshot.publish(spark, out_root, "risk_register", {
+        "register": register,
+        "level_counts": risks.risk_level_counts(register),
+        "categories": risks.list_categories(tables.risk_categories),
+        "active_users": access.list_users(tables.app_users, True),
+    })
+    return snapshot.read_published(spark, version, "register"), version
+
+
+def heatmap_screen(tables, out_root: str) -> tuple[DataFrame, str]:
+    """The 25 cells with the full membership of every cell and the level counts over all risks."""
+    r = tables.risks
+    version = snapshot.publish(r.sparkSession, out_root, "risk_heatmap", {
+        "cells": risks.risk_heatmap(r),
+        "members": risks.heatmap_members(r),
+        "level_counts": risks.risk_level_counts(r),
+    })
+    return snapshot.read_published(r.sparkSession, version, "cells"), version
+
+
 def default_viewer(tables) -> DataFrame:
     """The acting user when none is given: the lowest user id holding the admin role (one row)."""
     admins = (tables.user_roles.join(F.broadcast(tables.app_roles.where(F.col("role_name") == "admin")), "role_id")

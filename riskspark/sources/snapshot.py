@@ -48,16 +48,21 @@ def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, Data
     base = os.path.join(root, dataset, version)
     counts = []
     for name, df in tables.items():
-        # the row count is collected while writing, without reading the files back
+        # row count and highest first-column id are collected while writing, without reading back;
+        # the id is the table's high-water mark for allocating new ids without a scan
         seen = Observation(f"rows_{name}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        first = df.schema.fields[0] if df.schema.fields else None
+        is_id = first is not None and first.dataType.typeName() in ("long", "integer")
+        high = F.max(first.name).cast("long") if is_id else F.lit(None).cast("long")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows"), high.alias("high")).write.mode("errorifexists")
         parts = (partition_by or {}).get(name)
         if parts:
             writer = writer.partitionBy(*parts)
         path = os.path.join(base, name)
         writer.parquet(path)
-        counts.append((name, int(seen.get["rows"])))
-    spark.createDataFrame(counts, "table_name string, row_count long").coalesce(1).write.parquet(
+        metrics = seen.get
+        counts.append((name, int(metrics["rows"]), metrics.get("high")))
+    spark.createDataFrame(counts, "table_name string, row_count long, high_water_mark long").coalesce(1).write.parquet(
         os.path.join(base, MANIFEST))
     return base
 
@@ -79,6 +84,12 @@ def manifest(spark: SparkSession, version_path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(version_path, MANIFEST))
 
 
+def high_water_mark(spark: SparkSession, version_path: str, table: str) -> int | None:
+    """Highest id written for a table of a published version (from the manifest, no data scan)."""
+    row = manifest(spark, version_path).where(F.col("table_name") == table).select("high_water_mark").first()
+    return None if row is None else row[0]
+
+
 def append_audit(spark: SparkSession, root: str, events: DataFrame) -> str:
     """Append audit events (log table columns) to the date-partitioned audit log; returns its path."""
     path = os.path.join(root, AUDIT_LOG)
