@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskspark.functions.details import audit_details
@@ -116,16 +116,16 @@ def audit_export(tables, out_root: str, as_of=DEFAULT_AS_OF, days=30, viewer: st
     rows = export_rows(tables, as_of, days)
     version = os.path.join(out_root, "audit_export", snapshot.new_version())
     path = os.path.join(version, "csv")
-    export.write_csv_with_header(rows, EXPORT_COLUMNS, EXPORT_HEADERS, ["created_at", "log_id"], path)
-    written = spark.read.options(**{**export.CSV_OPTIONS, "multiLine": "true"}).schema(
-        ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)).csv(path)
-    count = written.count() - 1  # minus the header row
+    seen = Observation("exported")
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    export.write_csv_with_header(counted, EXPORT_COLUMNS, EXPORT_HEADERS, ["created_at", "log_id"], path)
+    count = int(seen.get["rows"])
     who = viewer_frame(tables, viewer)
     event = view_event(tables.audit_logs, who, "AUDIT_LOG_EXPORTED", "audit_logs", as_of,
                        exported_by=F.col("username"), record_count=F.lit(count),
                        last_n_days=F.lit(parse_days(days, 30)))
     snapshot.append_audit(spark, version, event)
-    return rows.drop("created_at"), version
+    return rows.orderBy(F.col("created_at").desc(), F.col("log_id").desc()).drop("created_at"), version
 
 
 def controls_page(tables, out_root: str, as_of=DEFAULT_AS_OF, viewer: str | None = None) -> tuple[DataFrame, str]:
