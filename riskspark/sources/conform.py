@@ -1,8 +1,8 @@
 """Bring tables spelled in either shipped schema to the canonical one.
 
-The portal shipped two schemas.  The canonical one is the Python seeder's;
-the SQL seed file renames a few columns and adds optional ones.  Renamed
-columns are mapped back, missing columns take their declared default (an
+Tables come in two spellings: the canonical one, and an older one that
+renames a few columns and adds optional ones.  Renamed columns are mapped
+back, missing columns take their declared default (an
 explicit NULL stays NULL) and the extra columns of the other spelling are
 kept at the end.
 """
