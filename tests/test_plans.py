@@ -34,3 +34,17 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert plan.count("ReadSchema:") == 1
     assert "ReadSchema: struct<log_id:bigint,user_id:bigint,action:string,created_at:timestamp_ntz>" in plan
     assert "details" not in plan
+
+
+def test_snapshot_window_prunes_date_partitions(spark, small, scratch):
+    import os
+
+    from riskspark.operators import audit
+    path = os.path.join(scratch, "partitioned-log")
+    logs = spark.read.parquet(f"{small}/audit_logs.parquet")
+    from pyspark.sql import functions as F
+    logs.withColumn("log_date", F.to_date("created_at")).write.mode("overwrite").partitionBy("log_date").parquet(path)
+    plan = _plan(audit.filter_audit(spark.read.parquet(path)))
+    assert "PartitionFilters: [isnotnull(log_date" in plan and "log_date" in plan.split("PartitionFilters:")[1][:120]
+    assert audit.filter_audit(spark.read.parquet(path).drop("log_date")).count() == \
+        audit.filter_audit(spark.read.parquet(path)).count()
