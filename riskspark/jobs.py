@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.details import audit_details
+from riskspark.functions.timefmt import DEFAULT_AS_OF
 from riskspark.operators import access, audit, changes, compliance, quality, risks
 from riskspark.plans import dashboard as dashboard_plan
 from riskspark.plans import load, pages, sql
@@ -107,6 +108,11 @@ def open_findings(spark, data_dir):
     return risks.open_findings(_t(spark, data_dir).risks)
 
 
+def overdue_reviews(spark, data_dir):
+    t = _t(spark, data_dir)
+    return risks.overdue_reviews(t.risks, t.app_users, DEFAULT_AS_OF)
+
+
 # ---- compliance ------------------------------------------------------------
 
 def control_catalog(spark, data_dir):
@@ -210,6 +216,10 @@ def audit_trail(spark, data_dir):
     return audit.audit_trail(t.audit_logs, t.app_users)
 
 
+def daily_activity(spark, data_dir):
+    return audit.daily_activity(_t(spark, data_dir).audit_logs)
+
+
 def action_classes(spark, data_dir):
     return audit.action_classes(_t(spark, data_dir).audit_logs)
 

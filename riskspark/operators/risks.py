@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.scoring import LEVELS, risk_level, risk_score
 from riskspark.functions.text import fold, fold_in
+from riskspark.functions.timefmt import as_datetime
 from riskspark.operators.sequence import rank_column, small_rank
 
 OPEN_EXCLUDED = ("Accepted", "Closed")        # open = status neither of these
@@ -167,3 +168,18 @@ SELECT risk_id, risk_code, risk_title, (probability * impact)::INT AS risk_score
 FROM risks WHERE probability * impact >= 16
 ORDER BY rank LIMIT 3
 """
+
+
+def overdue_reviews(risks: DataFrame, users: DataFrame, as_of) -> DataFrame:
+    """Open risks whose review date has passed: how many days overdue, with the owner's name.
+
+    Open means a status that is neither Accepted nor Closed (compared ignoring
+    case, accents and trailing spaces); a NULL status is not open.
+    """
+    today = F.lit(as_datetime(as_of).date())
+    open_cond = F.col("status").isNotNull() & ~F.coalesce(fold_in("status", OPEN_EXCLUDED), F.lit(False))
+    due = score_risks(risks).where(open_cond & (F.col("review_date") < today))
+    owners = users.select(F.col("user_id").alias("risk_owner_id"), F.col("full_name").alias("owner_name"))
+    return due.join(owners, "risk_owner_id", "left").select(
+        "risk_id", "risk_code", "risk_title", "risk_level", "status", "review_date",
+        F.datediff(today, F.col("review_date")).alias("days_overdue"), "owner_name")

@@ -164,3 +164,38 @@ def test_duplicate_keys(spark, folder):
            if (r["table_name"], r["key_name"]) in {("app_users", "username"), ("app_users", "email"),
                                                    ("risks", "risk_code"), ("audit_logs", "log_id")}}
     assert got == want
+
+
+def test_overdue_reviews(spark, folder):
+    from datetime import date
+    users = {u["user_id"]: u["full_name"] for u in rows(folder, "app_users")}
+    want = {}
+    for r in rows(folder, "risks"):
+        st = r["status"]
+        if st is None or key(st) in ("accepted", "closed") or r["review_date"] is None:
+            continue
+        if r["review_date"] < date(2025, 1, 1):
+            want[r["risk_id"]] = ((date(2025, 1, 1) - r["review_date"]).days, users.get(r["risk_owner_id"]))
+    got = {r["risk_id"]: (r["days_overdue"], r["owner_name"]) for r in jobs.overdue_reviews(spark, folder).collect()}
+    assert got == want
+
+
+def test_daily_activity(spark, folder):
+    def cls(a):
+        for needles, label in ((("RISK",), "risk"), (("CONTROL", "COMPLIANCE"), "compliance"), (("AUDIT",), "audit")):
+            if any(n in a for n in needles):
+                return label
+        return "other"
+    seen, events, users = set(), defaultdict(int), defaultdict(set)
+    for e in rows(folder, "audit_logs"):
+        if e["log_id"] in seen:
+            continue
+        seen.add(e["log_id"])
+        k = (e["created_at"].date(), cls(e["action"]))
+        events[k] += 1
+        if e["user_id"] is not None:
+            users[k].add(e["user_id"])
+    want = {k: (n, len(users[k])) for k, n in events.items()}
+    got = {(r["log_date"], r["activity_class"]): (r["events"], r["active_users"])
+           for r in jobs.daily_activity(spark, folder).collect()}
+    assert got == want
