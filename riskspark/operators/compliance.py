@@ -211,3 +211,42 @@ WHERE r.probability * r.impact >= 16
   AND NOT EXISTS (SELECT 1 FROM risk_compliance_mapping m JOIN compliance_controls c USING (control_id)
                   WHERE m.risk_id = r.risk_id AND c.is_active)
 """
+
+TOTAL_ACTIVE_CONTROLS_SQL = """
+SELECT count(*)::BIGINT AS total_active_controls FROM compliance_controls WHERE is_active
+"""
+
+FRAMEWORK_LABELS_SQL = """
+SELECT regulation,
+       CASE WHEN regulation LIKE '%PCI%' THEN 'pci' WHEN regulation LIKE '%GDPR%' THEN 'gdpr'
+            WHEN regulation LIKE '%ISO%' THEN 'iso' ELSE 'rbi' END AS family,
+       replace(replace(regulation, ' Guidelines 2020', ''), ':2022', '') AS short_name
+FROM (SELECT DISTINCT regulation FROM compliance_controls)
+"""
+
+MAPPED_CONTROLS_SQL = """
+SELECT m.mapping_id, m.risk_id, m.mapping_type, m.mapped_at, c.control_id, c.control_code, c.control_name,
+       c.regulation
+FROM risk_compliance_mapping m JOIN compliance_controls c USING (control_id)
+"""
+
+RISK_CONTROL_PAIRS_SQL = """
+SELECT m.mapping_id, r.risk_title, c.control_code, c.regulation
+FROM risk_compliance_mapping m JOIN risks r USING (risk_id) JOIN compliance_controls c USING (control_id)
+"""
+
+EXISTING_MAPPINGS_SQL = """
+SELECT q.seq, q.risk_id, q.control_id, m.mapping_id
+FROM mapping_requests q JOIN risk_compliance_mapping m ON m.risk_id = q.risk_id AND m.control_id = q.control_id
+WHERE q.op = 'add'
+"""
+
+RISK_MAPPING_COUNTS_SQL = """
+WITH total AS (SELECT count(*) AS n FROM compliance_controls WHERE is_active),
+     per AS (SELECT m.risk_id, count(*) AS mapped, count(*) FILTER (WHERE c.is_active) AS mapped_active
+             FROM risk_compliance_mapping m JOIN compliance_controls c USING (control_id) GROUP BY m.risk_id)
+SELECT r.risk_id, coalesce(p.mapped, 0)::BIGINT AS mapped_controls,
+       ((SELECT n FROM total) - coalesce(p.mapped_active, 0))::BIGINT AS available_controls,
+       ((SELECT n FROM total) - coalesce(p.mapped, 0))::BIGINT AS available_badge
+FROM risks r LEFT JOIN per p USING (risk_id)
+"""

@@ -203,3 +203,11 @@ def resolve_keys(rows: DataFrame, dim: DataFrame, key: str, id_col: str, out: st
         if unknown:
             raise UnresolvedKeys(f"unknown {key}: {[r[0] for r in unknown]}")
     return rows.join(ids, key, "inner" if not strict else "left")
+
+TABLE_COUNTS_SQL = """
+SELECT 'app_users' AS table_name, count(*)::BIGINT AS row_count FROM app_users
+UNION ALL SELECT 'risks', count(*) FROM risks
+UNION ALL SELECT 'compliance_controls', count(*) FROM compliance_controls
+UNION ALL SELECT 'risk_compliance_mapping', count(*) FROM risk_compliance_mapping
+UNION ALL SELECT 'audit_logs', count(DISTINCT log_id) FROM audit_logs
+"""

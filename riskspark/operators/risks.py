@@ -183,3 +183,25 @@ def overdue_reviews(risks: DataFrame, users: DataFrame, as_of) -> DataFrame:
     return due.join(owners, "risk_owner_id", "left").select(
         "risk_id", "risk_code", "risk_title", "risk_level", "status", "review_date",
         F.datediff(today, F.col("review_date")).alias("days_overdue"), "owner_name")
+
+SCORE_RISKS_SQL = """
+SELECT risk_id, (probability * impact)::INT AS risk_score,
+       CASE WHEN probability * impact >= 16 THEN 'High' WHEN probability * impact >= 6 THEN 'Medium' ELSE 'Low' END
+         AS risk_level
+FROM risks
+"""
+
+RISK_LEVEL_COUNTS_SQL = """
+WITH levels(risk_level) AS (VALUES ('High'), ('Medium'), ('Low')),
+     scored AS (SELECT CASE WHEN probability * impact >= 16 THEN 'High' WHEN probability * impact >= 6 THEN 'Medium'
+                            ELSE 'Low' END AS risk_level FROM risks)
+SELECT l.risk_level, count(s.risk_level)::BIGINT AS risk_count
+FROM levels l LEFT JOIN scored s USING (risk_level) GROUP BY l.risk_level
+"""
+
+HEATMAP_MEMBERS_SQL = """
+SELECT risk_id, risk_code, risk_title, probability, impact,
+       CASE WHEN probability * impact >= 16 THEN 'High' WHEN probability * impact >= 6 THEN 'Medium' ELSE 'Low' END
+         AS risk_level
+FROM risks WHERE probability BETWEEN 1 AND 5 AND impact BETWEEN 1 AND 5
+"""
