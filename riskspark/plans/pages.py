@@ -31,18 +31,16 @@ EXPORT_COLUMNS = ["log_id", "action", "entity_type", "entity_id", "details", "ip
 def register_screen(tables, out_root: str) -> tuple[DataFrame, str]:
     """The register with the level counts over its own rows, the category list and the active users.
 
-    The register is computed once (checkpointed) and the four results are
-    published together as one version.
+    The register is written first and the level counts are taken from the
+    written rows; the manifest goes last, so the four appear together.
     """
     spark = tables.risks.sparkSession
-    register = risks.risk_register(tables.risks, tables.risk_categories, tables.app_users).checkpoint()
-    version = snapshot.publish(spark, out_root, "risk_register", {
-        "register": register,
-        "level_counts": risks.risk_level_counts(register),
-        "categories": risks.list_categories(tables.risk_categories),
-        "active_users": access.list_users(tables.app_users, True),
-    })
-    return snapshot.read_published(spark, version, "register"), version
+    version = snapshot.Version(spark, out_root, "risk_register")
+    shown = version.write("register", risks.risk_register(tables.risks, tables.risk_categories, tables.app_users))
+    version.write("level_counts", risks.risk_level_counts(shown))
+    version.write("categories", risks.list_categories(tables.risk_categories))
+    version.write("active_users", access.list_users(tables.app_users, True))
+    return shown, version.commit()
 
 
 def heatmap_screen(tables, out_root: str) -> tuple[DataFrame, str]:

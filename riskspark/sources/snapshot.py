@@ -41,30 +41,44 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, DataFrame],
-            partition_by: dict[str, list[str]] | None = None, version: str | None = None) -> str:
-    """Write every table to a new version folder, then the manifest; return the version path."""
-    version = version or new_version()
-    base = os.path.join(root, dataset, version)
-    counts = []
-    for name, df in tables.items():
-        # row count and highest first-column id are collected while writing, without reading back;
-        # the id is the table's high-water mark for allocating new ids without a scan
+class Version:
+    """A version folder being written: tables first, the manifest last (``commit``)."""
+
+    def __init__(self, spark: SparkSession, root: str, dataset: str, version: str | None = None):
+        self.spark = spark
+        self.path = os.path.join(root, dataset, version or new_version())
+        self.counts: list[tuple] = []
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write one table; row count and highest first-column id are observed during the write
+        (the id is the table's high-water mark for allocating new ids without a scan).
+        Returns the written table read back."""
         seen = Observation(f"rows_{name}")
         first = df.schema.fields[0] if df.schema.fields else None
         is_id = first is not None and first.dataType.typeName() in ("long", "integer")
         high = F.max(first.name).cast("long") if is_id else F.lit(None).cast("long")
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows"), high.alias("high")).write.mode("errorifexists")
-        parts = (partition_by or {}).get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        path = os.path.join(base, name)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        path = os.path.join(self.path, name)
         writer.parquet(path)
         metrics = seen.get
-        counts.append((name, int(metrics["rows"]), metrics.get("high")))
-    spark.createDataFrame(counts, "table_name string, row_count long, high_water_mark long").coalesce(1).write.parquet(
-        os.path.join(base, MANIFEST))
-    return base
+        self.counts.append((name, int(metrics["rows"]), metrics.get("high")))
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> str:
+        self.spark.createDataFrame(self.counts, "table_name string, row_count long, high_water_mark long") \
+            .coalesce(1).write.parquet(os.path.join(self.path, MANIFEST))
+        return self.path
+
+
+def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, DataFrame],
+            partition_by: dict[str, list[str]] | None = None, version: str | None = None) -> str:
+    """Write every table to a new version folder, then the manifest; return the version path."""
+    v = Version(spark, root, dataset, version)
+    for name, df in tables.items():
+        v.write(name, df, (partition_by or {}).get(name))
+    return v.commit()
 
 
 def latest_version(spark: SparkSession, root: str, dataset: str) -> str | None:
