@@ -31,7 +31,6 @@ def build_session(master: str = "local[*]", app_name: str = "riskspark", shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():
