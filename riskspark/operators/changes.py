@@ -341,6 +341,13 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     touched = eligible.select(*pair).unionByName(orig_targets.select(*pair)).distinct()
     before = originals.select(*pair).join(touched, pair, "left_semi").checkpoint()
     start_id = next_id_after(mappings, "mapping_id")
+    # a removal can only name an id this batch creates if it lies in (highest id, highest id + adds];
+    # without such removals one pass is already the fixpoint
+    window = start_id.crossJoin(eligible.agg(F.count(F.lit(1)).alias("_adds")))
+    may_name_new = (removes.crossJoin(window)
+                    .where((F.col("mapping_id") >= F.col("_start"))
+                           & (F.col("mapping_id") < F.col("_start") + F.col("_adds")))
+                    .limit(1).count() > 0)
     assigned = spark.createDataFrame([], "seq long, new_id long, risk_id long, control_id long")
     passes = 0
     while True:
@@ -354,6 +361,9 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         opened = starts.where(F.col("_start") >= 0).select(F.col("_start").alias("seq"))
         numbered = number_rows(opened, [F.col("seq").asc()], out="new_id", start=start_id)
         new_assigned = numbered.join(eligible, "seq").select("seq", "new_id", *pair).checkpoint()
+        if not may_name_new:
+            assigned = new_assigned
+            break
         differs = new_assigned.join(assigned.select("seq", F.col("new_id").alias("_old")), "seq", "full_outer")
         changed = differs.where(~F.col("new_id").eqNullSafe(F.col("_old"))).limit(1).count() > 0
         assigned = new_assigned
