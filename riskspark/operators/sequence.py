@@ -25,22 +25,17 @@ from riskspark.session import ensure_checkpoint_dir
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _partitions(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def number_rows(df: DataFrame, order: list, out: str = "n", start=1, num_buckets: int | None = None) -> DataFrame:
     """Add ``out`` = start + 0-based position of the row in ``order`` (which must be total).
 
     ``start`` is an int, a Column, or a one-row DataFrame with a column ``_start``.
     """
-    parts = _partitions(df, num_buckets)
     # Range bounds come from sampling the input; materialise the partitioned rows once so the
-    # partition sizes and the positions are taken from the very same partitions.
+    # partition sizes and the positions are taken from the very same partitions.  Without an
+    # explicit count, adaptive execution may merge adjacent small ranges, which keeps their order.
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = df.repartitionByRange(num_buckets, *order) if num_buckets else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint()
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))))

@@ -222,3 +222,17 @@ def test_resolve_keys_strict_and_lenient(spark):
     assert lenient == {10: 1, 11: 5}
     with pytest.raises(UnresolvedKeys):
         resolve_keys(rows, dim, "code", "id", strict=True)
+
+
+def test_number_rows_with_coalesced_ranges(spark, medium):
+    logs = spark.read.parquet(f"{medium}/audit_logs.parquet").select("log_id", "created_at").distinct()
+    order = [F.col("created_at").asc(), F.col("log_id").desc()]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        ours = number_rows(logs, order, out="n")
+        ref = logs.withColumn("m", F.row_number().over(Window.orderBy(*order)))
+        assert ours.join(ref, ["log_id", "created_at"]).where(F.col("n") != F.col("m")).count() == 0
+        assert ours.count() == ref.count() == ours.select("n").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
