@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.labels import ACCESS_POLICY, primary_role
@@ -30,17 +30,19 @@ def user_role_names(user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     return grouped.select("user_id", "role_names", primary_role("role_names").alias("primary_role"))
 
 
-def policy_frame(spark: SparkSession) -> DataFrame:
-    rows = [(op, list(listed)) for op, listed in ACCESS_POLICY]
-    return spark.createDataFrame(rows, "operation string, listed_roles array<string>")
+def policy_column() -> Column:
+    """The access policy as a literal array of (operation, listed roles)."""
+    return F.array(*[F.struct(F.lit(op).alias("operation"),
+                              F.array(*[F.lit(r) for r in listed]).cast("array<string>").alias("listed_roles"))
+                     for op, listed in ACCESS_POLICY])
 
 
 def access_matrix(users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     """Whether each user may perform each operation under the access policy."""
     names = user_role_names(user_roles, roles)
     people = users.select("user_id", "is_active").join(names, "user_id", "left")
-    policy = F.broadcast(policy_frame(users.sparkSession))  # ten fixed rows
-    grid = people.crossJoin(policy)
+    grid = people.withColumn("_p", F.explode(policy_column())).select(
+        "user_id", "is_active", "role_names", "primary_role", "_p.operation", "_p.listed_roles")
     holds = F.coalesce(F.size("role_names") > 0, F.lit(False))
     listed_ok = (F.size("listed_roles") == 0) | F.coalesce(F.arrays_overlap("role_names", "listed_roles"), F.lit(False))
     allowed = F.coalesce(F.col("is_active"), F.lit(False)) & holds & listed_ok
