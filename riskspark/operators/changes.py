@@ -49,6 +49,7 @@ class ChangeSet:
     tables: dict
     events: DataFrame
     rejects: DataFrame
+    pending_events: DataFrame | None = None   # the same events before numbering, with their request seq
 
 
 def _whole_number(c: Column, dtype: str) -> Column:
@@ -157,16 +158,26 @@ def create_risks(submissions: DataFrame, risks: DataFrame, categories: DataFrame
                       created_by=F.col("user_id").cast("string")).alias("details"),
         "ip_address", F.col("requested_at").alias("created_at"))
     rejects = submissions.join(full.where(~applied).select("seq", "reject_reason"), "seq")
-    return ChangeSet(results, {"risks": new_risks}, number_events(events, logs), rejects)
+    return ChangeSet(results, {"risks": new_risks}, number_events(events, logs), rejects, events)
 
 
 # ---- risk status changes and deletions -----------------------------------
 
 def _risk_changes(changes: DataFrame, risks: DataFrame) -> DataFrame:
-    """Every change request with the stored risk it names (NULL when unknown) and its first delete."""
+    """Every change request with the stored risk it names (NULL when unknown) and its first delete.
+
+    When ``risks`` carries ``_since`` (the replay position a risk was created at) and the
+    requests carry ``_pos`` (their replay position), a risk exists only for later requests.
+    """
+    since = F.col("_since") if "_since" in risks.columns else F.lit(None).cast("long")
     stored = risks.select("risk_id", F.col("status").alias("_stored_status"), "risk_code", "risk_title",
-                          F.lit(True).alias("_exists"))
+                          since.alias("_since"), F.lit(True).alias("_present"))
     req = changes.join(stored, "risk_id", "left")
+    if "_pos" in changes.columns:
+        visible = F.col("_since").isNull() | (F.col("_since") < F.col("_pos"))
+    else:
+        visible = F.lit(True)
+    req = req.withColumn("_exists", F.col("_present") & visible)
     first_delete = (req.where((F.col("op") == "delete") & F.col("_exists"))
                     .groupBy("risk_id").agg(F.min("seq").alias("_first_delete")))
     return req.join(first_delete, "risk_id", "left")
@@ -217,7 +228,7 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
     new_risks = (risks.join(deleted, "risk_id", "left_anti").join(final, "risk_id", "left")
                  .withColumn("status", F.coalesce("_final", "status"))
                  .withColumn("updated_at", F.coalesce("_changed_at", "updated_at"))
-                 .select(*risks.columns))
+                 .select(*[c for c in risks.columns if not c.startswith("_")]))
     new_mappings = mappings.join(deleted, "risk_id", "left_anti")
 
     applied = results.where(F.col("applied"))
@@ -235,9 +246,10 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
         audit_details("RISK_DELETED", risk_code=F.col("risk_code"), risk_title=F.col("risk_title"),
                       deleted_by=by).alias("details"),
         "ip_address", F.col("requested_at").alias("created_at"))
-    events = number_events(status_events.unionByName(delete_events), logs)
+    pending = status_events.unionByName(delete_events)
     rejects = changes.join(out.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
-    return ChangeSet(results, {"risks": new_risks, "risk_compliance_mapping": new_mappings}, events, rejects)
+    return ChangeSet(results, {"risks": new_risks, "risk_compliance_mapping": new_mappings},
+                     number_events(pending, logs), rejects, pending)
 
 
 def update_risk_status_report(change_set: ChangeSet) -> DataFrame:
@@ -265,13 +277,19 @@ def apply_risk_changes_report(change_set: ChangeSet) -> DataFrame:
 def _mapping_requests(requests: DataFrame, risks: DataFrame, categories: DataFrame,
                       controls: DataFrame) -> DataFrame:
     """Requests with their static checks (risk with a known category, required inputs, op)."""
-    ok_risks = (risks.select("risk_id", "category_id", "risk_code")
+    since = F.col("_since") if "_since" in risks.columns else F.lit(None).cast("long")
+    until = F.col("_until") if "_until" in risks.columns else F.lit(None).cast("long")
+    ok_risks = (risks.select("risk_id", "category_id", "risk_code", since.alias("_since"), until.alias("_until"))
                 .join(F.broadcast(categories.select("category_id").distinct()), "category_id")
-                .select("risk_id", "risk_code", F.lit(True).alias("_risk_ok")))
+                .select("risk_id", "risk_code", "_since", "_until", F.lit(True).alias("_risk_ok")))
     known = controls.select("control_id", "control_code", F.lit(True).alias("_control_ok"))
     r = requests.join(ok_risks, "risk_id", "left").join(known, "control_id", "left")
     is_add, is_remove = F.col("op") == "add", F.col("op") == "remove"
     risk_ok = F.coalesce(F.col("_risk_ok"), F.lit(False))
+    if "_pos" in requests.columns:
+        # in a replay a risk exists from its creation until its deletion
+        risk_ok = risk_ok & (F.col("_since").isNull() | (F.col("_since") < F.col("_pos"))) \
+            & (F.col("_until").isNull() | (F.col("_until") > F.col("_pos")))
     static = (F.when(~F.coalesce(is_add | is_remove, F.lit(False)), F.lit("invalid_op"))
               .when(~risk_ok, F.lit("unknown_risk"))
               .when(is_add & F.col("control_id").isNull(), F.lit("control_required"))
@@ -420,9 +438,10 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         audit_details("RISK_CONTROL_UNMAPPED", risk_code=F.col("risk_code"),
                       mapping_id=F.col("mapping_id").cast("string"), removed_by=by).alias("details"),
         "ip_address", F.col("requested_at").alias("created_at"))
-    events = number_events(mapped.unionByName(unmapped), logs)
+    pending = mapped.unionByName(unmapped)
     rejects = reqs.join(results.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
-    return ChangeSet(results, {"risk_compliance_mapping": new_mappings}, events, rejects)
+    return ChangeSet(results, {"risk_compliance_mapping": new_mappings}, number_events(pending, logs), rejects,
+                     pending)
 
 
 def add_mappings_report(change_set: ChangeSet) -> DataFrame:

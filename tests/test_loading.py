@@ -60,13 +60,24 @@ def test_planted_violations_are_found(spark):
     assert ("audit_logs", "unique", "log_id") not in found  # identical copies are no violation
 
 
-def test_replay_covers_every_request(spark, small):
-    rows = jobs.replay_changes(spark, small).collect()
-    t = Tables(spark, small)
-    expected = sum(t.get(n).count() for n in ("risk_submissions", "risk_changes", "mapping_requests",
-                                               "login_attempts"))
-    assert len(rows) == expected
-    assert all((r["reject_reason"] is None) == r["applied"] for r in rows)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_replay_matches_one_at_a_time_history(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    from tests import models
+    d = f"{data_root}/{folder}"
+
+    def rows(name):
+        return pq.read_table(f"{d}/{name}.parquet").to_pylist()
+    queues = {q: rows(q) for q in ("risk_submissions", "risk_changes", "mapping_requests", "login_attempts")}
+    logins = {r["seq"]: r["outcome"] for r in jobs.login_outcomes(spark, d).collect()}
+    want = models.replay(queues, rows("risks"), {c["category_id"] for c in rows("risk_categories")},
+                         {u["user_id"] for u in rows("app_users")}, {c["control_id"] for c in rows("compliance_controls")},
+                         [(m["mapping_id"], m["risk_id"], m["control_id"]) for m in rows("risk_compliance_mapping")],
+                         logins)
+    got = {(r["request_table"], r["seq"]): (r["applied"], r["reject_reason"])
+           for r in jobs.replay_changes(spark, d).collect()}
+    assert got == want
 
 
 def test_load_snapshot_counts(spark, small):
