@@ -136,9 +136,9 @@ def controls_page(tables, out_root: str, as_of=DEFAULT_AS_OF, viewer: str | None
                     framework_short_name("regulation").alias("short_name"),
                     preview("control_description").alias("description_preview")))
     spark = controls.sparkSession
-    total = compliance.total_active_controls(controls).first()[0]
-    event = view_event(tables.audit_logs, viewer_frame(tables, viewer), "COMPLIANCE_CONTROLS_VIEWED",
-                       "compliance_controls", as_of, viewed_by=F.col("username"), control_count=F.lit(total))
+    who = viewer_frame(tables, viewer).crossJoin(compliance.total_active_controls(controls))
+    event = view_event(tables.audit_logs, who, "COMPLIANCE_CONTROLS_VIEWED", "compliance_controls", as_of,
+                       viewed_by=F.col("username"), control_count=F.col("total_active_controls"))
     version = snapshot.publish(spark, out_root, "controls_page", {
         "rows": rows, "scorecard": compliance.framework_scorecard(controls)})
     snapshot.append_audit(spark, version, event)
