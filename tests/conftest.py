@@ -31,6 +31,11 @@ def medium(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
