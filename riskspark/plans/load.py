@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.details import audit_details
-from riskspark.operators import access, changes, quality, risks
+from riskspark.operators import access, audit, changes, quality, risks
 from riskspark.operators.sequence import number_rows
 from riskspark.sources import snapshot
 from riskspark.sources.tables import APP_TABLES, Tables
@@ -23,7 +23,7 @@ def load_snapshot(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
     manifest is written last.
     """
     data = {name: tables.get(name) for name in APP_TABLES}
-    data["audit_logs"] = data["audit_logs"].dropDuplicates(["log_id"]).withColumn("log_date", F.to_date("created_at"))
+    data["audit_logs"] = audit.distinct_events(data["audit_logs"]).withColumn("log_date", F.to_date("created_at"))
     data["risks"] = risks.score_risks(data["risks"])
     report = quality.check_constraints({name: tables.get(name) for name in APP_TABLES})
     spark = tables.spark
