@@ -252,8 +252,6 @@ def apply_risk_changes(changes: DataFrame, risks: DataFrame, mappings: DataFrame
                      number_events(pending, logs), rejects, pending)
 
 
-def update_risk_status_report(change_set: ChangeSet) -> DataFrame:
-    return change_set.results.select("seq", "risk_id", "previous_status", "new_status", "applied", "reject_reason")
 
 
 def delete_risks_report(change_set: ChangeSet, mappings: DataFrame) -> DataFrame:
@@ -267,9 +265,6 @@ def delete_risks_report(change_set: ChangeSet, mappings: DataFrame) -> DataFrame
                     "applied", "reject_reason")
 
 
-def apply_risk_changes_report(change_set: ChangeSet) -> DataFrame:
-    return change_set.results.select("seq", "op", "risk_id", "previous_status", "new_status", "applied",
-                                     "reject_reason")
 
 
 # ---- mapping additions and removals ----------------------------------------
@@ -442,16 +437,3 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     rejects = reqs.join(results.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
     return ChangeSet(results, {"risk_compliance_mapping": new_mappings}, number_events(pending, logs), rejects,
                      pending)
-
-
-def add_mappings_report(change_set: ChangeSet) -> DataFrame:
-    return change_set.results.select("seq", "risk_id", "control_id", "mapping_id", "mapping_type", "applied",
-                                     "reject_reason")
-
-
-def remove_mappings_report(change_set: ChangeSet) -> DataFrame:
-    return change_set.results.select("seq", "risk_id", "mapping_id", "applied", "reject_reason")
-
-
-def apply_mapping_requests_report(change_set: ChangeSet) -> DataFrame:
-    return change_set.results.select("seq", "op", "risk_id", "control_id", "mapping_id", "applied", "reject_reason")

@@ -236,3 +236,27 @@ def test_number_rows_with_coalesced_ranges(spark, medium):
         assert ours.count() == ref.count() == ours.select("n").distinct().count()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_label_styles(spark):
+    from riskspark.functions.text import css_label, title_label, underscores_to_spaces
+    df = spark.createDataFrame([("RISK_STATUS_UPDATED", "Treatment Planned")], "a string, s string")
+    row = df.select(title_label("a").alias("t"), underscores_to_spaces("a").alias("u"), css_label("s").alias("c")).first()
+    assert (row["t"], row["u"], row["c"]) == ("Risk Status Updated", "RISK STATUS UPDATED", "treatment-planned")
+
+
+def test_versions_and_appended_log(spark, scratch):
+    import os
+
+    from riskspark.sources import snapshot
+    root = os.path.join(scratch, "versions")
+    assert snapshot.latest_version(spark, root, "things") is None
+    first = snapshot.publish(spark, root, "things", {"t": spark.range(3).withColumnRenamed("id", "thing_id")})
+    incomplete = snapshot.Version(spark, root, "things")
+    incomplete.write("t", spark.range(5))  # never committed: readers must not see it
+    assert snapshot.latest_version(spark, root, "things") == first
+    assert snapshot.high_water_mark(spark, first, "t") == 2
+    logs = spark.createDataFrame([dict(log_id=1, action="A", created_at=AS_OF)], SCHEMAS["audit_logs"])
+    snapshot.append_audit(spark, root, logs)
+    snapshot.append_audit(spark, root, logs.withColumn("log_id", F.lit(2).cast("long")))
+    assert sorted(r["log_id"] for r in snapshot.appended_audit(spark, root).collect()) == [1, 2]
