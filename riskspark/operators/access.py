@@ -109,3 +109,9 @@ SELECT seq, user_id,
             WHEN NOT has_role THEN 'no_role' ELSE 'success' END AS outcome
 FROM j
 """
+
+LIST_USERS_SQL = """
+SELECT user_id, username, full_name, job_title, department,
+       row_number() OVER (ORDER BY lower(strip_accents(rtrim(full_name, ' '))), user_id)::BIGINT AS rank
+FROM app_users WHERE is_active
+"""

@@ -250,3 +250,11 @@ SELECT r.risk_id, coalesce(p.mapped, 0)::BIGINT AS mapped_controls,
        ((SELECT n FROM total) - coalesce(p.mapped, 0))::BIGINT AS available_badge
 FROM risks r LEFT JOIN per p USING (risk_id)
 """
+
+CONTROL_CATALOG_SQL = """
+SELECT control_id, control_code, control_name, control_description, regulation, control_category,
+       implementation_status, last_tested, is_mandatory,
+       row_number() OVER (ORDER BY lower(strip_accents(rtrim(regulation, ' '))),
+                                   lower(strip_accents(rtrim(control_code, ' '))), control_id)::BIGINT AS rank
+FROM compliance_controls WHERE is_active
+"""

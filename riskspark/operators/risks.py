@@ -205,3 +205,33 @@ SELECT risk_id, risk_code, risk_title, probability, impact,
          AS risk_level
 FROM risks WHERE probability BETWEEN 1 AND 5 AND impact BETWEEN 1 AND 5
 """
+
+RISK_REGISTER_SQL = """
+SELECT r.risk_id, r.risk_code, r.risk_title, r.risk_description, r.probability, r.impact,
+       (r.probability * r.impact)::INT AS risk_score,
+       CASE WHEN r.probability * r.impact >= 16 THEN 'High' WHEN r.probability * r.impact >= 6 THEN 'Medium'
+            ELSE 'Low' END AS risk_level,
+       r.status, r.treatment_type, r.business_impact, r.review_date, r.created_at, r.updated_at,
+       c.category_name, c.nist_csf_domain, u.full_name AS owner_name, u.job_title AS owner_title,
+       u.department AS owner_dept,
+       row_number() OVER (ORDER BY r.probability * r.impact DESC, r.created_at DESC NULLS LAST, r.risk_id)::BIGINT
+         AS rank
+FROM risks r JOIN risk_categories c USING (category_id) JOIN app_users u ON u.user_id = r.risk_owner_id
+"""
+
+LIST_CATEGORIES_SQL = """
+SELECT category_id, category_name, nist_csf_domain,
+       row_number() OVER (ORDER BY lower(strip_accents(rtrim(category_name, ' '))), category_id)::INT AS rank
+FROM risk_categories
+"""
+
+RISK_BY_CATEGORY_SQL = """
+WITH j AS (SELECT c.category_id, c.category_name, r.probability * r.impact AS s
+           FROM risks r JOIN risk_categories c USING (category_id)),
+     g AS (SELECT arg_min(category_name, category_id) AS category_name, count(*)::BIGINT AS risk_count,
+                  max(s)::INT AS max_score
+           FROM j GROUP BY lower(strip_accents(rtrim(category_name, ' '))))
+SELECT category_name, risk_count, max_score,
+       row_number() OVER (ORDER BY risk_count DESC, category_name)::INT AS rank
+FROM g
+"""
