@@ -115,3 +115,22 @@ SELECT user_id, username, full_name, job_title, department,
        row_number() OVER (ORDER BY lower(strip_accents(rtrim(full_name, ' '))), user_id)::BIGINT AS rank
 FROM app_users WHERE is_active
 """
+
+USER_ROLE_NAMES_SQL = """
+WITH n AS (SELECT ur.user_id, list_sort(list_distinct(list(r.role_name))) AS role_names
+           FROM user_roles ur JOIN app_roles r USING (role_id) GROUP BY ur.user_id)
+SELECT user_id, role_names,
+       CASE WHEN list_contains(role_names, 'admin') THEN 'admin'
+            WHEN list_contains(role_names, 'risk_manager') THEN 'risk_manager'
+            WHEN list_contains(role_names, 'compliance_officer') THEN 'compliance_officer'
+            WHEN list_contains(role_names, 'auditor') THEN 'auditor' END AS primary_role
+FROM n
+"""
+
+UPDATE_LAST_LOGIN_SQL = """
+WITH l AS (SELECT user_id, max(created_at) AS latest FROM audit_logs
+           WHERE user_id IS NOT NULL AND lower(strip_accents(rtrim(action, ' '))) = 'user_login' GROUP BY user_id)
+SELECT u.user_id, CASE WHEN u.last_login IS NULL THEN l.latest WHEN l.latest IS NULL THEN u.last_login
+                       ELSE greatest(u.last_login, l.latest) END AS last_login
+FROM app_users u LEFT JOIN l USING (user_id)
+"""

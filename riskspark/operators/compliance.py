@@ -258,3 +258,36 @@ SELECT control_id, control_code, control_name, control_description, regulation,
                                    lower(strip_accents(rtrim(control_code, ' '))), control_id)::BIGINT AS rank
 FROM compliance_controls WHERE is_active
 """
+
+FRAMEWORK_SCORECARD_SQL = """
+WITH a AS (SELECT * FROM compliance_controls WHERE is_active),
+     g AS (SELECT arg_min(regulation, control_id) AS regulation, count(*)::BIGINT AS total_controls,
+                  (count(*) FILTER (WHERE lower(strip_accents(rtrim(implementation_status, ' '))) = 'implemented'))::BIGINT
+                    AS implemented
+           FROM a GROUP BY lower(strip_accents(rtrim(regulation, ' ')))),
+     p AS (SELECT *, (implemented * 100) // total_controls AS q, (implemented * 100) % total_controls AS r FROM g),
+     w AS (SELECT regulation, total_controls, implemented,
+                  (CASE WHEN 2 * r > total_controls OR (2 * r = total_controls AND q % 2 = 1) THEN q + 1 ELSE q END)::INT
+                    AS pct
+           FROM p)
+SELECT regulation, total_controls, implemented, pct,
+       CASE WHEN pct >= 75 THEN 'high' WHEN pct >= 50 THEN 'medium' ELSE 'low' END AS band,
+       CASE WHEN regulation LIKE '%PCI%' THEN 'pci' WHEN regulation LIKE '%GDPR%' THEN 'gdpr'
+            WHEN regulation LIKE '%ISO%' THEN 'iso' ELSE 'rbi' END AS family
+FROM w
+"""
+
+CONTROL_STATUS_BREAKDOWN_SQL = """
+SELECT arg_min(regulation, control_id) AS regulation, arg_min(implementation_status, control_id) AS implementation_status,
+       count(*)::BIGINT AS control_count
+FROM compliance_controls
+GROUP BY lower(strip_accents(rtrim(regulation, ' '))), lower(strip_accents(rtrim(implementation_status, ' ')))
+"""
+
+AVAILABLE_CONTROLS_SQL = """
+WITH chosen AS (SELECT DISTINCT risk_id FROM mapping_requests WHERE risk_id IN (SELECT risk_id FROM risks))
+SELECT ch.risk_id, c.control_id, c.control_code, c.control_name, c.regulation
+FROM chosen ch CROSS JOIN compliance_controls c
+WHERE c.is_active AND NOT EXISTS (SELECT 1 FROM risk_compliance_mapping m
+                                  WHERE m.risk_id = ch.risk_id AND m.control_id = c.control_id)
+"""

@@ -235,3 +235,33 @@ SELECT category_name, risk_count, max_score,
        row_number() OVER (ORDER BY risk_count DESC, category_name)::INT AS rank
 FROM g
 """
+
+OPEN_FINDINGS_SQL = """
+SELECT risk_id, risk_code, risk_title,
+       CASE WHEN probability * impact >= 16 THEN 'High' WHEN probability * impact >= 6 THEN 'Medium' ELSE 'Low' END
+         AS risk_level,
+       status, (probability * impact)::INT AS risk_score,
+       row_number() OVER (ORDER BY probability * impact DESC, risk_id)::INT AS rank
+FROM risks WHERE lower(strip_accents(rtrim(status, ' '))) IN ('identified', 'assessed')
+ORDER BY rank LIMIT 5
+"""
+
+OVERDUE_REVIEWS_SQL = """
+SELECT r.risk_id, r.risk_code, r.risk_title,
+       CASE WHEN r.probability * r.impact >= 16 THEN 'High' WHEN r.probability * r.impact >= 6 THEN 'Medium'
+            ELSE 'Low' END AS risk_level,
+       r.status, r.review_date, date_diff('day', r.review_date, DATE '2025-01-01')::INT AS days_overdue,
+       u.full_name AS owner_name
+FROM risks r LEFT JOIN app_users u ON u.user_id = r.risk_owner_id
+WHERE r.status IS NOT NULL AND lower(strip_accents(rtrim(r.status, ' '))) NOT IN ('accepted', 'closed')
+  AND r.review_date < DATE '2025-01-01'
+"""
+
+RISK_HEADER_SQL = """
+SELECT r.risk_id, r.risk_code, r.risk_title,
+       CASE WHEN r.probability * r.impact >= 16 THEN 'High' WHEN r.probability * r.impact >= 6 THEN 'Medium'
+            ELSE 'Low' END AS risk_level,
+       c.category_name
+FROM risks r JOIN risk_categories c USING (category_id)
+WHERE r.risk_id IN (SELECT risk_id FROM mapping_requests)
+"""
