@@ -134,3 +134,22 @@ SELECT u.user_id, CASE WHEN u.last_login IS NULL THEN l.latest WHEN l.latest IS
                        ELSE greatest(u.last_login, l.latest) END AS last_login
 FROM app_users u LEFT JOIN l USING (user_id)
 """
+
+ACCESS_MATRIX_SQL = """
+WITH n AS (SELECT ur.user_id, list_distinct(list(r.role_name)) AS roles
+           FROM user_roles ur JOIN app_roles r USING (role_id) GROUP BY 1),
+     p(operation, listed) AS (VALUES
+       ('view_dashboard', []::VARCHAR[]), ('view_register', []::VARCHAR[]), ('view_heatmap', []::VARCHAR[]),
+       ('view_controls', []::VARCHAR[]), ('create_risk', ['admin', 'risk_manager']),
+       ('update_risk_status', ['admin', 'risk_manager']), ('delete_risk', ['admin']),
+       ('map_risk', ['admin', 'risk_manager', 'compliance_officer']), ('view_audit_trail', ['admin', 'auditor']),
+       ('export_audit', ['admin']))
+SELECT u.user_id, p.operation,
+       coalesce(u.is_active, false) AND coalesce(len(n.roles), 0) > 0
+         AND (len(p.listed) = 0 OR coalesce(list_has_any(n.roles, p.listed), false)) AS allowed,
+       CASE WHEN list_contains(n.roles, 'admin') THEN 'admin'
+            WHEN list_contains(n.roles, 'risk_manager') THEN 'risk_manager'
+            WHEN list_contains(n.roles, 'compliance_officer') THEN 'compliance_officer'
+            WHEN list_contains(n.roles, 'auditor') THEN 'auditor' END AS primary_role
+FROM app_users u LEFT JOIN n USING (user_id) CROSS JOIN p
+"""

@@ -211,3 +211,50 @@ UNION ALL SELECT 'compliance_controls', count(*) FROM compliance_controls
 UNION ALL SELECT 'risk_compliance_mapping', count(*) FROM risk_compliance_mapping
 UNION ALL SELECT 'audit_logs', count(DISTINCT log_id) FROM audit_logs
 """
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'user_roles' AS table_name, 'user_id' AS column_name, id AS row_key, user_id AS missing_value
+FROM user_roles WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users)
+UNION ALL SELECT 'user_roles', 'role_id', id, role_id
+FROM user_roles WHERE role_id IS NOT NULL AND role_id NOT IN (SELECT role_id FROM app_roles)
+UNION ALL SELECT 'risks', 'category_id', risk_id, category_id
+FROM risks WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM risk_categories)
+UNION ALL SELECT 'risks', 'risk_owner_id', risk_id, risk_owner_id
+FROM risks WHERE risk_owner_id IS NOT NULL AND risk_owner_id NOT IN (SELECT user_id FROM app_users)
+UNION ALL SELECT 'risks', 'created_by', risk_id, created_by
+FROM risks WHERE created_by IS NOT NULL AND created_by NOT IN (SELECT user_id FROM app_users)
+UNION ALL SELECT 'risk_compliance_mapping', 'risk_id', mapping_id, risk_id
+FROM risk_compliance_mapping WHERE risk_id IS NOT NULL AND risk_id NOT IN (SELECT risk_id FROM risks)
+UNION ALL SELECT 'risk_compliance_mapping', 'control_id', mapping_id, control_id
+FROM risk_compliance_mapping
+WHERE control_id IS NOT NULL AND control_id NOT IN (SELECT control_id FROM compliance_controls)
+UNION ALL SELECT 'risk_compliance_mapping', 'mapped_by', mapping_id, mapped_by
+FROM risk_compliance_mapping WHERE mapped_by IS NOT NULL AND mapped_by NOT IN (SELECT user_id FROM app_users)
+"""
+
+DOMAIN_VIOLATIONS_SQL = """
+SELECT 'risks' AS table_name, 'probability' AS column_name, risk_id AS row_key, probability::VARCHAR AS value
+FROM risks WHERE probability NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'risks', 'impact', risk_id, impact::VARCHAR FROM risks WHERE impact NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'risks', 'status', risk_id, status FROM risks
+WHERE status NOT IN ('Identified', 'Assessed', 'Treatment Planned', 'Mitigating', 'Accepted', 'Closed')
+UNION ALL SELECT 'risks', 'treatment_type', risk_id, treatment_type FROM risks
+WHERE treatment_type NOT IN ('Mitigate', 'Accept', 'Transfer', 'Avoid')
+UNION ALL SELECT 'compliance_controls', 'implementation_status', control_id, implementation_status
+FROM compliance_controls
+WHERE implementation_status NOT IN ('Not Started', 'In Progress', 'Implemented', 'Under Review', 'Not Applicable')
+UNION ALL SELECT 'risks', 'risk_code', risk_id, risk_code FROM risks WHERE length(risk_code) > 20
+UNION ALL SELECT 'risks', 'risk_title', risk_id, risk_title FROM risks WHERE length(risk_title) > 255
+UNION ALL SELECT 'compliance_controls', 'control_code', control_id, control_code FROM compliance_controls
+WHERE length(control_code) > 50
+UNION ALL SELECT 'compliance_controls', 'control_name', control_id, control_name FROM compliance_controls
+WHERE length(control_name) > 255
+UNION ALL SELECT 'compliance_controls', 'regulation', control_id, regulation FROM compliance_controls
+WHERE length(regulation) > 100
+UNION ALL SELECT 'app_users', 'username', user_id, username FROM app_users WHERE length(username) > 50
+UNION ALL SELECT 'app_users', 'email', user_id, email FROM app_users WHERE length(email) > 100
+UNION ALL SELECT 'app_users', 'full_name', user_id, full_name FROM app_users WHERE length(full_name) > 100
+UNION ALL SELECT DISTINCT 'audit_logs', 'action', log_id, action FROM audit_logs WHERE length(action) > 100
+UNION ALL SELECT DISTINCT 'audit_logs', 'ip_address', log_id, ip_address FROM audit_logs
+WHERE length(ip_address) > 45
+"""

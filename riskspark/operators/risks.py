@@ -265,3 +265,13 @@ SELECT r.risk_id, r.risk_code, r.risk_title,
 FROM risks r JOIN risk_categories c USING (category_id)
 WHERE r.risk_id IN (SELECT risk_id FROM mapping_requests)
 """
+
+LOOKUP_RISKS_SQL = """
+SELECT risk_id, risk_code, risk_title, category_id, risk_owner_id, probability, impact,
+       (probability * impact)::INT AS risk_score,
+       CASE WHEN probability * impact >= 16 THEN 'High' WHEN probability * impact >= 6 THEN 'Medium' ELSE 'Low' END
+         AS risk_level,
+       status
+FROM risks
+WHERE risk_id IN (SELECT risk_id FROM mapping_requests UNION SELECT risk_id FROM risk_changes)
+"""
