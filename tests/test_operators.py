@@ -260,3 +260,11 @@ def test_versions_and_appended_log(spark, scratch):
     snapshot.append_audit(spark, root, logs)
     snapshot.append_audit(spark, root, logs.withColumn("log_id", F.lit(2).cast("long")))
     assert sorted(r["log_id"] for r in snapshot.appended_audit(spark, root).collect()) == [1, 2]
+
+
+def test_top_distinct_widens_past_many_copies(spark):
+    # made-up log: each of the five newest events is redelivered ten times
+    rows = [(i, i) for i in range(100)] + [(i, i) for i in range(95, 100) for _ in range(9)]
+    df = spark.createDataFrame(rows, "log_id long, t long")
+    top = top_distinct(df, "log_id", [F.col("t").desc(), F.col("log_id").desc()], 7).collect()
+    assert [r["log_id"] for r in top] == [99, 98, 97, 96, 95, 94, 93]
