@@ -437,3 +437,37 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     rejects = reqs.join(results.where(~F.col("applied")).select("seq", "reject_reason"), "seq")
     return ChangeSet(results, {"risk_compliance_mapping": new_mappings}, number_events(pending, logs), rejects,
                      pending)
+
+
+
+# White space that Python's str.strip() removes, as a regular-expression class.
+_SQL_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(column: str) -> str:
+    return f"coalesce(regexp_replace({column}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), '')"
+
+
+VALIDATE_RISKS_SQL = f"""
+WITH s AS (
+  SELECT seq, treatment_type IS NULL AS no_treatment, {_sql_strip("risk_title")} AS title,
+         {_sql_strip("category_id")} AS cat, {_sql_strip("risk_owner_id")} AS owner,
+         {_sql_strip("probability")} AS p, {_sql_strip("impact")} AS i,
+         {_sql_strip("treatment_type")} AS t, {_sql_strip("review_date")} AS d
+  FROM risk_submissions),
+v AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) BETWEEN 1 AND 5
+              THEN TRY_CAST(p AS INT) END AS pv,
+         CASE WHEN regexp_full_match(i, '[+-]?[0-9]+') AND TRY_CAST(i AS BIGINT) BETWEEN 1 AND 5
+              THEN TRY_CAST(i AS INT) END AS iv,
+         CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(d AS DATE) END AS dv
+  FROM s)
+SELECT seq, title AS risk_title, pv AS probability, iv AS impact,
+       CASE WHEN no_treatment THEN 'Mitigate' ELSE t END AS treatment_type, dv AS review_date,
+       CASE WHEN length(title) < 5 THEN 'title'
+            WHEN cat = '' OR owner = '' THEN 'required'
+            WHEN pv IS NULL OR iv IS NULL THEN 'score'
+            WHEN d <> '' AND dv IS NULL THEN 'review_date' END AS reject_reason
+FROM v
+"""
