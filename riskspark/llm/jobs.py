@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import licenses, tokenization
+from riskspark.llm import language, licenses, similarity, tokenization
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -46,3 +46,23 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = docs.select("doc_id", licenses.scan_licenses(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from four of five folds of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = language.train_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.spans").alias("n_spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by five-word shingles at a Jaccard similarity of 0.75."""
+    return similarity.SimilarityJoin(spark).groups(_table(spark, data_dir, "documents"))
