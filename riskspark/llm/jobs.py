@@ -7,11 +7,13 @@ returns its result with one row per document, page or finding.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import language, licenses, similarity, tokenization
+from riskspark.llm import language, licenses, quality, similarity, tokenization, warc
+from riskspark.llm.shared import cut
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +68,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by five-word shingles at a Jaccard similarity of 0.75."""
     return similarity.SimilarityJoin(spark).groups(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page with each payload stored once, and list the records read back.
+
+    The archive is a new folder beside the session's checkpoints, which all executors share.
+    """
+    folder = f"{spark.sparkContext.getCheckpointDir()}/archive-{uuid.uuid4().hex}"
+    warc.write_archive(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        warc.page_of("WARC-Record-ID").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        warc.header_field("WARC-Type").alias("record_type"),
+        warc.page_of("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    measured = cut(quality.with_measures(quality.text_counts(docs)))
+    good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    ruled = quality.apply_rules(measured, quality.learn_cutoffs(measured.join(good, "doc_id")))
+    return ruled.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
