@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import language, licenses, quality, similarity, tokenization, warc
+from riskspark.llm import language, licenses, quality, similarity, tokenization, toxicity, warc
 from riskspark.llm.shared import cut
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
@@ -95,3 +95,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ruled.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three of four folds of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    model = toxicity.train_toxicity(labelled)
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score_toxicity(F.col("text"), model).alias("found"))
+    score = F.col("found.score")
+    return found.select(
+        "doc_id",
+        "held_out",
+        score.alias("score"),
+        (score >= 0.3).cast("int").alias("predicted"),
+        F.size("found.offending").alias("n_offending"),
+    )
