@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import language, licenses, quality, similarity, tokenization, toxicity, warc
+from riskspark.llm import decontamination, language, licenses, ngram_model, quality, similarity, tokenization, toxicity, warc
 from riskspark.llm.shared import cut
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
@@ -112,3 +112,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         (score >= 0.3).cast("int").alias("predicted"),
         F.size("found.offending").alias("n_offending"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited, one row per item found."""
+    docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, items)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, counted over six of seven folds of the corpus."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = ngram_model.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a membership filter; its size never depends on the data.
@@ -19,13 +19,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def membership(keys: DataFrame, name: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit array that holds every key of an integer column, with few false members.
+def membership(keys: DataFrame, hashed: Column, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit array that holds every value of a 64-bit hash column, with few false members.
 
     Tasks combine their bits into 64-bit words first, so at most ``bits / 64`` rows come
     back. A fuller array only lets more rows through.
     """
-    bit = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(bits))
+    bit = F.pmod(hashed, F.lit(bits))
     words = (
         keys.select(bit.alias("bit"))
         .groupBy((F.col("bit") / 64).cast("int").alias("word"))
@@ -38,7 +38,7 @@ def membership(keys: DataFrame, name: str, bits: int = FILTER_BITS) -> np.ndarra
 
 
 def is_member(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the filter may hold the keys with these ``xxhash64`` values."""
+    """Whether the filter may hold these signed 64-bit hashes."""
     bit = np.mod(hashes, np.int64(len(filter_words) * 64))
     return (filter_words[bit >> 6] >> (bit & 63)) & 1 == 1
 

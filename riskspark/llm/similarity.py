@@ -4,11 +4,11 @@ A text is the set of its distinct word n-grams (shingles). Two texts link when t
 sets have a Jaccard similarity of at least ``threshold``. The steps:
 
 1. Shingles found in many documents form the frequent class. All sets are ordered with
-   rare shingles first and frequent ones last.
-2. Similar sets share one of the first ``n - threshold * n + 1`` shingles. A rare shingle
-   there is an index key by itself. If two sets share only frequent shingles, a prefix
-   extended to about half of each set holds two neighbouring frequent shingles common to
-   both; these two-token combinations are the keys of the frequent class.
+   rare shingles first, by hash, and frequent ones last.
+2. The index keys are combinations of two neighbouring shingles in that order. Of two
+   similar sets, each shingle that only one has separates at most one pair of common
+   neighbours, so a prefix extended to ``2 * (1 - threshold) * n + 2`` shingles holds a
+   pair that both sets have. Unlike single shingles, pairs hardly ever meet by chance.
 3. Under each key every document is compared with one leader only, so large groups of
    near copies cost one comparison per member. This repeats between the groups found so
    far. At last all pairs under a key that are still in different groups are compared,
@@ -43,6 +43,7 @@ _HASH_BITS = 52
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 _BLOCK_DOCS = 1 << (64 - _HASH_BITS)
 _BITMAPS = 4
+_BITS = [f"b{i}" for i in range(_BITMAPS)]
 
 
 def _sets(block: TextBlock, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -151,24 +152,13 @@ def _index(size: int, threshold: float, frequent: np.ndarray) -> Callable:
         docs = np.repeat(np.arange(len(sizes)), sizes)
         at = np.searchsorted(known, keys)
         rank_of = np.where(known[at] == keys, rank[at], 0)
-        common = np.flatnonzero(rank_of)
-        n_common = np.bincount(docs[common], minlength=len(sizes))
-        # Rare shingles keep their hash order; their place skips the frequent ones before them.
-        place = np.arange(len(keys)) - bounds[docs] - (np.cumsum(rank_of > 0) - np.append(0, np.cumsum(n_common))[docs])
-        single = np.flatnonzero((rank_of == 0) & new[docs] & (place <= sizes[docs] - np.ceil(threshold * sizes[docs] - 1e-9)))
-        # Neighbouring frequent shingles among the first 2 - 2 * threshold of the set, and two more.
-        common = common[np.lexsort((rank_of[common], docs[common]))]
-        owner = docs[common]
-        spot = sizes[owner] - n_common[owner] + np.arange(len(common)) - np.append(0, np.cumsum(n_common))[owner]
-        reach = 2 * (1 - threshold) * sizes[owner] + 2
-        paired = np.zeros(len(common), dtype=bool)
-        paired[:-1] = (owner[1:] == owner[:-1]) & (spot[:-1] + 1 <= reach[:-1]) & new[owner[:-1]]
-        pair = np.flatnonzero(paired)
-        double = mix(keys[common[pair]] * np.uint64(3) + mix(keys[common[np.minimum(pair + 1, len(common) - 1)]]))
-        # A set of one or two frequent shingles has no neighbours to rely on: each is a key.
-        lone = np.flatnonzero(new[owner] & (sizes[owner] <= 2)) if len(common) else pair
-        out = np.concatenate([keys[single], double & _HASH_MASK, keys[common[lone]]])
-        return out, np.concatenate([docs[single], owner[pair], owner[lone]])
+        if rank_of.any():
+            keys = keys[np.argsort(docs * len(rank) + rank_of, kind="stable")]
+        place = np.arange(len(keys)) - bounds[docs]
+        within = (place >= 1) & (place < 2 * (1 - threshold) * sizes[docs] + 2) & new[docs]
+        second = np.flatnonzero(within)
+        pairs = mix(keys[second - 1] * np.uint64(3) + mix(keys[second])) & _HASH_MASK
+        return pairs, docs[second]
 
     return run
 
@@ -204,6 +194,9 @@ class SimilarityJoin:
     """Groups the documents of one DataFrame (``doc_id`` integer, ``text``) by similarity."""
 
     def __init__(self, spark: SparkSession, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD):
+        """The index is complete for thresholds above two thirds."""
+        if not 2 / 3 < threshold <= 1:
+            raise ValueError("the threshold must lie above 2/3 and not above 1")
         self.spark, self.size, self.threshold = spark, size, threshold
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -258,38 +251,40 @@ class SimilarityJoin:
             if new.isEmpty():
                 break
             links = cut(links.union(new))
-        left, right = shared.alias("l"), shared.alias("r")
-        pairs = left.join(right, F.expr("l.key = r.key and l.part < r.part"))
-        pairs = pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-        return links.union(self._verified(docs, self._plausible(pairs, sets).select("a", "b")))
+        return links.union(self._verified(docs, self._across(shared, sets)))
 
-    def _plausible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs ``a``, ``b`` whose set sizes and parity bitmaps allow the threshold."""
-        bitmaps = [f"b{i}" for i in range(_BITMAPS)]
+    def _across(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
+        """Plausible pairs of different groups under the same key.
 
-        def side(name: str) -> DataFrame:
-            bits = F.array(*bitmaps).alias(f"bits_{name}")
-            return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), bits)
+        Under a key, two documents that also have the same key before it have met there.
+        """
+        before = F.lag("key").over(Window.partitionBy("doc_id").orderBy("key"))
+        rows = shared.select("key", "doc_id", "part", before.alias("before")).join(sets, "doc_id")
+        rows = rows.select("key", "doc_id", "part", "before", "n", *_BITS)
+        left, right = rows.alias("l"), rows.alias("r")
+        met = F.expr("l.before <=> r.before and l.before is not null")
+        joined = left.join(right, F.expr("l.key = r.key and l.part < r.part") & ~met & self._allowed("l", "r"))
+        return joined.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+
+    def _allowed(self, left: str, right: str) -> Column:
+        """Whether set sizes and parity bitmaps of two sides allow the threshold."""
+        t, n, m = self.threshold, F.col(f"{left}.n"), F.col(f"{right}.n")
+        differ = F.lit(0)
+        for name in _BITS:
+            differ = differ + F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")))
+        return (F.least(n, m) >= t * F.greatest(n, m) - 1e-9) & (differ * (1 + t) <= (1 - t) * (n + m) + 1e-9)
 
-        differ: Column = sum(
-            (F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITMAPS)), F.lit(0)
-        )
-        t = self.threshold
-        return (
-            pairs.join(side("a"), "a")
-            .join(side("b"), "b")
-            .where(F.least("n_a", "n_b") >= t * F.greatest("n_a", "n_b") - 1e-9)
-            .where(differ * (1 + t) <= (1 - t) * (F.col("n_a") + F.col("n_b")) + 1e-9)
-            .drop("n_a", "n_b", "bits_a", "bits_b")
-        )
+    def _plausible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` that are not ruled out."""
+        sides = pairs.join(sets.alias("l"), F.expr("a = l.doc_id")).join(sets.alias("r"), F.expr("b = r.doc_id"))
+        return sides.where(self._allowed("l", "r")).select(*pairs.columns)
 
     def _verified(self, docs: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
         pairs = cut(pairs.select("a", "b"))
-        wanted = membership(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
+        wanted = membership(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), F.xxhash64("doc_id"))
         texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
         found = texts.mapInArrow(_fetch(self.size, wanted), "doc_id long, shingles binary")
-        found = cut(found.dropDuplicates(["doc_id", "shingles"]))
         left = found.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
         right = found.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         both = pairs.join(left, "a").join(right, "b")
