@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontamination, language, licenses, ngram_model, quality, similarity, tokenization, toxicity, warc
+from riskspark.llm import decontamination, language, licenses, ngram_model, quality, repeats, similarity, tokenization, toxicity, warc
 from riskspark.llm.shared import cut
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
@@ -126,3 +126,17 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     scored = ngram_model.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeats.remove_repeats(docs)
+    removed = F.col("repeats.removed")
+    return found.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"]).alias("n_removed"),
+        F.size(removed).cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )

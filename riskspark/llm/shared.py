@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +69,16 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         before = state
     roots = pairs.select("v", F.col("w").alias("root"))
     return roots.union(roots.select(F.col("root").alias("v"), "root").distinct())
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``gone``; rows without an id stay.
+
+    Only rows that a filter of the ids may hold are shuffled for the exact test.
+    """
+    gone = cut(gone.select("doc_id").distinct())
+    held = membership(gone, F.xxhash64("doc_id"))
+    test = F.arrow_udf(lambda hashes: pa.array(is_member(held, hashes.to_numpy())), "boolean")
+    marked = docs.withColumn("_maybe", test(F.xxhash64("doc_id")))
+    left = marked.where("_maybe").join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return marked.where("not _maybe").select(*docs.columns).union(left)
