@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,51 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.shared import cut
+from riskspark.llm.monotone import decode_monotone, encode_monotone
 from riskspark.llm.textblocks import find_words, mix, range_hashes, text_blocks
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Weight of a token's own probability against its counts after a word.
 PRIOR = 50.0
-#: Bits of a follower within its context; the others name the context.
-FOLLOWER_BITS = 28
+#: Bits that name a context, and a follower within it. Rarely, two share a name.
+CONTEXT_BITS, FOLLOWER_BITS = 29, 24
 #: Counts are kept exactly up to this, then by steps of about a twentieth.
 EXACT_COUNTS = 64
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _START = np.uint64(0x14057B7EF767814F)
 _FOLLOWER = np.uint64((1 << FOLLOWER_BITS) - 1)
-
-
-def encode_monotone(values: np.ndarray) -> bytes:
-    """Elias-Fano code of ascending 64-bit values, with whole low bytes.
-
-    High parts are a bit vector with a one for each value after as many zeros as the high
-    part says; low parts follow as they are.
-    """
-    n = len(values)
-    if not n:
-        return b""
-    gap = max(int(values[-1]) // n, 1).bit_length()
-    low_bytes = min(7, (gap + 7) // 8)
-    high = (values >> np.uint64(8 * low_bytes)).astype(np.int64)
-    bits = np.zeros(int(high[-1]) + n, dtype=np.uint8)
-    bits[high + np.arange(n)] = 1
-    low = values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :low_bytes]
-    return np.array([n, low_bytes], dtype="<u4").tobytes() + low.tobytes() + np.packbits(bits).tobytes()
-
-
-def decode_monotone(code: bytes) -> np.ndarray:
-    """The values of :func:`encode_monotone`."""
-    if not code:
-        return np.zeros(0, dtype=np.uint64)
-    n, low_bytes = np.frombuffer(code, dtype="<u4", count=2).tolist()
-    low = np.zeros((n, 8), dtype=np.uint8)
-    low[:, :low_bytes] = np.frombuffer(code, np.uint8, n * low_bytes, 8).reshape(n, low_bytes)
-    bits = np.unpackbits(np.frombuffer(code, np.uint8, offset=8 + n * low_bytes))
-    high = np.flatnonzero(bits)[:n] - np.arange(n)
-    return low.view("<u8").ravel() | high.astype(np.uint64) << np.uint64(8 * low_bytes)
+_PAIR = np.uint64((1 << (CONTEXT_BITS + FOLLOWER_BITS)) - 1)
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -102,7 +73,7 @@ def _read(texts: pa.ChunkedArray) -> _Grams:
             before = np.append(_START, token[:-1])
             before[before == _END] = _START
             words.append(token)
-            pairs.append(mix(before) & ~_FOLLOWER | mix(before + token) & _FOLLOWER)
+            pairs.append(mix(before) & _PAIR & ~_FOLLOWER | mix(before + token) & _FOLLOWER)
             docs.append(np.repeat(np.arange(row, row + block.size), found.counts + 1))
             row += block.size
     if not words:
@@ -112,13 +83,13 @@ def _read(texts: pa.ChunkedArray) -> _Grams:
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order of shard and value, and where each shard begins."""
-    shard = (keys & _FOLLOWER) % np.uint64(shards)
+    shard = keys % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
 _REQUEST = "level int, shard int, block long, grams binary, counts binary"
-_REPLY = "level int, shard int, block long, counts binary, tokens long, types long"
+_REPLY = "level int, shard int, block long, counts binary"
 
 
 def _requests(shards: int) -> Callable:
@@ -132,7 +103,7 @@ def _requests(shards: int) -> Callable:
             order, cuts = _by_shard(keys, shards)
             for shard in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[shard] : cuts[shard + 1]]
-                rows.append((level, shard, key[0].as_py(), encode_monotone(keys[own]), counts[own].tobytes()))
+                rows.append((level, shard, key[0].as_py(), encode_monotone(keys[own] // np.uint64(shards)), _small(counts[own])))
         return pa.Table.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _TYPES, strict=True)],
             ["level", "shard", "block", "grams", "counts"],
@@ -141,6 +112,11 @@ def _requests(shards: int) -> Callable:
     return run
 
 
+def _small(counts: np.ndarray) -> bytes:
+    """Counts as single bytes if they all fit, else as four bytes each."""
+    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+
+
 _TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
 
 
@@ -181,25 +157,23 @@ def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """Add up the counts of all blocks and tell each block the sums for its n-grams."""
     level = key[0].as_py()
     asked = [decode_monotone(code.as_py()) for code in table.column("grams")]
-    counts = [np.frombuffer(part.as_py(), dtype="<u4") for part in table.column("counts")]
+    parts = [part.as_py() for part in table.column("counts")]
+    counts = [np.frombuffer(c, "u1" if len(c) == len(k) else "<u4") for c, k in zip(parts, asked, strict=True)]
     keys, inverse = np.unique(np.concatenate(asked), return_inverse=True)
     total = np.bincount(inverse, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
     trained = total > 0
     trie = TrieShard(keys[trained], total[trained])
     found = [trie.count(grams) for grams in asked]
-    replies = [quantise(n).tobytes() if level else n.astype("<i8").tobytes() for n in found]
-    first = np.arange(len(asked)) == 0
-    return pa.Table.from_arrays(
-        [
-            table.column("level"),
-            table.column("shard"),
-            table.column("block"),
-            pa.array(replies, pa.binary()),
-            pa.array(np.where(first, total.sum(), 0)),
-            pa.array(np.where(first, trained.sum(), 0)),
-        ],
-        ["level", "shard", "block", "counts", "tokens", "types"],
-    )
+    replies = [quantise(n).tobytes() if level else _small(n) for n in found]
+    columns = [table.column(c) for c in ("level", "shard", "block")]
+    return pa.Table.from_arrays([*columns, pa.array(replies, pa.binary())], ["level", "shard", "block", "counts"])
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens of each batch of texts with their numbers."""
+    for batch in batches:
+        keys, counts = np.unique(_read(pa.chunked_array([batch.column("text")])).words, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["token", "n"])
 
 
 def _scores(shards: int, tokens: int, types: int, prior: float) -> Callable:
@@ -215,8 +189,9 @@ def _scores(shards: int, tokens: int, types: int, prior: float) -> Callable:
             order, cuts = _by_shard(keys, shards)
             counts = np.zeros(len(keys))
             for shard in np.flatnonzero(np.diff(cuts)).tolist():
-                reply = np.frombuffer(answers[level, shard], dtype=np.uint8 if level else "<i8")
-                counts[order[cuts[shard] : cuts[shard + 1]]] = restore(reply) if level else reply
+                own = order[cuts[shard] : cuts[shard + 1]]
+                reply = np.frombuffer(answers[level, shard], "u1" if len(answers[level, shard]) == len(own) else "<u4")
+                counts[own] = restore(reply) if level else reply
             found.append(counts[inverse])
         alone, after = found
         chance = (alone + 1) / (tokens + types + 1)
@@ -258,9 +233,10 @@ def score_texts(docs: DataFrame, trains: Column, prior: float = PRIOR) -> DataFr
     texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text", block)
     texts = texts.withColumn("text", F.coalesce("text", F.lit(""))).groupBy("block")
     requests = texts.applyInArrow(_requests(blocks), _REQUEST)
-    replies = cut(requests.groupBy("level", "shard").applyInArrow(_answer, _REPLY))
-    sums = replies.where("level = 0").agg(F.sum("tokens"), F.sum("types")).first()
+    replies = requests.groupBy("level", "shard").applyInArrow(_answer, _REPLY)
+    vocabulary = docs.where(trains).select("text").mapInArrow(_vocabulary, "token long, n long")
+    sums = vocabulary.groupBy("token").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first()
     id_type = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    score = _scores(blocks, sums[0] or 0, sums[1] or 0, prior)
+    score = _scores(blocks, sums[0] or 0, sums[1], prior)
     return texts.cogroup(replies.groupBy("block")).applyInArrow(score, schema)
