@@ -9,10 +9,10 @@ sets have a Jaccard similarity of at least ``threshold``. The steps:
    similar sets, each shingle that only one has separates at most one pair of common
    neighbours, so a prefix extended to ``2 * (1 - threshold) * n + 2`` shingles holds a
    pair that both sets have. Unlike single shingles, pairs hardly ever meet by chance.
-3. Under each key every document is compared with one leader only, so large groups of
-   near copies cost one comparison per member. This repeats between the groups found so
-   far. At last all pairs under a key that are still in different groups are compared,
-   so that no link between groups is missed.
+3. Under a share of the keys every document is compared with one leader only, so large
+   groups of near copies cost one comparison per member. This repeats between the groups
+   found so far. At last all pairs under any key that are still in different groups are
+   compared, so that no link between groups is missed.
 4. Comparisons intersect the whole sets. Parity bitmaps of the sets, whose distance never
    exceeds the number of shingles in which two sets differ, rule out most other pairs
    before any set is fetched.
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskspark.llm.monotone import decode_monotone, encode_monotone
 from riskspark.llm.shared import components, cut, is_member, membership
 from riskspark.llm.textblocks import TextBlock, find_words, mix, range_hashes, run_hashes, text_blocks
 
@@ -39,9 +40,14 @@ FREQUENT_SHARE = 1 << 18
 #: A shingle in fewer documents is never frequent.
 FREQUENT_LEAST = 64
 
+#: Leaders are compared under one key in so many.
+LEADER_KEYS = 16
+
 _HASH_BITS = 52
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 _BLOCK_DOCS = 1 << (64 - _HASH_BITS)
+#: Sets are compared by so many bits of each hash.
+_SENT_BITS = 40
 _BITMAPS = 4
 _BITS = [f"b{i}" for i in range(_BITMAPS)]
 
@@ -84,7 +90,7 @@ _PROFILE = "doc_id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3
 
 def _profile(size: int) -> Callable:
     """Set size, a 128-bit digest and parity bitmaps of every text, and shingles that
-    at least three texts of the task have, with their number."""
+    at least eight texts of the task have, with their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated: list[np.ndarray] = []
@@ -113,7 +119,7 @@ def _profile(size: int) -> Callable:
             keys.sort()
             heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             counts = np.diff(np.append(heads, len(keys)))
-            often = counts >= 3
+            often = counts >= 8
             found = pa.array(keys[heads[often]].astype(np.int64)), pa.array(counts[often])
             empty = [pa.nulls(int(often.sum()), pa.int64()) for _ in range(8)]
             yield pa.RecordBatch.from_arrays([*empty, *found], _NAMES)
@@ -124,8 +130,11 @@ def _profile(size: int) -> Callable:
 _NAMES = [part.split()[0] for part in _PROFILE.split(", ")]
 
 
-def _index(size: int, threshold: float, frequent: np.ndarray) -> Callable:
-    """Index keys of every text. ``frequent``: the frequent shingles, most frequent last."""
+def _index(size: int, threshold: float, frequent: np.ndarray, bits: int, every: int = 1) -> Callable:
+    """Index keys of every text, each of ``bits`` bits.
+
+    ``frequent``: the frequent shingles, most frequent last; ``every``: take one key in so many.
+    """
     order = np.argsort(frequent)
     known = np.append(frequent[order], np.uint64(1 << 63))
     rank = np.append(order + 1, 0)
@@ -157,8 +166,9 @@ def _index(size: int, threshold: float, frequent: np.ndarray) -> Callable:
         place = np.arange(len(keys)) - bounds[docs]
         within = (place >= 1) & (place < 2 * (1 - threshold) * sizes[docs] + 2) & new[docs]
         second = np.flatnonzero(within)
-        pairs = mix(keys[second - 1] * np.uint64(3) + mix(keys[second])) & _HASH_MASK
-        return pairs, docs[second]
+        pairs = mix(keys[second - 1] * np.uint64(3) + mix(keys[second])) >> np.uint64(64 - bits)
+        taken = pairs % np.uint64(every) == 0
+        return pairs[taken], docs[second][taken]
 
     return run
 
@@ -171,23 +181,30 @@ def _fetch(size: int, wanted: np.ndarray) -> Callable:
             batch = batch.filter(pa.array(is_member(wanted, batch.column("hash").to_numpy())))
             for block in text_blocks(batch.column("text")):
                 for first, keys, bounds in _sets(block, size):
-                    raw = keys.tobytes()
-                    sets = [raw[8 * a : 8 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    keys >>= np.uint64(_HASH_BITS - _SENT_BITS)
+                    sets = [encode_monotone(keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                     ids = batch.column("doc_id").slice(first, len(sets))
                     yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
 
 
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The number of hashes common to two sorted sets."""
-    out = np.zeros(len(left), dtype=np.int64)
-    for i, (a, b) in enumerate(zip(left, right, strict=True)):
-        a = np.frombuffer(a.as_buffer(), dtype=np.uint64)
-        b = np.frombuffer(b.as_buffer(), dtype=np.uint64)
-        at = np.searchsorted(a, b)
-        out[i] = np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b) if len(a) else 0
-    return pa.array(out)
+def _similar(threshold: float) -> Callable:
+    """Whether two coded sets are similar enough."""
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        out, previous = np.zeros(len(left), dtype=bool), (b"", np.zeros(0, np.uint64))
+        for i, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)):
+            if previous[0] != b:
+                previous = (b, decode_monotone(b))
+            a, b = decode_monotone(a), previous[1]
+            if len(a) and len(b):
+                at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+                shared = np.count_nonzero(a[at] == b)
+                out[i] = shared >= threshold * (len(a) + len(b) - shared) - 1e-9
+        return pa.array(out)
+
+    return run
 
 
 class SimilarityJoin:
@@ -211,47 +228,57 @@ class SimilarityJoin:
         sets = profile.where("doc_id is not null").drop("shingle", "docs")
         copies = sets.where("n > 0").groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("b"))
         same = sets.join(copies, ["n", "s0", "s1"]).where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
-        index = docs.mapInArrow(
-            _index(self.size, self.threshold, self._frequent(profile)), "key long, doc_id long"
-        )
-        links = self._link(docs, sets, index, cut(same))
+        links = self._link(docs, sets, self._indexer(profile), cut(same))
         roots = components(self.spark, links)
         return sets.join(roots, sets.doc_id == roots.v, "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
 
-    def _frequent(self, profile: DataFrame) -> np.ndarray:
-        """At most ``FREQUENT_SHARE`` shingles, since all together fill their share of places."""
-        places = profile.agg(F.sum("n")).first()[0] or 0
+    def _indexer(self, profile: DataFrame) -> Callable[[int], Callable]:
+        """The index function for one key in so many.
+
+        At most ``FREQUENT_SHARE`` shingles are frequent, since all together fill their share
+        of places. Keys have bits enough to seldom meet by chance.
+        """
+        places = profile.agg(F.sum("n")).first()[0] or 1
         least = max(FREQUENT_LEAST, places / FREQUENT_SHARE)
         often = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
         often = often.where(F.col("docs") >= least).toPandas().sort_values(["docs", "shingle"])
-        return often["shingle"].to_numpy(dtype=np.uint64)
+        frequent = often["shingle"].to_numpy(dtype=np.uint64)
+        bits = min(63, int(places).bit_length() + 13)
+        return lambda every: _index(self.size, self.threshold, frequent, bits, every)
 
-    def _link(self, docs: DataFrame, sets: DataFrame, index: DataFrame, links: DataFrame) -> DataFrame:
-        by_key = Window.partitionBy("key").orderBy("doc_id")
-        shared = (
-            index.withColumn("before", F.lag("doc_id").over(by_key))
-            .withColumn("after", F.lead("doc_id").over(by_key))
-            .where("before is not null or after is not null")
-            .select("key", "doc_id")
-        )
-        shared = cut(shared)
+    def _link(self, docs: DataFrame, sets: DataFrame, indexer: Callable, links: DataFrame) -> DataFrame:
+        """All links between groups: first with leaders under some keys, then under all keys."""
+        shared = cut(self._shared_keys(docs, indexer(LEADER_KEYS)))
         while True:
-            roots = components(self.spark, links)
-            shared = shared.select("key", "doc_id").join(roots, shared.doc_id == roots.v, "left")
-            shared = shared.select("key", "doc_id", F.coalesce("root", "doc_id").alias("part"))
-            mixed = shared.groupBy("key").agg(F.min(F.struct("part", "doc_id")).alias("lead"), F.max("part").alias("top"))
-            mixed = mixed.where("lead.part != top").select("key", "lead")
-            shared = cut(shared.join(mixed, "key"))
-            led = shared.where("part != lead.part").groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"))
-            led = self._plausible(led.agg(F.count("*").alias("keys")), sets)
+            shared = cut(self._mixed_keys(shared, components(self.spark, links)))
+            lead = F.min(F.struct("part", "doc_id")).over(Window.partitionBy("key"))
+            led = shared.withColumn("lead", lead).where("part != lead.part")
+            led = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("keys"))
+            led = self._plausible(led, sets)
             best = led.groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b"))
             new = self._verified(docs, best)
             if new.isEmpty():
                 break
             links = cut(links.union(new))
-        return links.union(self._verified(docs, self._across(shared, sets)))
+        shared = self._mixed_keys(self._shared_keys(docs, indexer(1)), components(self.spark, links))
+        return links.union(self._verified(docs, self._across(cut(shared), sets)))
+
+    def _shared_keys(self, docs: DataFrame, index: Callable) -> DataFrame:
+        """``key`` and ``doc_id`` for keys of more than one document."""
+        by_key = Window.partitionBy("key").orderBy("doc_id")
+        rows = docs.mapInArrow(index, "key long, doc_id long")
+        rows = rows.withColumns({"before": F.lag("doc_id").over(by_key), "after": F.lead("doc_id").over(by_key)})
+        return rows.where("before is not null or after is not null").select("key", "doc_id")
+
+    def _mixed_keys(self, shared: DataFrame, roots: DataFrame) -> DataFrame:
+        """Keys of documents from more than one group, with the group as ``part``."""
+        shared = shared.select("key", "doc_id").join(roots, F.col("doc_id") == F.col("v"), "left")
+        shared = shared.select("key", "doc_id", F.coalesce("root", "doc_id").alias("part"))
+        whole = Window.partitionBy("key")
+        ends = {"low": F.min("part").over(whole), "high": F.max("part").over(whole)}
+        return shared.withColumns(ends).where("low != high").select("key", "doc_id", "part")
 
     def _across(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
         """Plausible pairs of different groups under the same key.
@@ -288,7 +315,5 @@ class SimilarityJoin:
         left = found.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
         right = found.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         both = pairs.join(left, "a").join(right, "b")
-        size = (F.length("left") + F.length("right")) / 8
-        shared = F.arrow_udf(_shared, "long")("left", "right")
-        checked = both.select("a", "b", size.alias("size"), shared.alias("shared"))
-        return cut(checked.where(F.col("shared") >= self.threshold * (F.col("size") - F.col("shared"))).select("a", "b"))
+        similar = F.arrow_udf(_similar(self.threshold), "boolean")("left", "right")
+        return cut(both.where(similar).select("a", "b"))
