@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 #: Bits of a membership filter; its size never depends on the data.
 FILTER_BITS = 1 << 24
+PAGE_BITS = 1 << 16
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -20,22 +23,26 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _page(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    flags = np.zeros(PAGE_BITS, dtype=np.uint8)
+    for batch in batches:
+        flags[batch.column("bit").to_numpy() % PAGE_BITS] = 1
+    packed = np.packbits(flags, bitorder="little").tobytes()
+    yield pa.RecordBatch.from_pydict({"page": [key[0].as_py()], "bits": [packed]})
+
+
 def membership(keys: DataFrame, hashed: Column, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit array that holds every value of a 64-bit hash column, with few false members.
 
-    Tasks combine their bits into 64-bit words first, so at most ``bits / 64`` rows come
-    back. A fuller array only lets more rows through.
+    Tasks pack the bits into pages, so ``bits / 8`` bytes come back at most. A fuller array
+    only lets more rows through.
     """
-    bit = F.pmod(hashed, F.lit(bits))
-    words = (
-        keys.select(bit.alias("bit"))
-        .groupBy((F.col("bit") / 64).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("value"))
-        .toPandas()
-    )
-    found = np.zeros(bits // 64, dtype=np.int64)
-    found[words["word"].to_numpy(dtype=np.int64)] = words["value"].to_numpy(dtype=np.int64)
-    return found
+    bit = keys.select(F.pmod(hashed, F.lit(bits)).alias("bit"))
+    pages = bit.groupBy(F.floor(F.col("bit") / PAGE_BITS).alias("page"))
+    found = np.zeros((bits // PAGE_BITS, PAGE_BITS // 64), dtype=np.int64)
+    for page, packed in pages.applyInArrow(_page, "page long, bits binary").collect():
+        found[page] = np.frombuffer(packed, dtype=np.int64)
+    return found.ravel()
 
 
 def is_member(filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
