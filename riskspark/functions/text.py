@@ -39,13 +39,13 @@ def _base(ch: str) -> str:
 
 @lru_cache(maxsize=1)
 def fold_table() -> tuple[str, str]:
-    """(from, to) for ``translate``: every Basic Multilingual Plane character whose
+    """(from, to) for ``translate``: every character whose
     decomposition without combining marks is one other character maps to it;
     characters that reduce to nothing (lone combining marks) are dropped.
     Characters that decompose into several characters are left as they are.
     """
     src, dst, drop = [], [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, 0x110000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -46,6 +47,22 @@ def ntz(value: datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+#: Where each part stands in the text of a time, as (first character, length).
+_PARTS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+_STYLE = re.compile(r"yyyy|MMM|MM|dd|HH|mm|ss|'[^']*'|.")
+
+
 def fmt(c, style: str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.date_format(col, style)
+    """A stored time in a display style, as it stands: the session's time zone has no part in it."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz").cast("string")
+    parts = []
+    for part in _STYLE.findall(style):
+        if part in _PARTS:
+            parts.append(F.substring(text, *_PARTS[part]))
+        elif part == "MMM":
+            month = F.substring(text, *_PARTS["MM"]).cast("int")
+            parts.append(F.element_at(F.array(*map(F.lit, _MONTHS)), month))
+        else:
+            parts.append(F.lit(part.strip("'")))
+    return F.concat(*parts)

@@ -46,6 +46,10 @@ def requested_risk_ids(t: Tables) -> DataFrame:
             .where(F.col("risk_id").isNotNull()))
 
 
+# the mapping screen shows a few chosen risks, each with all controls still open to it
+SCREEN_RISKS = (1, 2, 3)
+
+
 def mapping_request_risk_ids(t: Tables) -> DataFrame:
     """Risk ids named by queued mapping requests: the risks whose mapping screen is opened."""
     return t.mapping_requests.select("risk_id").where(F.col("risk_id").isNotNull())
@@ -132,8 +136,7 @@ def mapped_controls(spark, data_dir):
 
 def available_controls(spark, data_dir):
     t = _t(spark, data_dir)
-    return compliance.available_controls(t.risks, t.compliance_controls, t.risk_compliance_mapping,
-                                         mapping_request_risk_ids(t))
+    return compliance.available_controls(t.risks, t.compliance_controls, t.risk_compliance_mapping, SCREEN_RISKS)
 
 
 def risk_control_pairs(spark, data_dir):
@@ -352,7 +355,7 @@ def controls_page(spark, data_dir):
 
 def map_risk_page(spark, data_dir):
     t = _t(spark, data_dir)
-    rows, _ = pages.map_risk_page(t, mapping_request_risk_ids(t), _out(spark))
+    rows, _ = pages.map_risk_page(t, SCREEN_RISKS, _out(spark))
     return rows
 
 

@@ -138,13 +138,11 @@ def create_risks(submissions: DataFrame, risks: DataFrame, categories: DataFrame
         "reject_reason")
     inserted = full.where(applied)
     new_rows = inserted.select(
-        "risk_id", "risk_code", "risk_title", F.nullif("risk_description", F.lit("")).alias("risk_description"),
+        "risk_id", "risk_code", "risk_title", "risk_description",
         F.col("_cat").alias("category_id"), F.col("_owner").alias("risk_owner_id"),
         F.col("probability_value").alias("probability"), F.col("impact_value").alias("impact"),
         F.lit("Identified").alias("status"),
-        F.coalesce(F.nullif("treatment", F.lit("")), F.lit(DEFAULT_TREATMENT)).alias("treatment_type"),
-        F.nullif("mitigation_plan", F.lit("")).alias("mitigation_plan"),
-        F.nullif("business_impact", F.lit("")).alias("business_impact"),
+        F.col("treatment").alias("treatment_type"), "mitigation_plan", "business_impact",
         F.col("review_date_value").alias("review_date"), F.col("user_id").alias("created_by"),
         F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"))
     new_risks = risks.unionByName(new_rows)
@@ -333,8 +331,7 @@ def _epochs(adds: DataFrame, removes: DataFrame, originals: DataFrame) -> tuple[
 
 
 def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: DataFrame, controls: DataFrame,
-                           mappings: DataFrame, logs: DataFrame, ops=("add", "remove"),
-                           max_passes: int | None = None) -> ChangeSet:
+                           mappings: DataFrame, logs: DataFrame, ops=("add", "remove")) -> ChangeSet:
     """Mapping additions and removals applied in seq order, each seeing the earlier ones' effects."""
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
@@ -349,10 +346,18 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     # removals naming a mapping that existed before the batch (its risk must match)
     orig_targets = (removes.join(originals.withColumnRenamed("risk_id", "_mrisk"), "mapping_id")
                     .where(F.col("_mrisk") == F.col("risk_id"))
-                    .select("seq", "risk_id", "control_id", F.lit(-1).cast("long").alias("_target"))).checkpoint()
+                    .select("seq", "mapping_id", "risk_id", "control_id")).checkpoint()
+    # each stored mapping goes with the first removal that names it
+    removed = orig_targets.groupBy("mapping_id", *pair).agg(F.min("seq").alias("seq")).checkpoint()
     # only pairs the batch touches matter: the rounds below never see the whole mapping table
-    touched = eligible.select(*pair).unionByName(orig_targets.select(*pair)).distinct()
-    before = originals.select(*pair).join(touched, pair, "left_semi").checkpoint()
+    touched = adds.select(*pair).unionByName(removed.select(*pair)).distinct()
+    stored = originals.join(touched, pair, "left_semi").groupBy(*pair).agg(F.count(F.lit(1)).alias("_stored"))
+    stored = stored.checkpoint()
+    before = stored.select(*pair)
+    # a pair stored more than once stays mapped until the last of its mappings is removed
+    pair_ends = (removed.groupBy(*pair).agg(F.count(F.lit(1)).alias("_removed"), F.max("seq").alias("seq"))
+                 .join(stored, pair).where(F.col("_removed") == F.col("_stored"))
+                 .select("seq", *pair, F.lit(-1).cast("long").alias("_target")))
     start_id = next_id_after(mappings, "mapping_id")
     # a removal can only name an id this batch creates if it lies in (highest id, highest id + adds];
     # without such removals one pass is already the fixpoint
@@ -362,14 +367,12 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
                            & (F.col("mapping_id") < F.col("_start") + F.col("_adds")))
                     .limit(1).count() > 0)
     assigned = spark.createDataFrame([], "seq long, new_id long, risk_id long, control_id long")
-    passes = 0
     while True:
-        passes += 1
         new_targets = (removes.join(assigned.select(F.col("seq").alias("_aseq"), F.col("new_id").alias("mapping_id"),
                                                     F.col("risk_id").alias("_arisk"), "control_id"), "mapping_id")
                        .where((F.col("_arisk") == F.col("risk_id")) & (F.col("_aseq") < F.col("seq")))
                        .select("seq", "risk_id", "control_id", F.col("_aseq").alias("_target")))
-        targets = orig_targets.unionByName(new_targets)
+        targets = pair_ends.unionByName(new_targets)
         starts, ends = _epochs(eligible, targets, before)
         opened = starts.where(F.col("_start") >= 0).select(F.col("_start").alias("seq"))
         numbered = number_rows(opened, [F.col("seq").asc()], out="new_id", start=start_id)
@@ -380,10 +383,11 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         differs = new_assigned.join(assigned.select("seq", F.col("new_id").alias("_old")), "seq", "full_outer")
         changed = differs.where(~F.col("new_id").eqNullSafe(F.col("_old"))).limit(1).count() > 0
         assigned = new_assigned
-        if not changed or (max_passes is not None and passes >= max_passes):
+        if not changed:
             break
     starts, ends = starts.checkpoint(), ends.checkpoint()
-    closed_by = ends.select(F.col("_end").alias("seq"), F.lit(True).alias("_closes"))
+    closed_by = (ends.where(F.col("_start") >= 0).select(F.col("_end").alias("seq"))
+                 .unionByName(removed.select("seq")).withColumn("_closes", F.lit(True)))
     # is the pair mapped when an add arrives?  an epoch [start, end) covering its seq says yes
     epochs = starts.join(ends, [*pair, "_start"], "left")
     add_rows = adds.select("seq", *pair)
@@ -410,8 +414,7 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         F.col("mapping_id").alias("_requested_mapping_id"))
 
     # new mapping version: originals not closed, plus opened mappings not closed
-    closed_orig = ends.where(F.col("_start") == -1).select(*pair)
-    kept = mappings.join(closed_orig, pair, "left_anti")
+    kept = mappings.join(removed.select("mapping_id"), "mapping_id", "left_anti").select(*mappings.columns)
     still_open = starts.where(F.col("_start") >= 0).join(ends.select(*pair, "_start"), [*pair, "_start"], "left_anti")
     added = (results.where(F.col("applied") & is_add)
              .join(still_open.select(F.col("_start").alias("seq")), "seq", "left_semi")

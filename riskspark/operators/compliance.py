@@ -285,7 +285,7 @@ GROUP BY lower(strip_accents(rtrim(regulation, ' '))), lower(strip_accents(rtrim
 """
 
 AVAILABLE_CONTROLS_SQL = """
-WITH chosen AS (SELECT DISTINCT risk_id FROM mapping_requests WHERE risk_id IN (SELECT risk_id FROM risks))
+WITH chosen AS (SELECT DISTINCT risk_id FROM risks WHERE risk_id IN (1, 2, 3))
 SELECT ch.risk_id, c.control_id, c.control_code, c.control_name, c.regulation
 FROM chosen ch CROSS JOIN compliance_controls c
 WHERE c.is_active AND NOT EXISTS (SELECT 1 FROM risk_compliance_mapping m

@@ -11,17 +11,21 @@ from riskspark.functions.details import audit_details
 from riskspark.operators import access, audit, changes, quality, risks
 from riskspark.operators.sequence import number_rows
 from riskspark.sources import snapshot
-from riskspark.sources.tables import APP_TABLES, Tables
+from riskspark.sources.tables import APP_TABLES, Tables, require_schema
 
 
 def load_snapshot(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
     """Read the eight tables with their declared schemas, check them and publish one complete version.
 
+    A file without its declared columns and types fails the load before anything is written.
+
     Audit copies are reduced to one row per log_id; every other row is kept
     as read.  risks gains score and level.  The violation report is written
     beside the tables, the audit log is partitioned by event date and the
     manifest is written last.
     """
+    for name in APP_TABLES:
+        require_schema(tables.spark, tables.root, name)
     data = {name: tables.get(name) for name in APP_TABLES}
     data["audit_logs"] = audit.distinct_events(data["audit_logs"]).withColumn("log_date", F.to_date("created_at"))
     data["risks"] = risks.score_risks(data["risks"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.details import audit_details
@@ -114,10 +114,9 @@ def audit_export(tables, out_root: str, as_of=DEFAULT_AS_OF, days=30, viewer: st
     rows = export_rows(tables, as_of, days)
     version = os.path.join(out_root, "audit_export", snapshot.new_version())
     path = os.path.join(version, "csv")
-    seen = Observation("exported")
-    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-    export.write_csv_with_header(counted, EXPORT_COLUMNS, EXPORT_HEADERS, ["created_at", "log_id"], path)
-    count = int(seen.get["rows"])
+    # the sort of the export runs its input more than once, so rows are counted apart from it
+    count = rows.count()
+    export.write_csv_with_header(rows, EXPORT_COLUMNS, EXPORT_HEADERS, ["created_at", "log_id"], path)
     who = viewer_frame(tables, viewer)
     event = view_event(tables.audit_logs, who, "AUDIT_LOG_EXPORTED", "audit_logs", as_of,
                        exported_by=F.col("username"), record_count=F.lit(count),
@@ -175,7 +174,7 @@ def login_events(tables) -> DataFrame:
 
 
 def process_logins(tables, out_root: str) -> tuple[DataFrame, str]:
-    """Classify attempts, raise last_login for successes, and log each successful sign-in."""
+    """Classify attempts, set last_login to each user's latest success, and log each successful sign-in."""
     attempts, users = tables.login_attempts, tables.app_users
     outcomes = access.login_outcomes(attempts, users, tables.user_roles, tables.app_roles)
     names = access.user_role_names(tables.user_roles, tables.app_roles).select("user_id", "primary_role")
@@ -185,7 +184,7 @@ def process_logins(tables, out_root: str) -> tuple[DataFrame, str]:
     latest = (outcomes.where(F.col("outcome") == "success").join(attempts.select("seq", "requested_at"), "seq")
               .groupBy("user_id").agg(F.max("requested_at").alias("_latest")))
     new_users = (users.join(latest, "user_id", "left")
-                 .withColumn("last_login", F.greatest("last_login", "_latest")).select(*users.columns))
+                 .withColumn("last_login", F.coalesce("_latest", "last_login")).select(*users.columns))
     spark = users.sparkSession
     version = snapshot.publish(spark, out_root, "process_logins", {"results": rows, "app_users": new_users})
     snapshot.append_audit(spark, version, login_events(tables))

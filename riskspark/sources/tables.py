@@ -79,10 +79,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one table; a file that does not match the schema fails."""
+    """Typed scan of one table. A column that the file lacks reads as NULL; see ``require_schema``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def require_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail unless the table's own schema has every declared column with its type."""
+    own = dict(spark.read.parquet(table_path(root, name)).dtypes)
+    wrong = [f"{f.name} {f.dataType.simpleString()} (found {own.get(f.name, 'none')})"
+             for f in SCHEMAS[name].fields if own.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} does not have its declared columns: {', '.join(wrong)}")
+
+
 @dataclass
 class Tables:
     """Lazily read application tables under one folder."""
