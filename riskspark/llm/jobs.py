@@ -101,8 +101,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from three of four folds of the labels."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = fold(F.col("doc_id"), 4) == 2
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train_toxicity(labelled)
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score_toxicity(F.col("text"), model).alias("found"))
     score = F.col("found.score")
     return found.select(

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.llm.shared import cut
 from riskspark.llm.textblocks import TextBlock, Words, find_words, range_hashes, text_blocks
 
 #: About as many labelled documents are used for training.
@@ -165,16 +166,19 @@ def _fit(bags: np.ndarray, labels: np.ndarray, empty: np.ndarray, rows: tuple, n
     return weights, float(bias)
 
 
-def train_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_documents`` documents.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, matched by ``doc_id``.
 
-    The documents are chosen by the hash of their text. Rows without text or label do not
-    count. Without examples of both labels every sentence scores the same low value.
+    About ``max_documents`` labels are used, chosen by the hash of their document's id. They
+    are few enough to broadcast, so no text is shuffled. Rows without text, label or id do
+    not count. Without examples of both labels every sentence scores the same low value.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    total = labelled.count()
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
+    total = labels.count()
     if total > max_documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(total)) < max_documents)
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < max_documents)
+    texts = docs.where("text is not null").select("doc_id", "text")
+    labelled = cut(texts.join(F.broadcast(labels), "doc_id").select("text", "toxic"))
     sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     features = _select(labelled, sizes.get(1, 0), sizes.get(0, 0))
     if not len(features):

@@ -159,7 +159,7 @@ def test_language_and_toxicity_models(spark):
     assert found.count() == 0
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {r.f.lang for r in odd.select(language.identify(F.col("text"), model).alias("f")).collect()} == {"und"}
-    scorer = toxicity.train_toxicity(docs)
+    scorer = toxicity.train_toxicity(docs, docs)
     scored = docs.select("toxic", toxicity.score_toxicity(F.col("text"), scorer).alias("f"))
     assert scored.where((F.col("f.score") >= 0.3) != (F.col("toxic") == 1)).count() == 0
-    assert toxicity.train_toxicity(docs.limit(0)).bias < 0
+    assert toxicity.train_toxicity(docs, docs.limit(0)).bias < 0
