@@ -24,8 +24,7 @@ def list_users(users: DataFrame, active_only: bool = True, user_id=None) -> Data
 
 def user_role_names(user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     """Each user's sorted role names (known roles only) and primary role."""
-    # app_roles is a fixed five-row dimension
-    named = user_roles.select("user_id", "role_id").join(F.broadcast(roles.select("role_id", "role_name")), "role_id")
+    named = user_roles.select("user_id", "role_id").join(roles.select("role_id", "role_name"), "role_id")
     grouped = named.groupBy("user_id").agg(F.sort_array(F.collect_set("role_name")).alias("role_names"))
     return grouped.select("user_id", "role_names", primary_role("role_names").alias("primary_role"))
 
@@ -60,7 +59,7 @@ def match_accounts(attempts: DataFrame, users: DataFrame) -> DataFrame:
 def login_outcomes(attempts: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:
     """First failing reason of each sign-in attempt, or success, with the response status."""
     matched = match_accounts(attempts, users)
-    holders = (user_roles.select("user_id", "role_id").join(F.broadcast(roles.select("role_id")), "role_id")
+    holders = (user_roles.select("user_id", "role_id").join(roles.select("role_id"), "role_id")
                .select(F.col("user_id").alias("_uid")).distinct().withColumn("_has_role", F.lit(True)))
     full = matched.join(holders, "_uid", "left")
     missing = F.col("_login").isNull() | (F.col("_login") == "") | ~F.col("password_given")

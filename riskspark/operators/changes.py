@@ -99,7 +99,7 @@ def checked_submissions(submissions: DataFrame, categories: DataFrame, users: Da
     v = validate_risks(submissions)
     v = v.withColumn("_cat", _whole_number(F.col("category_id"), "long")) \
          .withColumn("_owner", _whole_number(F.col("risk_owner_id"), "long"))
-    cats = F.broadcast(categories.select(F.col("category_id").alias("_cat"), F.lit(True).alias("_cat_ok")).distinct())
+    cats = categories.select(F.col("category_id").alias("_cat"), F.lit(True).alias("_cat_ok")).distinct()
     owners = users.select(F.col("user_id").alias("_owner"), F.lit(True).alias("_owner_ok")).distinct()
     j = v.join(cats, "_cat", "left").join(owners, "_owner", "left")
     reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
@@ -273,7 +273,7 @@ def _mapping_requests(requests: DataFrame, risks: DataFrame, categories: DataFra
     since = F.col("_since") if "_since" in risks.columns else F.lit(None).cast("long")
     until = F.col("_until") if "_until" in risks.columns else F.lit(None).cast("long")
     ok_risks = (risks.select("risk_id", "category_id", "risk_code", since.alias("_since"), until.alias("_until"))
-                .join(F.broadcast(categories.select("category_id").distinct()), "category_id")
+                .join(categories.select("category_id").distinct(), "category_id")
                 .select("risk_id", "risk_code", "_since", "_until", F.lit(True).alias("_risk_ok")))
     known = controls.select("control_id", "control_code", F.lit(True).alias("_control_ok"))
     r = requests.join(ok_risks, "risk_id", "left").join(known, "control_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.text import fold
@@ -112,39 +112,35 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _distinct_rows(tables: dict[str, DataFrame], table: str, cols: list[str]) -> DataFrame:
-    df = tables[table].select(*cols)
-    return df.distinct() if table == "audit_logs" else df
+def _broken_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
+    """One row per (row, column) whose condition holds, from a single scan of the table."""
+    any_broken = reduce(lambda a, b: a | b, [broken for _, broken in rules])
+    found = F.array_compact(F.array(*[
+        F.when(broken, F.struct(F.lit(col).alias("column_name"), F.col(col).cast("string").alias("value")))
+        for col, broken in rules]))
+    rows = df.where(any_broken).select(F.col(PRIMARY_KEYS[table]).cast("long").alias("row_key"),
+                                       F.explode(found).alias("_found"))
+    return rows.select(F.lit(table).alias("table_name"), "_found.column_name", "row_key", "_found.value")
 
 
 def domain_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Stored values outside their range, value list or length (NULL breaks none of these)."""
-    frames = []
-
-    def emit(table, col, cond):
-        key = PRIMARY_KEYS[table]
-        rows = _distinct_rows(tables, table, [key, col]).where(cond)
-        frames.append(rows.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                  F.col(key).cast("long").alias("row_key"), F.col(col).cast("string").alias("value")))
-
+    rules: dict[str, list[tuple[str, Column]]] = {}
     for table, col, lo, hi in RANGES:
-        emit(table, col, F.col(col).isNotNull() & ~F.col(col).between(lo, hi))
+        rules.setdefault(table, []).append((col, ~F.col(col).between(lo, hi)))
     for table, col, values in VALUE_LISTS:
-        emit(table, col, F.col(col).isNotNull() & ~F.col(col).isin(*values))
+        rules.setdefault(table, []).append((col, ~F.col(col).isin(*values)))
     for table, col, n in LENGTHS:
-        emit(table, col, F.char_length(col) > n)
-    return _union(frames)
+        rules.setdefault(table, []).append((col, F.char_length(col) > n))
+    frames = {table: _broken_rules(tables[table], table, own) for table, own in rules.items()}
+    frames["audit_logs"] = frames["audit_logs"].distinct()  # redelivered copies count once
+    return _union(list(frames.values()))
 
 
 def missing_required(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for table, cols in REQUIRED.items():
-        key = PRIMARY_KEYS[table]
-        for col in cols:
-            rows = tables[table].where(F.col(col).isNull())
-            frames.append(rows.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                      F.col(key).cast("long").alias("row_key")))
-    return _union(frames)
+    """Rows without a value in a column that needs one."""
+    return _union([_broken_rules(tables[table], table, [(col, F.col(col).isNull()) for col in cols]).drop("value")
+                   for table, cols in REQUIRED.items()])
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:

@@ -47,7 +47,7 @@ def risk_register(risks: DataFrame, categories: DataFrame, users: DataFrame) ->
     owners = users.select(F.col("user_id").alias("risk_owner_id"), F.col("full_name").alias("owner_name"),
                           F.col("job_title").alias("owner_title"), F.col("department").alias("owner_dept"))
     joined = (score_risks(risks)
-              .join(F.broadcast(cats), "category_id")   # fixed-size dimension
+              .join(cats, "category_id")
               .join(owners, "risk_owner_id"))
     cols = ["risk_id", "risk_code", "risk_title", "risk_description", "probability", "impact", "risk_score",
             "risk_level", "status", "treatment_type", "business_impact", "review_date", "created_at",
@@ -60,7 +60,7 @@ def risk_header(risks: DataFrame, categories: DataFrame, ids) -> DataFrame:
     """Id, code, title, level and category name of the listed risks that have a known category."""
     wanted = ids_frame(risks.sparkSession, ids)
     chosen = score_risks(risks.join(wanted, "risk_id", "left_semi"))
-    cats = F.broadcast(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return chosen.join(cats, "category_id").select("risk_id", "risk_code", "risk_title", "risk_level",
                                                   "category_name")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskspark.functions.timefmt import DEFAULT_AS_OF, PLAIN_STYLE
+from riskspark.functions.timefmt import DEFAULT_AS_OF, PLAIN_STYLE, fmt
 from riskspark.operators import audit, compliance, risks
 
 
@@ -16,7 +16,7 @@ def _text(df: DataFrame, name: str) -> F.Column:
     dtype = df.schema[name].dataType
     col = F.col(name)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(col, PLAIN_STYLE)
+        return fmt(col, PLAIN_STYLE)
     return col.cast("string")
 
 

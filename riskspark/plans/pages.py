@@ -56,7 +56,7 @@ def heatmap_screen(tables, out_root: str) -> tuple[DataFrame, str]:
 
 def default_viewer(tables) -> DataFrame:
     """The acting user when none is given: the lowest user id holding the admin role (one row)."""
-    admins = (tables.user_roles.join(F.broadcast(tables.app_roles.where(F.col("role_name") == "admin")), "role_id")
+    admins = (tables.user_roles.join(tables.app_roles.where(F.col("role_name") == "admin"), "role_id")
               .select("user_id"))
     return (tables.app_users.join(admins, "user_id", "left_semi")
             .agg(F.min("user_id").alias("user_id"))
