@@ -15,7 +15,7 @@ def encode_monotone(values: np.ndarray) -> bytes:
     if not n:
         return b""
     gap = max(int(values[-1]) // n, 1).bit_length()
-    low_bytes = min(7, (gap + 7) // 8)
+    low_bytes = min(7, max(1, (gap + 4) // 8))
     high = (values >> np.uint64(8 * low_bytes)).astype(np.int64)
     bits = np.zeros(int(high[-1]) + n, dtype=np.uint8)
     bits[high + np.arange(n)] = 1

@@ -15,9 +15,11 @@ sets have a Jaccard similarity of at least ``threshold``. The steps:
    compared, so that no link between groups is missed.
 4. Comparisons intersect the whole sets. Parity bitmaps of the sets, whose distance never
    exceeds the number of shingles in which two sets differ, rule out most other pairs
-   before any set is fetched.
+   before any set is fetched: short bitmaps while keys are joined, then ones that grow with
+   the sets.
 
-Documents with equal sets form a group at once and are indexed once per task.
+Documents with equal sets form a group at once, are indexed once per task and then stand
+under the name of the first of them. Of the keys that the same documents have, one is kept.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ FREQUENT_SHARE = 1 << 18
 #: A shingle in fewer documents is never frequent.
 FREQUENT_LEAST = 64
 
+#: A task packs so many index keys at once.
+_PACK_KEYS = 1 << 22
+
 #: Leaders are compared under one key in so many.
 LEADER_KEYS = 16
 
@@ -85,7 +90,36 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-_PROFILE = "doc_id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3 long, shingle long, docs long"
+def _parities(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parity bitmap of every set, of 256 bits or the next power of two to its size."""
+    sizes = np.diff(bounds)
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 256))).astype(np.int64)
+    begins = np.append(0, np.cumsum(bits))
+    cell = np.repeat(begins[:-1], sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    parity = (np.bincount(cell, minlength=begins[-1]) & 1).astype(np.uint8)
+    offsets, data = (begins // 8).astype(np.int32), np.packbits(parity, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _near(threshold: float) -> Callable:
+    """Whether two parity bitmaps allow the threshold for sets of ``total`` shingles together."""
+
+    def run(left: pa.Array, right: pa.Array, total: pa.Array) -> pa.Array:
+        most = (1 - threshold) / (1 + threshold) * total.to_numpy() + 1e-9
+        differ = np.zeros(len(left), dtype=np.int64)
+        for i, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            size = min(len(a), len(b))
+            folded = np.bitwise_xor.reduce(a.reshape(-1, size)) ^ np.bitwise_xor.reduce(b.reshape(-1, size))
+            differ[i] = np.bitwise_count(folded).sum()
+        return pa.array(differ <= most)
+
+    return run
+
+
+_PROFILE = (
+    "doc_id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3 long, parity binary, shingle long, docs long"
+)
 
 
 def _profile(size: int) -> Callable:
@@ -109,6 +143,7 @@ def _profile(size: int) -> Callable:
                         pa.array(_sums(mixed, bounds).view(np.int64)),
                         pa.array(_sums(mix(mixed), bounds).view(np.int64)),
                         *(pa.array(packed[:, i]) for i in range(_BITMAPS)),
+                        _parities(mixed, bounds),
                         *(pa.nulls(len(bounds) - 1, pa.int64()) for _ in range(2)),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, _NAMES)
@@ -122,6 +157,7 @@ def _profile(size: int) -> Callable:
             often = counts >= 8
             found = pa.array(keys[heads[often]].astype(np.int64)), pa.array(counts[often])
             empty = [pa.nulls(int(often.sum()), pa.int64()) for _ in range(8)]
+            empty.append(pa.nulls(int(often.sum()), pa.binary()))
             yield pa.RecordBatch.from_arrays([*empty, *found], _NAMES)
 
     return run
@@ -173,6 +209,87 @@ def _index(size: int, threshold: float, frequent: np.ndarray, bits: int, every:
     return run
 
 
+_PACKED = "slice long, kind long, keys binary, least long, docs binary"
+#: Keys that one document of a task has; the first documents of other keys; further documents.
+_SINGLE, _FIRST, _FURTHER = range(3)
+
+
+def _pack(index: Callable, low_bits: int) -> Callable:
+    """The index keys in compact blocks: one for each slice of keys and kind of row.
+
+    Keys of a slice agree in all but their ``low_bits``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in index(batches):
+            held.append((batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()))
+            rows += batch.num_rows
+            if rows >= _PACK_KEYS:
+                yield _blocks(held)
+                held, rows = [], 0
+        if rows:
+            yield _blocks(held)
+
+    def _blocks(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, docs = (np.concatenate(part) for part in zip(*held, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, docs = keys[order], docs[order]
+        again = np.append(False, keys[1:] == keys[:-1])
+        kinds = np.where(again, _FURTHER, np.where(np.append(again[1:], False), _FIRST, _SINGLE))
+        out = []
+        for kind in (_SINGLE, _FIRST, _FURTHER):
+            own, ids = keys[kinds == kind], docs[kinds == kind]
+            slices = own >> low_bits
+            cuts = np.flatnonzero(np.append(True, slices[1:] != slices[:-1])) if len(own) else []
+            for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True):
+                code = encode_monotone((own[a:b] & ((1 << low_bits) - 1)).astype(np.uint64))
+                least = ids[a:b].min()
+                above = (ids[a:b] - least).astype("<u8")
+                width = max(1, (int(above.max()).bit_length() + 7) // 8)
+                above = above.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+                out.append((int(slices[a]), kind, code, int(least), above))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column) for column in zip(*out, strict=True)], ["slice", "kind", "keys", "least", "docs"]
+        )
+
+    return run
+
+
+def _meet(low_bits: int) -> Callable:
+    """The rows of a slice whose key more than one document has.
+
+    Only one row per key and block of a task is held; further ones pass at once.
+    """
+
+    def rows(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc_id"])
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin, held = key[0].as_py() << low_bits, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = decode_monotone(row["keys"]).astype(np.int64) + begin
+                packed = np.frombuffer(row["docs"], np.uint8).reshape(len(keys), -1)
+                docs = np.zeros((len(keys), 8), dtype=np.uint8)
+                docs[:, : packed.shape[1]] = packed
+                docs = docs.view("<i8").ravel() + row["least"]
+                if row["kind"] == _FURTHER:
+                    yield rows(keys, docs)
+                else:
+                    held.append((keys, docs, np.full(len(keys), row["kind"] == _FIRST)))
+        if held:
+            keys, docs, shared = (np.concatenate(part) for part in zip(*held, strict=True))
+            order = np.argsort(keys, kind="stable")
+            keys, docs, shared = keys[order], docs[order], shared[order]
+            same = keys[1:] == keys[:-1]
+            shared[1:] |= same
+            shared[:-1] |= same
+            yield rows(keys[shared], docs[shared])
+
+    return run
+
+
 def _fetch(size: int, wanted: np.ndarray) -> Callable:
     """The shingle sets of the texts that the filter ``wanted`` may hold."""
 
@@ -228,14 +345,18 @@ class SimilarityJoin:
         sets = profile.where("doc_id is not null").drop("shingle", "docs")
         copies = sets.where("n > 0").groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("b"))
         same = sets.join(copies, ["n", "s0", "s1"]).where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
-        links = self._link(docs, sets, self._indexer(profile), cut(same))
+        same = cut(same)
+        # a copy stands for its text only if no other row has its id
+        alone = sets.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows = 1")
+        first = cut(same.join(alone, F.col("a") == F.col("doc_id"), "left_semi"))
+        links = self._link(docs, sets, self._indexer(docs, profile), same, first)
         roots = components(self.spark, links)
         return sets.join(roots, sets.doc_id == roots.v, "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
 
-    def _indexer(self, profile: DataFrame) -> Callable[[int], Callable]:
-        """The index function for one key in so many.
+    def _indexer(self, docs: DataFrame, profile: DataFrame) -> Callable[[int], DataFrame]:
+        """Gives ``key`` and ``doc_id`` of one index key in so many, if several documents have it.
 
         At most ``FREQUENT_SHARE`` shingles are frequent, since all together fill their share
         of places. Keys have bits enough to seldom meet by chance.
@@ -246,13 +367,24 @@ class SimilarityJoin:
         often = often.where(F.col("docs") >= least).toPandas().sort_values(["docs", "shingle"])
         frequent = often["shingle"].to_numpy(dtype=np.uint64)
         bits = min(63, int(places).bit_length() + 13)
-        return lambda every: _index(self.size, self.threshold, frequent, bits, every)
 
-    def _link(self, docs: DataFrame, sets: DataFrame, indexer: Callable, links: DataFrame) -> DataFrame:
-        """All links between groups: first with leaders under some keys, then under all keys."""
-        shared = cut(self._shared_keys(docs, indexer(LEADER_KEYS)))
+        def shared_keys(every: int) -> DataFrame:
+            index = _index(self.size, self.threshold, frequent, bits, every)
+            # slices of about a million keys, and enough of them for all tasks
+            low_bits = bits - min(bits, max(8, (places // every >> 21).bit_length()))
+            packed = docs.mapInArrow(_pack(index, low_bits), _PACKED)
+            return packed.groupBy("slice").applyInArrow(_meet(low_bits), "key long, doc_id long")
+
+        return shared_keys
+
+    def _link(self, docs: DataFrame, sets: DataFrame, indexer: Callable, links: DataFrame, first: DataFrame) -> DataFrame:
+        """All links between groups: first with leaders under some keys, then under all keys.
+
+        ``first`` has copies ``a`` and the first document ``b`` with the same set.
+        """
+        shared = cut(indexer(LEADER_KEYS))
         while True:
-            shared = cut(self._mixed_keys(shared, components(self.spark, links)))
+            shared = cut(self._mixed_keys(shared, components(self.spark, links), first))
             lead = F.min(F.struct("part", "doc_id")).over(Window.partitionBy("key"))
             led = shared.withColumn("lead", lead).where("part != lead.part")
             led = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("keys"))
@@ -262,23 +394,33 @@ class SimilarityJoin:
             if new.isEmpty():
                 break
             links = cut(links.union(new))
-        shared = self._mixed_keys(self._shared_keys(docs, indexer(1)), components(self.spark, links))
-        return links.union(self._verified(docs, self._across(cut(shared), sets)))
-
-    def _shared_keys(self, docs: DataFrame, index: Callable) -> DataFrame:
-        """``key`` and ``doc_id`` for keys of more than one document."""
-        by_key = Window.partitionBy("key").orderBy("doc_id")
-        rows = docs.mapInArrow(index, "key long, doc_id long")
-        rows = rows.withColumns({"before": F.lag("doc_id").over(by_key), "after": F.lead("doc_id").over(by_key)})
-        return rows.where("before is not null or after is not null").select("key", "doc_id")
-
-    def _mixed_keys(self, shared: DataFrame, roots: DataFrame) -> DataFrame:
-        """Keys of documents from more than one group, with the group as ``part``."""
-        shared = shared.select("key", "doc_id").join(roots, F.col("doc_id") == F.col("v"), "left")
-        shared = shared.select("key", "doc_id", F.coalesce("root", "doc_id").alias("part"))
+        shared = self._mixed_keys(indexer(1), components(self.spark, links), first)
+        pairs = cut(self._across(cut(self._distinct_keys(shared)), sets))
+        return links.union(self._verified(docs, self._plausible(pairs, sets)))
+
+    def _mixed_keys(self, shared: DataFrame, roots: DataFrame, first: DataFrame) -> DataFrame:
+        """Keys of documents from more than one group, with the group as ``part``.
+
+        Copies count as the first document with their set. ``members`` is a digest of the
+        documents under the key.
+        """
+        known = roots.join(first, F.col("v") == F.col("a"), "left").select("v", "root", "b")
+        shared = shared.select("key", "doc_id").join(known, F.col("doc_id") == F.col("v"), "left")
+        part = F.coalesce("root", "doc_id").alias("part")
+        shared = shared.select("key", F.coalesce("b", "doc_id").alias("doc_id"), part)
         whole = Window.partitionBy("key")
-        ends = {"low": F.min("part").over(whole), "high": F.max("part").over(whole)}
-        return shared.withColumns(ends).where("low != high").select("key", "doc_id", "part")
+        hashed = F.xxhash64("doc_id")
+        members = F.xxhash64(
+            F.bit_xor(hashed).over(whole), F.sum(hashed.bitwiseAND(0x7FFFFFFF)).over(whole), F.count("*").over(whole)
+        )
+        ends = {"low": F.min("part").over(whole), "high": F.max("part").over(whole), "members": members}
+        return shared.withColumns(ends).where("low != high").select("key", "doc_id", "part", "members")
+
+    def _distinct_keys(self, mixed: DataFrame) -> DataFrame:
+        """The keys without those whose documents all stand under a smaller key."""
+        before = F.lag("members").over(Window.partitionBy("doc_id").orderBy("members", "key"))
+        mixed = mixed.withColumn("before", before).where("before is null or before != members")
+        return mixed.select("key", "doc_id", "part")
 
     def _across(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
         """Plausible pairs of different groups under the same key.
@@ -304,7 +446,8 @@ class SimilarityJoin:
     def _plausible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` that are not ruled out."""
         sides = pairs.join(sets.alias("l"), F.expr("a = l.doc_id")).join(sets.alias("r"), F.expr("b = r.doc_id"))
-        return sides.where(self._allowed("l", "r")).select(*pairs.columns)
+        near = F.arrow_udf(_near(self.threshold), "boolean")("l.parity", "r.parity", F.expr("l.n + r.n"))
+        return sides.where(self._allowed("l", "r")).where(near).select(*pairs.columns).distinct()
 
     def _verified(self, docs: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
