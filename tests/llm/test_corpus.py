@@ -122,6 +122,17 @@ def test_leaks_found_after_edits(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 7), (2, 7)}
 
 
+def test_leaks_found_beside_many_copies(spark):
+    """A whole copy of an item elsewhere hides none of the many shortened ones."""
+    rng = random.Random(5)
+    item = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(40)]
+    texts = [" ".join(item), *(f"{i} {' '.join(item[:30])}" for i in range(150))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.score, r.last_word) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {0: (1.0, 39)} | {i: (0.75, 30) for i in range(1, 151)}
+
+
 def test_quality_counts_and_bound(spark, docs):
     for row in quality.text_counts(docs).collect():
         words, places = WORD.findall(TEXTS[row.doc_id] or ""), {}
