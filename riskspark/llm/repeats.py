@@ -96,6 +96,17 @@ _CONTEXTS = "bucket long, id long, version long, begin long, end long, at long,
 _NAMES = [part.split()[0] for part in _CONTEXTS.split(", ")]
 
 
+def _ranks(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each row's document, and whether the row is the first of its document."""
+    order = np.lexsort((versions, ids))
+    ids, versions = ids[order], versions[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])
+    rank, first = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=bool)
+    rank[order], first[order] = np.cumsum(new), new
+    return rank, first
+
+
 def _contexts(repeated: np.ndarray, buckets: int) -> Callable:
     """What surrounds repeated anchors. Contexts met before in the same block of texts come
     without their bytes, since all strings in them are known to repeat."""
@@ -105,20 +116,21 @@ def _contexts(repeated: np.ndarray, buckets: int) -> Callable:
             ids, versions = (batch.column(c).to_numpy() for c in ("id", "version"))
             for block in text_blocks(batch.column("text")):
                 at, anchors, doc = _anchors(block)
-                hit = is_member(repeated, anchors.view(np.int64))
+                rows = slice(block.first, block.first + block.size)
+                rank, first_row = _ranks(ids[rows], versions[rows])
+                hit = is_member(repeated, anchors.view(np.int64)) & first_row[doc]
                 at, anchors, doc = at[hit], anchors[hit], doc[hit]
                 begin = np.maximum(at - _REACH, block.offsets[doc])
                 end = np.minimum(at + LENGTH, block.offsets[doc + 1])
                 row = block.first + doc
-                order = np.lexsort((at, versions[row], ids[row]))
+                order = np.lexsort((at, rank[doc]))
                 at, anchors, doc, begin, end, row = (x[order] for x in (at, anchors, doc, begin, end, row))
                 raw = block.data.tobytes()
                 seen: dict[bytes, int] = {}
                 bodies = []
                 for i, (a, b, p) in enumerate(zip(begin.tolist(), end.tolist(), at.tolist(), strict=True)):
                     body = raw[a:b]
-                    first = seen.setdefault(body + bytes([p - a]), i)
-                    known = first != i and (row[first] != row[i] or at[first] != p)
+                    known = seen.setdefault(body + bytes([p - a]), i) != i
                     bodies.append(None if known else body)
                 start = block.offsets[doc]
                 columns = [

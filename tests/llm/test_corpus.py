@@ -79,6 +79,18 @@ def test_repeats(docs):
     assert {r.doc_id: bytes(r.kept_bytes) for r in found.select("doc_id", F.col("repeats.kept").alias("kept_bytes")).collect()} == expected
 
 
+def test_repeated_rows_are_one_document(spark):
+    """Rows with the same id and text keep it, in one partition or in several."""
+    rng = random.Random(11)
+    text, other = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    rows = [(1, text), (1, text), (None, other), (None, other), (2, text + "more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        found = repeats.remove_repeats(docs.repartition(parts)).select("doc_id", F.col("repeats.kept").alias("own"))
+        kept = sorted((r.doc_id or 0, bytes(r.own).decode()) for r in found.collect())
+        assert kept == [(0, other), (0, other), (1, text), (1, text), (2, "more")]
+
+
 def test_probabilities(docs):
     tokens = [[*WORD.findall(lower(text)), None] for text in TEXTS]
     counts = Counter(t for i, own in enumerate(tokens) if i % 3 for t in own)
