@@ -11,6 +11,9 @@ twice. A second one sends the bytes around each of them to the anchor's bucket,
 strings through it are compared by hash. Contexts that repeat within a task are settled
 there, so a passage in very many documents sends one context per task.
 
+An anchor with very many different contexts, such as a common line with other text around
+it, would fill one bucket. Its strings are dealt out one by one, by their own hashes.
+
 Documents that share both id and text are one document. Null texts are empty.
 """
 
@@ -18,9 +21,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +39,28 @@ _REACH = LENGTH - GRAM
 _CONTEXT = _REACH + LENGTH
 #: Bits of the filter for repeated anchors.
 _FILTER_BITS = 1 << 27
-#: Contexts compared at once.
+#: Contexts compared at once, and the most that one anchor may send to its bucket.
 BUCKET_CONTEXTS = 40_000
 
+_STRETCH = 1 << 14
+
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each place on, by doubling the hashed length."""
+    """A hash of the ``length`` bytes from each place on.
+
+    Short stretches are hashed in turn, so that their values stay in the processor's cache.
+    """
+    out = np.empty(max(len(data) - length + 1, 0), dtype=np.uint64)
+    for i in range(0, len(out), _STRETCH):
+        out[i : i + _STRETCH] = _stretch_hashes(data[i : i + _STRETCH + length - 1], length)
+    return out
+
+
+def _stretch_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of one stretch, by doubling the hashed length."""
     hashes, size, out, done = _VALUES[data], 1, None, 0
     n = max(len(data) - length + 1, 0)
     while True:
@@ -68,31 +86,57 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return best(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, hashes and documents of the anchors of all strings in a block of texts."""
+@dataclass
+class _Anchors:
+    """Places, hashes and documents of the anchors of all strings in a block of texts, the
+    hashes of its n-grams, and the anchor of the string at each place, 0 if it crosses texts."""
+
+    at: np.ndarray
+    hashes: np.ndarray
+    doc: np.ndarray
+    grams: np.ndarray
+    chosen: np.ndarray
+
+
+def _anchors(block: TextBlock) -> _Anchors:
     data = block.data
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.uint64)
+        return _Anchors(np.zeros(0, np.int64), none, np.zeros(0, np.int64), none, none)
     grams = string_hashes(data, GRAM)
     lowest = _sliding(grams, _REACH + 1, np.minimum)
     # Strings that cross two texts choose nothing.
     doc = np.repeat(np.arange(block.size), np.diff(block.offsets))
     inside = doc[: len(lowest)] == doc[LENGTH - 1 :]
     chosen = np.zeros(len(grams) + _REACH, dtype=np.uint64)
-    chosen[_REACH : _REACH + len(lowest)] = np.where(inside, lowest, np.uint64(0))
+    strings = chosen[_REACH : _REACH + len(lowest)]
+    strings[:] = np.where(inside, lowest, np.uint64(0))
     at = np.flatnonzero(_sliding(chosen, _REACH + 1, np.maximum)[: len(grams)] == grams)
-    return at, grams[at], doc[at]
+    return _Anchors(at, grams[at], doc[at], grams, strings)
+
+
+def _spanning(grams: np.ndarray, at: np.ndarray, first: int) -> np.ndarray:
+    """A hash of the bytes from ``first`` bytes after each place to ``LENGTH`` bytes after it."""
+    out = np.zeros(len(at), dtype=np.uint64)
+    for shift in (*range(first, _REACH, GRAM), _REACH):
+        out = mix((out ^ grams[np.clip(at + shift, 0, len(grams) - 1)]) * _FACTOR)
+    return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different contexts each anchor has, and one more if any of them repeats."""
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            _, anchors, _ = _anchors(block)
-            keys, counts = np.unique(anchors, return_counts=True)
+            found = _anchors(block)
+            _, first, times = np.unique(_spanning(found.grams, found.at, -_REACH), return_index=True, return_counts=True)
+            keys, key = np.unique(found.hashes[first], return_inverse=True)
+            counts = np.bincount(key, minlength=len(keys))
+            counts += np.bincount(key, times, len(keys)) > counts
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
 
-_CONTEXTS = "bucket long, id long, version long, begin long, end long, at long, context binary"
+#: A row is a context with its bytes, a single string with its hash, or a known repeat with neither.
+_CONTEXTS = "bucket long, id long, version long, begin long, end long, at long, string long, context binary"
 _NAMES = [part.split()[0] for part in _CONTEXTS.split(", ")]
 
 
@@ -107,37 +151,69 @@ def _ranks(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rank, first
 
 
-def _contexts(repeated: np.ndarray, buckets: int) -> Callable:
-    """What surrounds repeated anchors. Contexts met before in the same block of texts come
-    without their bytes, since all strings in them are known to repeat."""
+def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join ranges of the same text that touch."""
+    order = np.argsort(begin, kind="stable")
+    doc, begin, end = doc[order], begin[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1])
+    return doc[new], begin[new], end[np.append(new[1:], True)[: len(new)]]
+
+
+def _contexts(repeated: np.ndarray, common: np.ndarray | None, buckets: int) -> Callable:
+    """What surrounds repeated anchors, and the strings of common ones. What was met before
+    in the same block of texts is a known repeat and goes to any bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = (batch.column(c).to_numpy() for c in ("id", "version"))
             for block in text_blocks(batch.column("text")):
-                at, anchors, doc = _anchors(block)
+                found = _anchors(block)
                 rows = slice(block.first, block.first + block.size)
                 rank, first_row = _ranks(ids[rows], versions[rows])
-                hit = is_member(repeated, anchors.view(np.int64)) & first_row[doc]
-                at, anchors, doc = at[hit], anchors[hit], doc[hit]
+
+                def send(bucket, doc, begin, end, at=None, string=None, context=None) -> pa.RecordBatch:
+                    row, start, none = block.first + doc, block.offsets[doc], pa.nulls(len(doc), pa.int64())
+                    columns = [(bucket % np.uint64(buckets)).astype(np.int64), ids[row], versions[row], begin - start, end - start]
+                    columns += [none if at is None else at - start, none if string is None else string.view(np.int64)]
+                    context = pa.array(context or [None] * len(doc), pa.binary())
+                    return pa.RecordBatch.from_arrays([*map(pa.array, columns), context], _NAMES)
+
+                hit = is_member(repeated, found.hashes.view(np.int64)) & first_row[found.doc]
+                if common is not None:
+                    hit &= ~is_member(common, found.hashes.view(np.int64))
+                at, anchors, doc = found.at[hit], found.hashes[hit], found.doc[hit]
+                order = np.lexsort((at, rank[doc]))
+                at, anchors, doc = at[order], anchors[order], doc[order]
                 begin = np.maximum(at - _REACH, block.offsets[doc])
                 end = np.minimum(at + LENGTH, block.offsets[doc + 1])
-                row = block.first + doc
-                order = np.lexsort((at, rank[doc]))
-                at, anchors, doc, begin, end, row = (x[order] for x in (at, anchors, doc, begin, end, row))
                 raw = block.data.tobytes()
-                seen: dict[bytes, int] = {}
-                bodies = []
+                seen: set[bytes] = set()
+                new, bodies = np.zeros(len(at), dtype=bool), []
                 for i, (a, b, p) in enumerate(zip(begin.tolist(), end.tolist(), at.tolist(), strict=True)):
-                    body = raw[a:b]
-                    known = seen.setdefault(body + bytes([p - a]), i) != i
-                    bodies.append(None if known else body)
-                start = block.offsets[doc]
-                columns = [
-                    (anchors % np.uint64(buckets)).astype(np.int64), ids[row], versions[row], begin - start, end - start,
-                    at - start,
-                ]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(bodies, pa.binary())], _NAMES)
+                    key = raw[a:b] + bytes([p - a])
+                    if key not in seen:
+                        seen.add(key)
+                        new[i] = True
+                        bodies.append(key[:-1])
+                yield send(anchors[new], doc[new], begin[new], end[new], at=at[new], context=bodies)
+                known = [(doc[~new], begin[~new], end[~new])]
+
+                if common is not None and len(found.chosen):
+                    chosen = found.chosen.view(np.int64)
+                    start = np.flatnonzero((chosen != 0) & is_member(common, chosen))
+                    start = start[is_member(repeated, chosen[start])]
+                    doc = np.searchsorted(block.offsets, start, side="right") - 1
+                    start, doc = start[first_row[doc]], doc[first_row[doc]]
+                    strings = _spanning(found.grams, start, 0)
+                    order = np.lexsort((start, rank[doc], strings))
+                    start, doc, strings = start[order], doc[order], strings[order]
+                    new = np.ones(len(start), dtype=bool)
+                    new[1:] = strings[1:] != strings[:-1]
+                    yield send(strings[new], doc[new], start[new], start[new] + LENGTH, string=strings[new])
+                    known.append((doc[~new], start[~new], start[~new] + LENGTH))
+                doc, begin, end = _merged(*map(np.concatenate, zip(*known, strict=True)))
+                yield send(mix(versions[block.first + doc].view(np.uint64) + begin.astype(np.uint64)), doc, begin, end)
 
     return run
 
@@ -145,11 +221,26 @@ def _contexts(repeated: np.ndarray, buckets: int) -> Callable:
 _SPANS = "id long, version long, begin long, end long"
 
 
+def _later(table: pa.Table) -> pa.Table:
+    """The single strings that also stand at an earlier place."""
+    place = [table.column(c).to_numpy() for c in ("begin", "version", "id")]
+    strings = table.column("string").to_numpy()
+    order = np.lexsort((*place, strings))
+    strings = strings[order]
+    head = np.searchsorted(strings, strings)
+    later = np.zeros(len(order), dtype=bool)
+    for part in place:
+        later |= part[order] != part[order][head]
+    return table.take(pa.array(order[later]))
+
+
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """The bytes around each anchor that strings with an earlier occurrence cover."""
-    known = table.filter(table.column("context").is_null())
-    table = table.filter(table.column("context").is_valid())
     order = ("id", "version", "begin", "end")
+    single = table.column("string").is_valid()
+    known = table.filter(pc.and_(table.column("context").is_null(), pc.invert(single)))
+    strings = _later(table.filter(single))
+    table = table.filter(table.column("context").is_valid())
     ids, versions, begin, end = (table.column(c).to_numpy() for c in order)
     at = table.column("at").to_numpy()
     matrix = np.zeros((len(at), _CONTEXT), dtype=np.uint8)
@@ -164,8 +255,7 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     hashes = hashes[: len(at) * _CONTEXT].reshape(len(at), _CONTEXT)[:, : _REACH + 1]
     start = at[:, None] - _REACH + shift
     valid = (start >= begin[:, None]) & (start + LENGTH <= end[:, None])
-    documents = np.unique(np.rec.fromarrays([ids, versions]), return_inverse=True)[1]
-    place = (documents.astype(np.int64)[:, None] << 40) + start
+    place = (_ranks(ids, versions)[0][:, None] << 40) + start
     hashes, place = hashes[valid], place[valid]
     by_hash = np.argsort(hashes)
     heads = np.flatnonzero(np.append(True, hashes[by_hash][1:] != hashes[by_hash][:-1])) if len(by_hash) else by_hash
@@ -178,7 +268,7 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     hit = again.any(axis=1)
     low, high = again.argmax(axis=1), _REACH - again[:, ::-1].argmax(axis=1)
     found = pa.table([ids[hit], versions[hit], (at - _REACH + low)[hit], (at - _REACH + high + LENGTH)[hit]], order)
-    return pa.concat_tables([known.select(order).cast(found.schema), found])
+    return pa.concat_tables([*(x.select(order).cast(found.schema) for x in (known, strings)), found])
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -216,9 +306,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text")
     counts = texts.select("text").mapInArrow(_count, "anchor long, n long").groupBy("anchor")
     repeated = cut(counts.agg(F.sum("n").alias("n")).where("n > 1"))
-    total = repeated.agg(F.sum("n")).first()[0] or 0
-    anchors = membership(repeated, F.col("anchor"), _FILTER_BITS)
-    around = texts.mapInArrow(_contexts(anchors, max(1, math.ceil(total / BUCKET_CONTEXTS))), _CONTEXTS)
+    total, most = repeated.agg(F.sum("n"), F.max("n")).first()
+    buckets = max(1, math.ceil((total or 0) / BUCKET_CONTEXTS))
+    anchors, common = membership(repeated, F.col("anchor"), _FILTER_BITS), None
+    if (most or 0) > BUCKET_CONTEXTS:
+        common = membership(repeated.where(F.col("n") > BUCKET_CONTEXTS), F.col("anchor"))
+    around = texts.mapInArrow(_contexts(anchors, common, buckets), _CONTEXTS)
     spans = around.groupBy("bucket").applyInArrow(_compare, _SPANS)
     spans = cut(spans.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
 

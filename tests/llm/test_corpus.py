@@ -64,9 +64,9 @@ def test_similar_groups(spark, docs):
     assert similarity.SimilarityJoin(spark).groups(docs.limit(0)).count() == 0
 
 
-def test_repeats(docs):
+def unrepeated(texts: list[str | None]) -> dict[int, bytes]:
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = [False] * len(data)
         for k in range(len(data) - 99):
@@ -74,9 +74,32 @@ def test_repeats(docs):
                 gone[k : k + 100] = [True] * 100
             seen.add(data[k : k + 100])
         expected[i] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+    return expected
+
+
+def test_repeats(docs):
     found = repeats.remove_repeats(docs)
     assert found.columns == [*docs.columns, "repeats"]
-    assert {r.doc_id: bytes(r.kept_bytes) for r in found.select("doc_id", F.col("repeats.kept").alias("kept_bytes")).collect()} == expected
+    assert {r.doc_id: bytes(r.kept_bytes) for r in found.select("doc_id", F.col("repeats.kept").alias("kept_bytes")).collect()} == unrepeated(TEXTS)
+
+
+def test_common_line_fills_no_bucket(spark, monkeypatch):
+    """A line in all documents, with other text around it, is not compared in one place."""
+    rng = random.Random(13)
+    line = "".join(rng.choices("abcdefgh ", k=80))
+    texts = ["".join(rng.choices("abcdefgh ", k=100)) + line + "".join(rng.choices("abcdefgh ", k=100)) for _ in range(400)]
+    texts += [text[60:240] for text in texts[:50]] + TEXTS
+    compare = repeats._compare
+
+    def bounded(key, table):
+        assert table.num_rows - table.column("context").null_count < 300
+        return compare(key, table)
+
+    monkeypatch.setattr(repeats, "_compare", bounded)
+    monkeypatch.setattr(repeats, "BUCKET_CONTEXTS", 100)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = repeats.remove_repeats(docs).select("doc_id", F.col("repeats.kept").alias("own")).collect()
+    assert {r.doc_id: bytes(r.own) for r in found} == unrepeated(texts)
 
 
 def test_repeated_rows_are_one_document(spark):
