@@ -12,11 +12,29 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontamination, language, licenses, ngram_model, quality, repeats, similarity, tokenization, toxicity, warc
+from riskspark.llm import (
+    decontamination,
+    hard_negatives,
+    language,
+    licenses,
+    ngram_model,
+    quality,
+    repeats,
+    similarity,
+    source_audit,
+    token_counts,
+    tokenization,
+    toxicity,
+    warc,
+)
 from riskspark.llm.shared import cut
 
 #: The rank file used for token ids, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: The tokenizer file used for token counts, in the same folder.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Tokens that a training sequence holds.
+SEQUENCE_TOKENS = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -139,3 +157,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(removed).cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source of a language differs from the others, and the terms that set it apart."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a training sequence."""
+    tokenizer = token_counts.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(F.col("text"), tokenizer).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the positives of every fiftieth row.
+
+    The labels of every seventh row are shifted by one, so that close rows of other labels exist.
+    """
+    rows = _table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
