@@ -1,6 +1,6 @@
 """Token counts of whole texts by a byte-level BPE tokenizer file.
 
-Short texts are encoded as they are. A huge text is encoded in overlapping chunks, each on
+Short texts have the tokens of their words, and each distinct word is encoded once. A huge text is encoded in overlapping chunks, each on
 its own, and neighbouring chunks are spliced where both begin the same piece of the
 tokenizer's split:
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -34,8 +35,13 @@ from tokenizers import Tokenizer
 #: Characters of one chunk of a huge text, and of the part it shares with the next.
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
-#: Characters of short texts encoded in one call.
+#: Characters of short texts encoded in one call, and words whose token counts a task remembers.
 GROUP_CHARS = 1 << 19
+KNOWN_WORDS = 1 << 18
+#: White space after another character always starts a piece of the split, so a text has the
+#: tokens of its words, each with the white space before it. The split pattern does not
+#: count U+001C to U+001F as white space.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: How far the split pattern looks ahead: the longest contraction, such as ``'re``.
 _LOOKAHEAD = 3
 
@@ -117,14 +123,19 @@ def _groups(texts: list[str]) -> Iterator[list[int]]:
 
 def token_count(text: Column, tokenizer: str) -> Column:
     """The number of tokens of a text, as ``long``; ``tokenizer`` is a tokenizer file's content."""
+    known: dict[str, int] = {}
 
     def run(column: pa.Array) -> pa.Array:
         encoder = load_tokenizer(tokenizer)
         texts = [value or "" for value in column.to_pylist()]
         counts = np.zeros(len(texts), dtype=np.int64)
         for rows in _groups(texts):
-            encoded = encoder.encode_batch_fast([texts[row] for row in rows], add_special_tokens=False)
-            counts[rows] = [len(encoding) for encoding in encoded]
+            words = [_WORD.findall(texts[row]) for row in rows]
+            new = list({word for found in words for word in found if word not in known})
+            known.update(zip(new, map(len, encoder.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            counts[rows] = [sum(map(known.__getitem__, found)) for found in words]
+            if len(known) > KNOWN_WORDS:
+                known.clear()
         for row, text in enumerate(texts):
             if len(text) > CHUNK_CHARS:
                 counts[row] = count_tokens(encoder, text)

@@ -31,7 +31,10 @@ def test_chunks_are_spliced_at_true_boundaries(content):
 
 def test_counts_of_a_table(spark, content):
     tokenizer = token_counts.load_tokenizer(content)
-    texts = [None, "", " ", "<|endoftext|>", "plain words", "a" * 150_000, "many words, " * 30_000, "plain words"]
+    rng = random.Random(6)
+    odd = [*PARTS, "\x1c", "\x85", "\u00a0", "\u3000", "\r\n", "\v", "\u200b", "\x00", "x", "."]
+    texts = ["".join(rng.choices(odd, k=rng.randint(1, 40))) for _ in range(5000)]
+    texts += [None, "", " ", "<|endoftext|>", "plain words", "a" * 150_000, "many words, " * 30_000, "plain words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = docs.select("doc_id", token_counts.token_count(F.col("text"), content).alias("n")).collect()
     assert dict(found) == {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
