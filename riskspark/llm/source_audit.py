@@ -30,8 +30,10 @@ from riskspark.llm.shared import cut
 SCALE = 1_000_000_000
 #: Added to every count, so that no share is zero.
 SMOOTHING = 2
-#: A task sends its counts on when its documents have brought this many distinct terms.
-HELD_TERMS = 1 << 20
+#: A task sends its counts on when it holds this many.
+HELD_TERMS = 1 << 19
+#: Up to this many sources, their totals go to every task instead of a join by source.
+BROADCAST_SOURCES = 100_000
 #: Bytes of a text whose words are listed at once.
 PIECE_BYTES = 1 << 20
 
@@ -79,9 +81,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_docs.update(terms.keys())
             n.update(terms)
             held += len(terms)
-            if held >= HELD_TERMS:
-                yield from flush()
-                held = 0
+            if held >= 2 * HELD_TERMS:  # terms that documents share were counted more than once
+                held = sum(len(n) for _, n in found.values())
+                if held >= HELD_TERMS:
+                    yield from flush()
+                    held = 0
     yield from flush()
 
 
@@ -114,20 +118,21 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> D
     that the source uses more than its language does. Kept terms stand in at least
     ``min_docs`` documents of the language.
     """
-    counts = cut(count_terms(docs))
-    kept = (counts.groupBy("lang", "term").agg(F.sum("n_docs").alias("in_docs"), F.sum("n").alias("lang_n"))
-            .where(F.col("in_docs") >= min_docs).drop("in_docs"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
-    counts = counts.join(kept, ["lang", "term"])
+    of_term = Window.partitionBy("lang", "term")
+    counts = count_terms(docs).withColumn("in_docs", F.sum("n_docs").over(of_term))
+    counts = cut(counts.where(F.col("in_docs") >= min_docs).select(
+        "lang", "term", "source", "n", F.sum("n").over(of_term).alias("lang_n")))
+    langs = counts.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")).groupBy("lang").agg(
+        F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     names = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     groups = names.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     groups = cut(groups.withColumn("absent", _share(F.lit(0), F.col("total"), F.col("n_terms"))))
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "n", "absent",
+    few = groups.count() <= BROADCAST_SOURCES
+    shares = counts.join(F.broadcast(groups) if few else groups, ["lang", "source"]).select(
+        "lang", "source", "term", "absent",
         _share(F.col("n"), F.col("total"), F.col("n_terms")).alias("p"),
         _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("q"))
-    shares = cut(shares)
 
     above = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                                          _apart(F.col("p"), F.col("q")).alias("value"))
@@ -151,16 +156,18 @@ def _pair_divergence(groups: DataFrame, shares: DataFrame) -> DataFrame:
     # a source's terms of equal count have equal shares
     steps = shares.groupBy("lang", "source", "absent", "p").agg(F.count("*").alias("terms"))
     gain = _apart(F.col("p"), F.col("other_absent")) - _apart(F.col("absent"), F.col("other_absent"))
-    one = (steps.join(other, "lang").where("source != item").groupBy("lang", "source", "item")
-           .agg(F.sum(F.col("terms") * gain).alias("value")))
-    either = one.union(one.select("lang", "item", "source", "value"))
+    either = (steps.join(other, "lang").where("source != item").groupBy("lang", "source", "item")
+              .agg(F.sum(F.col("terms") * gain).alias("value")))
 
-    held = shares.select("lang", "term", F.col("source").alias("item"), F.col("absent").alias("other_absent"),
+    held = shares.select("lang", "term", "source", "absent", "p").repartition("lang", "term")
+    others = held.select("lang", "term", F.col("source").alias("item"), F.col("absent").alias("other_absent"),
                          F.col("p").alias("other_p"))
     excess = (_apart(F.col("p"), F.col("other_p")) - _apart(F.col("p"), F.col("other_absent"))
               - _apart(F.col("absent"), F.col("other_p")) + _apart(F.col("absent"), F.col("other_absent")))
-    shared = (shares.join(held, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item")
-              .agg(F.sum(excess).alias("value")))
-    both = shared.union(shared.select("lang", "item", "source", "value"))
-    return (neither.union(either).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    both = (held.join(others, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item")
+            .agg(F.sum(excess).alias("value")))
+    ways = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
+    corrections = either.union(both).select("lang", F.explode(ways).alias("way"), "value")
+    corrections = corrections.select("lang", "way.source", "way.item", "value")
+    return (neither.union(corrections).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
             .select("lang", "source", F.lit("pair").alias("part"), "item", "value"))
