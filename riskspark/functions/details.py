@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 PAYLOAD_KEYS = {
     "USER_LOGIN": ("event",),
     "USER_LOGOUT": ("event",),
+    "USER_ACCOUNT_LOCKED": ("username", "failed_count", "locked_until"),
     "RISK_CREATED": ("risk_code", "risk_title", "risk_level", "probability", "impact", "score", "created_by"),
     "RISK_STATUS_UPDATED": ("risk_code", "risk_title", "previous_status", "new_status", "updated_by"),
     "RISK_DELETED": ("risk_code", "risk_title", "deleted_by"),

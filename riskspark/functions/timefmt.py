@@ -47,6 +47,18 @@ def ntz(value: datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def micros(c) -> Column:
+    """Microseconds since 1970 of a stored time as it stands, whatever the session's time zone."""
+    at = F.col(c) if isinstance(c, str) else c
+    seconds = F.unix_date(F.to_date(at)) * F.lit(86400).cast("long") + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds * 1000000 + (F.extract(F.lit("SECOND"), at) * 1000000).cast("long")
+
+
+def from_micros(at: Column) -> Column:
+    """The stored time that ``micros`` gives a number for."""
+    return F.timestamp_add("MICROSECOND", at, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 #: Where each part stands in the text of a time, as (first character, length).
 _PARTS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}

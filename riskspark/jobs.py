@@ -14,6 +14,7 @@ the work grows with the data.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ from riskspark.plans import load, pages, sql
 from riskspark.session import ensure_checkpoint_dir, warehouse_root
 from riskspark.sources import conform
 from riskspark.sources.snapshot import read_published
-from riskspark.session import new_version as _new_version
 from riskspark.sources.tables import APP_TABLES, Tables
 from riskspark.streaming import activity, sessions
 from riskspark.streaming import ingest as stream_ingest
@@ -277,14 +277,14 @@ def assign_risk_ids(spark, data_dir):
 def create_risks(spark, data_dir):
     t = _t(spark, data_dir)
     cs = changes.create_risks(t.risk_submissions, t.risks, t.risk_categories, t.app_users, t.audit_logs)
-    version = pages.publish_changes(cs, _out(spark), "create_risks")
+    version = pages.publish_changes(t, cs, _out(spark), "create_risks")
     return read_published(spark, version, "results")
 
 
 def _risk_change_job(spark, data_dir, ops, dataset):
     t = _t(spark, data_dir)
     cs = changes.apply_risk_changes(t.risk_changes, t.risks, t.risk_compliance_mapping, t.audit_logs, ops=ops)
-    version = pages.publish_changes(cs, _out(spark), dataset)
+    version = pages.publish_changes(t, cs, _out(spark), dataset)
     return read_published(spark, version, "results"), t
 
 
@@ -308,7 +308,7 @@ def _mapping_job(spark, data_dir, ops, dataset):
     _out(spark)
     cs = changes.apply_mapping_requests(t.mapping_requests, t.risks, t.risk_categories, t.compliance_controls,
                                         t.risk_compliance_mapping, t.audit_logs, ops=ops)
-    version = pages.publish_changes(cs, _out(spark), dataset)
+    version = pages.publish_changes(t, cs, _out(spark), dataset)
     return read_published(spark, version, "results")
 
 
@@ -364,6 +364,11 @@ def process_logins(spark, data_dir):
     return rows
 
 
+def login_lockouts(spark, data_dir):
+    rows, _ = pages.login_lockouts(_t(spark, data_dir), _out(spark))
+    return rows
+
+
 def update_last_login(spark, data_dir):
     rows, _ = pages.update_last_login(_t(spark, data_dir), _out(spark))
     return rows
@@ -419,26 +424,33 @@ def load_snapshot(spark, data_dir):
 # ---- streaming ---------------------------------------------------------------
 
 
-def _stream_dir(spark, name: str) -> str:
-    return os.path.join(_out(spark), name, _new_version())
+def _stream_dir(spark, name: str, data_dir: str) -> str:
+    """Where a stream over one source keeps its progress and state, so that the next run goes on from there."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(_out(spark), name, source)
 
 
 def ingest_audit_stream(spark, data_dir):
     t = _t(spark, data_dir)
-    store = stream_ingest.ingest_audit(spark, data_dir, t.app_users, _stream_dir(spark, "ingest_audit_stream"),
+    store = stream_ingest.ingest_audit(spark, data_dir, t.app_users, _stream_dir(spark, "ingest_audit_stream", data_dir),
                                        files_glob="audit_logs.parquet")
     return stream_ingest.ingested(spark, store)
 
 
 def rolling_activity(spark, data_dir):
-    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity"),
+    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity", data_dir),
                                      files_glob="audit_logs.parquet")
 
 
 def rolling_activity_approx(spark, data_dir):
-    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity_approx"),
+    return activity.rolling_activity(spark, data_dir, _stream_dir(spark, "rolling_activity_approx", data_dir),
                                      approximate=True, files_glob="audit_logs.parquet")
 
 
 def user_sessions(spark, data_dir):
     return sessions.user_sessions(_t(spark, data_dir).audit_logs)
+
+
+def user_sessions_stream(spark, data_dir):
+    return sessions.user_sessions_stream(spark, data_dir, _stream_dir(spark, "user_sessions_stream", data_dir),
+                                         files_glob="audit_logs.parquet")

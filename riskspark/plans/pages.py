@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from riskspark.functions.details import audit_details
 from riskspark.functions.labels import framework_family, framework_short_name
 from riskspark.functions.text import preview
-from riskspark.functions.timefmt import DEFAULT_AS_OF, ISO_STYLE, as_datetime, fmt, ntz, parse_days
-from riskspark.operators import access, audit, changes, compliance, risks
+from riskspark.functions.timefmt import DEFAULT_AS_OF, ISO_STYLE, PLAIN_STYLE, as_datetime, fmt, ntz, parse_days
+from riskspark.operators import access, audit, changes, compliance, lockouts, risks
 from riskspark.operators.sequence import next_id_after
 from riskspark.sources import export, snapshot
 
@@ -28,6 +28,15 @@ EXPORT_COLUMNS = ["log_id", "action", "entity_type", "entity_id", "details", "ip
                   "full_name", "username", "job_title"]
 
 
+def record(tables, version: str, events: DataFrame) -> str:
+    """Append events to the audit log that the tables are read with.
+
+    Tables read from a plain folder are never written to; their log is continued beside
+    the version that the events belong to.
+    """
+    return snapshot.append_audit(events.sparkSession, tables.log_root or version, events, tables.log_path)
+
+
 def register_screen(tables, out_root: str) -> tuple[DataFrame, str]:
     """The register with the level counts over its own rows, the category list and the active users.
 
@@ -94,7 +103,7 @@ def audit_trail_page(tables, out_root: str, as_of=DEFAULT_AS_OF, days=7, user_id
         "rows": rows, "stats": stats, "actions": audit.audit_actions(logs),
         "users": access.list_users(users, True),
     })
-    snapshot.append_audit(logs.sparkSession, version, event)
+    record(tables, version, event)
     return snapshot.read_published(logs.sparkSession, version, "rows"), version
 
 
@@ -121,7 +130,7 @@ def audit_export(tables, out_root: str, as_of=DEFAULT_AS_OF, days=30, viewer: st
     event = view_event(tables.audit_logs, who, "AUDIT_LOG_EXPORTED", "audit_logs", as_of,
                        exported_by=F.col("username"), record_count=F.lit(count),
                        last_n_days=F.lit(parse_days(days, 30)))
-    snapshot.append_audit(spark, version, event)
+    record(tables, version, event)
     return rows.orderBy(F.col("created_at").desc(), F.col("log_id").desc()).drop("created_at"), version
 
 
@@ -140,7 +149,7 @@ def controls_page(tables, out_root: str, as_of=DEFAULT_AS_OF, viewer: str | None
                        viewed_by=F.col("username"), control_count=F.col("total_active_controls"))
     version = snapshot.publish(spark, out_root, "controls_page", {
         "rows": rows, "scorecard": compliance.framework_scorecard(controls)})
-    snapshot.append_audit(spark, version, event)
+    record(tables, version, event)
     return snapshot.read_published(spark, version, "rows"), version
 
 
@@ -187,10 +196,40 @@ def process_logins(tables, out_root: str) -> tuple[DataFrame, str]:
                  .withColumn("last_login", F.coalesce("_latest", "last_login")).select(*users.columns))
     spark = users.sparkSession
     version = snapshot.publish(spark, out_root, "process_logins", {"results": rows, "app_users": new_users})
-    snapshot.append_audit(spark, version, login_events(tables))
+    record(tables, version, login_events(tables))
     return snapshot.read_published(spark, version, "results"), version
 
 
+def login_lockouts(tables, out_root: str) -> tuple[DataFrame, str]:
+    """Replay sign-in attempts with account lockout, store the accounts' final values and log each new lock.
+
+    An account that is still locked after its last attempt is stored as locked, which only an
+    administrator undoes; accounts without attempts keep their values.
+    """
+    attempts, users = tables.login_attempts, tables.app_users
+    rows = lockouts.login_lockouts(attempts, users, tables.user_roles, tables.app_roles)
+    version = snapshot.Version(users.sparkSession, out_root, "login_lockouts")
+    shown = version.write("results", rows)
+    last = (shown.where("user_id is not null").groupBy("user_id")
+            .agg(F.max_by(F.struct("failed_count", "locked_until"), "seq").alias("_last")))
+    locked = F.coalesce("account_locked", F.lit(False)) | F.col("_last.locked_until").isNotNull()
+    version.write("app_users", users.join(last, "user_id", "left").withColumns({
+        "failed_login_count": F.coalesce("_last.failed_count", "failed_login_count"),
+        "account_locked": F.when(F.col("_last").isNull(), F.col("account_locked")).otherwise(locked),
+    }).select(*users.columns))
+    path = version.commit()
+    locks = (shown.where((F.col("outcome") == "wrong_password") & F.col("locked_until").isNotNull())
+             .join(attempts.select("seq", "ip_address", "requested_at"), "seq")
+             .join(users.select("user_id", F.col("username").alias("_name")), "user_id"))
+    events = locks.select("seq", "user_id", F.lit("USER_ACCOUNT_LOCKED").alias("action"),
+                          F.lit("users").alias("entity_type"), F.col("user_id").alias("entity_id"),
+                          audit_details("USER_ACCOUNT_LOCKED", username=F.col("_name"), failed_count=F.col("failed_count"),
+                                        locked_until=fmt("locked_until", PLAIN_STYLE)).alias("details"),
+                          "ip_address", F.col("requested_at").alias("created_at"))
+    record(tables, path, changes.number_events(events, tables.audit_logs))
+    return shown, path
+
+
 def access_review(tables, out_root: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, str]:
     """The access matrix, also written as a review table dated by ``as_of``."""
     matrix = access.access_matrix(tables.app_users, tables.user_roles, tables.app_roles)
@@ -210,12 +249,12 @@ def update_last_login(tables, out_root: str) -> tuple[DataFrame, str]:
     return snapshot.read_published(spark, version, "app_users").select("user_id", "last_login"), version
 
 
-def publish_changes(change_set: changes.ChangeSet, out_root: str, dataset: str) -> str:
+def publish_changes(tables, change_set: changes.ChangeSet, out_root: str, dataset: str) -> str:
     """Write a batch's new table versions, rejects and per-request results, then append its events."""
     spark = change_set.results.sparkSession
-    tables = dict(change_set.tables)
-    tables["rejected_requests"] = change_set.rejects
-    tables["results"] = change_set.results
-    version = snapshot.publish(spark, out_root, dataset, tables)
-    snapshot.append_audit(spark, version, change_set.events)
+    changed = dict(change_set.tables)
+    changed["rejected_requests"] = change_set.rejects
+    changed["results"] = change_set.results
+    version = snapshot.publish(spark, out_root, dataset, changed)
+    record(tables, version, change_set.events)
     return version

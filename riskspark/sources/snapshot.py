@@ -7,7 +7,8 @@ a version without a manifest is incomplete and readers skip it: they see
 the previous version or the new one, never a mix.  Nothing is overwritten.
 
 Audit events are appended to ``<root>/audit_log/`` partitioned by
-``log_date``; earlier files are never rewritten.
+``log_date``; earlier files are never rewritten. Such a log continues the
+one that the events' ids follow on from, so ``read_audit`` returns both.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.session import new_version
+from riskspark.sources.tables import SCHEMAS
 
 MANIFEST = "_manifest"
 AUDIT_LOG = "audit_log"
+EARLIER = "_earlier"  # names with an underscore are no part of the log's own rows
 
 
 def _fs(spark: SparkSession, path: str):
@@ -104,14 +107,32 @@ def high_water_mark(spark: SparkSession, version_path: str, table: str) -> int |
     return None if row is None else row[0]
 
 
-def append_audit(spark: SparkSession, root: str, events: DataFrame) -> str:
-    """Append audit events (log table columns) to the date-partitioned audit log; returns its path."""
+def append_audit(spark: SparkSession, root: str, events: DataFrame, earlier: str | None = None) -> str:
+    """Append audit events to the log under ``root``; returns the log's path.
+
+    A log may continue an ``earlier`` one that is stored elsewhere: the first append notes
+    where, and readers see both. Neither that log nor files of earlier appends are rewritten.
+    """
     path = os.path.join(root, AUDIT_LOG)
+    if earlier and not exists(spark, os.path.join(path, EARLIER)):
+        spark.createDataFrame([(earlier,)], "path string").coalesce(1).write.parquet(os.path.join(path, EARLIER))
     (events.withColumn("log_date", F.to_date("created_at"))
      .write.mode("append").partitionBy("log_date").parquet(path))
     return path
 
 
 def appended_audit(spark: SparkSession, root: str) -> DataFrame | None:
+    """Only the events appended under ``root``, or None before the first append."""
     path = os.path.join(root, AUDIT_LOG)
     return spark.read.parquet(path) if exists(spark, path) else None
+
+
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log under ``root``: the rows it continues and all that was appended."""
+    path = os.path.join(root, AUDIT_LOG)
+    schema = SCHEMAS["audit_logs"]
+    rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+    if exists(spark, os.path.join(path, EARLIER)):
+        source = spark.read.parquet(os.path.join(path, EARLIER)).first()["path"]
+        rows = spark.read.schema(schema).parquet(source).unionByName(rows)
+    return rows

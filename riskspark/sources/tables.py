@@ -94,17 +94,29 @@ def require_schema(spark: SparkSession, root: str, name: str) -> None:
 
 @dataclass
 class Tables:
-    """Lazily read application tables under one folder."""
+    """Lazily read application tables under one folder.
+
+    With ``log_root`` the audit log is the one that jobs have appended to under that folder
+    (``snapshot.read_audit``), and new events go there too.
+    """
 
     spark: SparkSession
     root: str
+    log_root: str | None = None
+
+    @property
+    def log_path(self) -> str:
+        return table_path(self.root, "audit_logs")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.get(name)
         raise AttributeError(name)
 
     def get(self, name: str) -> DataFrame:
+        if name == "audit_logs" and self.log_root:
+            from riskspark.sources.snapshot import read_audit
+            return read_audit(self.spark, self.log_root)
         return read_table(self.spark, self.root, name)
 
 

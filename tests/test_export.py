@@ -13,6 +13,8 @@ from riskspark.sources.tables import SCHEMAS
 
 
 class _Tables:
+    log_root = log_path = None
+
     def __init__(self, **frames):
         self.__dict__.update(frames)
 

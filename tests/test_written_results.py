@@ -7,11 +7,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.functions.timefmt import ISO_STYLE, fmt
+from riskspark.functions.timefmt import ISO_STYLE, fmt, micros
 from riskspark.operators import changes
 from riskspark.plans.sql import sql_access
 from riskspark.sources.tables import SCHEMAS, Tables, require_schema
-from riskspark.streaming.sessions import _micros
 
 AT = datetime(2024, 3, 10, 2, 30)
 
@@ -54,11 +53,11 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     row = spark.createDataFrame([[AT]], "at timestamp_ntz")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        shown, style, micros = row.select(fmt("at", ISO_STYLE), fmt("at", "dd MMM yyyy, HH:mm"), _micros("at")).first()
+        shown, style, number = row.select(fmt("at", ISO_STYLE), fmt("at", "dd MMM yyyy, HH:mm"), micros("at")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (shown, style) == ("2024-03-10T02:30:00", "10 Mar 2024, 02:30")
-    assert micros == (AT - datetime(1970, 1, 1)).total_seconds() * 1e6
+    assert number == (AT - datetime(1970, 1, 1)).total_seconds() * 1e6
 
 
 def test_sql_access_refuses_statements_that_write(spark, tmp_path, small):
