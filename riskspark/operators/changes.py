@@ -9,11 +9,13 @@ risk receives most changes), and new ids come from ``number_rows``.
 
 Mapping additions and removals interact through the mapping ids that
 additions create, so ``apply_mapping_requests`` iterates to a fixpoint: it
-resolves removals against the ids of the previous pass, works out per
-pair which requests open and close a mapping, numbers the applied
+starts from the ids that additions get if every removal succeeds, resolves
+removals against them, follows each pair's links from an addition to the
+removal that ends it and on to the next addition, numbers the applied
 additions, and stops once the numbering no longer changes.  Each pass
 extends the prefix of requests (in seq order) whose outcome is final, so
-the loop ends; in practice it takes two passes.
+the loop ends; in practice it takes one or two passes, however often a pair
+is mapped and unmapped.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.details import audit_details
 from riskspark.functions.scoring import risk_code, risk_level, risk_score
 from riskspark.functions.text import strip
-from riskspark.operators.sequence import lag_in_groups, next_id_after, number_rows
+from riskspark.operators.sequence import follow_links, lag_in_groups, last_in_groups, next_id_after, number_rows
 from riskspark.session import ensure_checkpoint_dir
 
 STATUSES = ("Identified", "Assessed", "Treatment Planned", "Mitigating", "Accepted", "Closed")
@@ -300,34 +302,41 @@ def _epochs(adds: DataFrame, removes: DataFrame, originals: DataFrame) -> tuple[
     Returns (starts: pair + _start, ends: pair + _start + _end); _start is -1 for an original.
     """
     pair = ["risk_id", "control_id"]
-    orig_starts = originals.select(*pair, F.lit(-1).cast("long").alias("_start"))
+    ends = (removes.where(F.col("seq") > F.col("_target"))
+            .groupBy(*pair, F.col("_target").alias("_start")).agg(F.min("seq").alias("_end")))
+    # the first addition after an end opens the next mapping of the pair: in descending order it is the last one before
+    timeline = adds.select(*pair, "seq", F.col("seq").alias("_add"), F.lit(None).cast("long").alias("_start")).unionByName(
+        ends.select(*pair, F.col("_end").alias("seq"), F.lit(None).cast("long").alias("_add"), "_start"))
+    linked = last_in_groups(timeline.withColumn("_back", -F.col("seq")), pair, "_back", "_add", "next")
+    links = linked.where(F.col("_start").isNotNull()).select(*pair, F.col("_start").alias("node"), "next").checkpoint()
     first_adds = (adds.join(originals.select(*pair), pair, "left_anti")
-                  .groupBy(*pair).agg(F.min("seq").alias("_start")))
-    frontier = orig_starts.unionByName(first_adds)
-    starts, ends = [frontier], []
-    while True:
-        closing = (frontier.join(removes.withColumnRenamed("seq", "_rseq"), pair)
-                   .where((F.col("_target") == F.col("_start")) & (F.col("_rseq") > F.col("_start")))
-                   .groupBy(*pair, "_start").agg(F.min("_rseq").alias("_end")))
-        closing = closing.checkpoint()
-        if closing.isEmpty():
-            break
-        ends.append(closing)
-        reopened = (closing.join(adds.withColumnRenamed("seq", "_aseq"), pair)
-                    .where(F.col("_aseq") > F.col("_end"))
-                    .groupBy(*pair).agg(F.min("_aseq").alias("_start")))
-        frontier = reopened.checkpoint()
-        if frontier.isEmpty():
-            break
-        starts.append(frontier)
-    all_starts = starts[0]
-    for s in starts[1:]:
-        all_starts = all_starts.unionByName(s)
-    spark = adds.sparkSession
-    all_ends = spark.createDataFrame([], "risk_id long, control_id long, _start long, _end long")
-    for e in ends:
-        all_ends = all_ends.unionByName(e)
-    return all_starts, all_ends
+                  .groupBy(*pair).agg(F.min("seq").alias("node")).select("node"))
+    known = F.col("next").isNotNull()
+    reopened = links.where((F.col("node") == -1) & known).select(F.col("next").alias("node"))
+    opened = follow_links(links.where((F.col("node") >= 0) & known), first_adds.union(reopened))
+    starts = (adds.join(opened.withColumnRenamed("node", "seq"), "seq").select(*pair, F.col("seq").alias("_start"))
+              .unionByName(originals.select(*pair, F.lit(-1).cast("long").alias("_start")))).checkpoint()
+    return starts, ends.join(starts, [*pair, "_start"]).select(*pair, "_start", "_end").checkpoint()
+
+
+def _expected_ids(adds: DataFrame, originals: DataFrame, pair_ends: DataFrame, naming_new: DataFrame,
+                  start_id: DataFrame) -> DataFrame:
+    """A first guess of the ids that additions get: as if every removal of a new mapping found it open.
+
+    Such a removal is taken to mean the pair that its risk was last mapped in. An addition then
+    opens a mapping if the request before it on the same pair removes one.
+    """
+    pair = ["risk_id", "control_id"]
+    asked = adds.select("seq", *pair).unionByName(naming_new.select("seq", "risk_id", F.lit(None).cast("long").alias("control_id")))
+    meant = (last_in_groups(asked, ["risk_id"], "seq", "control_id", "_control").where("control_id is null")
+             .select("seq", "risk_id", F.col("_control").alias("control_id")).where("control_id is not null"))
+    timeline = (adds.select("seq", *pair, F.lit(True).alias("_adds"))
+                .unionByName(meant.union(pair_ends.select("seq", *pair)).withColumn("_adds", F.lit(False)))
+                .unionByName(originals.select(F.lit(-1).cast("long").alias("seq"), *pair, F.lit(True).alias("_adds"))))
+    before = lag_in_groups(timeline, pair, "seq", "_adds", "_before")
+    opening = before.where(F.col("_adds") & (F.col("seq") >= 0) & ~F.coalesce("_before", F.lit(False)))
+    return number_rows(opening.select("seq", *pair), [F.col("seq").asc()], out="new_id", start=start_id).select(
+        "seq", "new_id", *pair)
 
 
 def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: DataFrame, controls: DataFrame,
@@ -362,11 +371,14 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
     # a removal can only name an id this batch creates if it lies in (highest id, highest id + adds];
     # without such removals one pass is already the fixpoint
     window = start_id.crossJoin(eligible.agg(F.count(F.lit(1)).alias("_adds")))
-    may_name_new = (removes.crossJoin(window)
-                    .where((F.col("mapping_id") >= F.col("_start"))
-                           & (F.col("mapping_id") < F.col("_start") + F.col("_adds")))
-                    .limit(1).count() > 0)
-    assigned = spark.createDataFrame([], "seq long, new_id long, risk_id long, control_id long")
+    naming_new = (removes.crossJoin(window)
+                  .where((F.col("mapping_id") >= F.col("_start"))
+                         & (F.col("mapping_id") < F.col("_start") + F.col("_adds"))).select(*removes.columns)).checkpoint()
+    may_name_new = not naming_new.isEmpty()
+    if may_name_new:
+        assigned = _expected_ids(eligible, before, pair_ends, naming_new, start_id).checkpoint()
+    else:
+        assigned = spark.createDataFrame([], "seq long, new_id long, risk_id long, control_id long")
     while True:
         new_targets = (removes.join(assigned.select(F.col("seq").alias("_aseq"), F.col("new_id").alias("mapping_id"),
                                                     F.col("risk_id").alias("_arisk"), "control_id"), "mapping_id")
@@ -385,7 +397,6 @@ def apply_mapping_requests(requests: DataFrame, risks: DataFrame, categories: Da
         assigned = new_assigned
         if not changed:
             break
-    starts, ends = starts.checkpoint(), ends.checkpoint()
     closed_by = (ends.where(F.col("_start") >= 0).select(F.col("_end").alias("seq"))
                  .unionByName(removed.select("seq")).withColumn("_closes", F.lit(True)))
     # is the pair mapped when an add arrives?  an epoch [start, end) covering its seq says yes

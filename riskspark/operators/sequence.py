@@ -11,6 +11,10 @@
   column, where one key may hold a large share of all rows.  Rows are
   windowed per (key, order bucket) and the first row of each bucket takes
   the last value of the key's previous bucket from a small summary.
+* ``last_in_groups`` -- the same for the last value that is not NULL, however
+  many rows back it stands.
+* ``follow_links`` -- every node on the chains that start at given nodes, in a
+  number of rounds that grows with the logarithm of the longest chain.
 * ``top_distinct`` -- top-k rows in an order after collapsing exact copies
   of one key, without shuffling the whole input to remove copies.
 """
@@ -73,6 +77,40 @@ def lag_in_groups(df: DataFrame, keys: list[str], order_col: str, value_col: str
             .drop(bucket, "_lag_local", "_lag_first", "_lag_carry"))
 
 
+def last_in_groups(df: DataFrame, keys: list[str], order_col: str, value_col: str, out: str,
+                   bucket_width: int = 1 << 16) -> DataFrame:
+    """``out`` = the last non-NULL ``value_col`` of earlier rows of the same key in ``order_col`` order."""
+    bucket = "_last_bucket"
+    earlier = (Window.unboundedPreceding, -1)
+    data = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(order_col).rowsBetween(*earlier)
+    local = data.withColumn("_last_local", F.last(value_col, ignorenulls=True).over(in_bucket))
+    summary = data.where(F.col(value_col).isNotNull()).groupBy(*keys, bucket).agg(
+        F.max_by(value_col, order_col).alias("_last_value"))
+    # buckets without a value take part too, as they need what earlier ones hold
+    summary = data.select(*keys, bucket).distinct().join(summary, [*keys, bucket], "left").select(
+        *keys, bucket, F.last("_last_value", ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy(bucket).rowsBetween(*earlier)).alias("_last_carry"))
+    return (local.join(summary, [*keys, bucket], "left")
+            .withColumn(out, F.coalesce("_last_local", "_last_carry")).drop(bucket, "_last_local", "_last_carry"))
+
+
+def follow_links(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every node reached from ``starts`` (``node``) along ``links`` (``node``, ``next``), starts included.
+
+    A node has one link at most and chains do not run in circles. Each round doubles how far
+    the links reach and how much of every chain is known.
+    """
+    reached, jumps = starts.select("node").distinct().checkpoint(), links.select("node", "next").checkpoint()
+    while True:
+        further = reached.join(jumps, "node").select(F.col("next").alias("node")).checkpoint()
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further).distinct().checkpoint()
+        onward = jumps.select(F.col("node").alias("next"), F.col("next").alias("_onward"))
+        jumps = jumps.join(onward, "next").select("node", F.col("_onward").alias("next")).checkpoint()
+
+
 def top_distinct(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
     """The k first rows in ``order`` after keeping one row per ``key`` (copies are identical rows).
 

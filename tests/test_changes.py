@@ -112,6 +112,45 @@ def test_mapping_chain_remove_readd_remove(spark):
     assert cs.events.count() == applied
 
 
+def _toggles(n: int) -> list[tuple]:
+    """Made-up requests that map and unmap one pair ``n`` times, with repeats and another pair between them."""
+    out, new_id = [], 12
+    for i in range(n):
+        out.append(("add", 1, 1, None))
+        new_id += 1
+        if i % 3 == 0:
+            out.append(("add", 1, 1, None))
+        if i % 5 == 0:
+            out.append(("add", 2, 10 + i, None))
+            new_id += 1
+            out.append(("remove", 1, None, new_id - 1))
+        else:
+            out.append(("remove", 1, None, new_id))
+    return out
+
+
+def test_one_pair_toggles_many_times(spark):
+    t0 = datetime(2024, 9, 1)
+    risks = _frame(spark, "risks", [dict(risk_id=r, risk_code=f"R{r}", category_id=1) for r in (1, 2)])
+    cats = _frame(spark, "risk_categories", [dict(category_id=1, category_name="c")])
+    ids = [1, *range(10, 300)]
+    controls = _frame(spark, "compliance_controls", [dict(control_id=c, control_code=f"C{c}") for c in ids])
+    maps = _frame(spark, "risk_compliance_mapping", [dict(mapping_id=12, risk_id=2, control_id=1)])
+    logs = spark.createDataFrame([], SCHEMAS["audit_logs"])
+    tracker, jobs = spark.sparkContext.statusTracker(), {}
+    for n in (20, 200):
+        rows = [dict(seq=s, user_id=5, requested_at=t0, op=o, risk_id=r, control_id=c, mapping_id=m)
+                for s, (o, r, c, m) in enumerate(_toggles(n), 1)]
+        spark.sparkContext.setJobGroup(f"toggles-{n}", "")
+        cs = changes.apply_mapping_requests(_frame(spark, "mapping_requests", rows), risks, cats, controls, maps, logs)
+        got = {r["seq"]: (r["mapping_id"], r["applied"], r["reject_reason"]) for r in cs.results.collect()}
+        jobs[n] = len(tracker.getJobIdsForGroup(f"toggles-{n}"))
+        assert got == models.mapping_requests(rows, {1, 2}, set(ids), [(12, 2, 1)])
+        assert sum(applied for _, applied, _ in got.values()) >= 2 * n
+    spark.sparkContext.setJobGroup("tests", "")
+    assert jobs[200] < 2 * jobs[20]
+
+
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
 def test_validation_matches_model(spark, data_root, scale):
     d = f"{data_root}/{ {'small': 'sf0.001', 'medium': 'sf0.01', 'odd': 'odd'}[scale] }"
