@@ -39,3 +39,9 @@ def audit_details(action: str, **values) -> Column:
         col = v if isinstance(v, Column) else F.lit(v)
         fields.append(col.alias(key))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def detail_text(details, key: str) -> Column:
+    """The string that a details object holds under ``key``; NULL for any other value or text."""
+    value = F.try_variant_get(F.try_parse_json(F.col(details) if isinstance(details, str) else details), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.timefmt import DEFAULT_AS_OF
-from riskspark.operators import access, audit, changes, compliance, quality, risks
+from riskspark.operators import access, audit, changes, compliance, history, quality, risks
 from riskspark.plans import dashboard as dashboard_plan
 from riskspark.plans import load, pages, sql
 from riskspark.session import ensure_checkpoint_dir, warehouse_root
@@ -383,6 +383,22 @@ def sql_access(spark, data_dir):
     return sql.sql_access(_t(spark, data_dir), sql.RISKS_BY_STATUS_QUERY, {"min_score": 6})
 
 
+# ---- the audit log as evidence ------------------------------------------------
+
+def risk_status_history(spark, data_dir):
+    return history.risk_status_history(_t(spark, data_dir).audit_logs)
+
+
+def reconcile_audit(spark, data_dir):
+    t = _t(spark, data_dir)
+    return history.reconcile_audit(t.risks, t.audit_logs)
+
+
+def seal_audit_log(spark, data_dir):
+    rows, _ = load.seal_audit_log(_t(spark, data_dir), _out(spark))
+    return rows
+
+
 # ---- loading and data quality ------------------------------------------------
 
 def _app_tables(spark, data_dir) -> dict:
@@ -416,6 +432,11 @@ def domain_violations(spark, data_dir):
     return quality.domain_violations(_app_tables(spark, data_dir))
 
 
+def normalise_values(spark, data_dir):
+    rows, _ = load.normalise_values(_t(spark, data_dir), _out(spark))
+    return rows
+
+
 def load_snapshot(spark, data_dir):
     rows, _ = load.load_snapshot(_t(spark, data_dir), _out(spark))
     return rows

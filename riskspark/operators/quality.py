@@ -1,9 +1,8 @@
 """Data-quality checks over the application tables: duplicate keys, orphan
 references, out-of-domain values, missing required values, and load counts.
 
-Checks never drop rows; they list the rows that break a rule.  Duplicate
-detection first counts rows per key (a narrow aggregate), then looks at
-full rows only for the few keys held more than once.
+Checks never drop rows; they list the rows that break a rule.  All unique
+keys of a table are counted together in one scan.
 """
 
 from __future__ import annotations
@@ -78,25 +77,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _duplicates_of(df: DataFrame, table: str, cols: tuple, text: bool) -> DataFrame:
-    key_exprs = [fold(c) if text else F.col(c) for c in cols]
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    keyed = keyed.withColumns({f"_k{i}": e for i, e in enumerate(key_exprs)})
-    kcols = [f"_k{i}" for i in range(len(cols))]
-    crowded = keyed.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*kcols)
-    candidates = keyed.join(crowded, kcols, "left_semi").distinct()
-    per_key = candidates.groupBy(*kcols).agg(F.count(F.lit(1)).alias("row_count"),
-                                             *[F.min(F.col(c).cast("string")).alias(f"_v{i}")
-                                               for i, c in enumerate(cols)])
+def _duplicates_of(df: DataFrame, table: str, keys: list[tuple[tuple, bool]]) -> DataFrame:
+    """Key values of all keys of a table that distinct rows share, from one scan.
+
+    Every row gives one entry per key, with two hashes that tell rows apart from copies.
+    """
+    columns = [F.col(c) for c in df.columns]
+    row = [*columns, *[c.isNull() for c in columns]]  # hashes pass over NULL
+    entries = F.array_compact(F.array(*[
+        F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]), F.struct(
+            F.lit("+".join(cols)).alias("key_name"),
+            F.concat_ws("|", *[fold(c) if text else F.col(c).cast("string") for c in cols]).alias("key"),
+            F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("value")))
+        for cols, text in keys]))
+    found = df.select(F.xxhash64(*row).alias("_h1"), F.hash(*row).alias("_h2"), F.explode(entries).alias("_e"))
+    per_key = found.groupBy("_e.key_name", "_e.key").agg(F.count_distinct("_h1", "_h2").alias("row_count"),
+                                                         F.min("_e.value").alias("key_value"))
     return per_key.where(F.col("row_count") > 1).select(
-        F.lit(table).alias("table_name"), F.lit("+".join(cols)).alias("key_name"),
-        F.concat_ws("|", *[F.col(f"_v{i}") for i in range(len(cols))]).alias("key_value"),
-        F.col("row_count").cast("long"))
+        F.lit(table).alias("table_name"), "key_name", "key_value", F.col("row_count").cast("long"))
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more distinct rows, for every primary and unique key."""
-    return _union([_duplicates_of(tables[t], t, cols, text) for t, cols, text in KEYS])
+    by_table: dict[str, list] = {}
+    for table, cols, text in KEYS:
+        by_table.setdefault(table, []).append((cols, text))
+    return _union([_duplicates_of(tables[table], table, keys) for table, keys in by_table.items()])
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.details import audit_details
-from riskspark.operators import access, audit, changes, quality, risks
+from riskspark.operators import access, audit, changes, quality, risks, seals
 from riskspark.operators.sequence import number_rows
-from riskspark.sources import snapshot
+from riskspark.sources import conform, snapshot
 from riskspark.sources.tables import APP_TABLES, Tables, require_schema
 
 
@@ -38,6 +38,24 @@ def load_snapshot(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
     return counts, version
 
 
+def normalise_values(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
+    """Write the tables with canonical spellings of known values, and list every value changed."""
+    names = sorted({name for name, _ in conform.CANONICAL_VALUES})
+    version = snapshot.Version(tables.spark, out_root, "normalised")
+    for name in names:
+        version.write(name, conform.normalise(tables.get(name), name))
+    changed = reduce(lambda a, b: a.unionByName(b), [conform.changed_values(tables.get(name), name) for name in names])
+    shown = version.write("changed_values", changed)
+    return shown, version.commit()
+
+
+def seal_audit_log(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
+    """Write the audit log's seals to a table of their own."""
+    version = snapshot.Version(tables.spark, out_root, "audit_seals")
+    shown = version.write("seals", seals.seal_audit_log(tables.audit_logs))
+    return shown, version.commit()
+
+
 QUEUES = ("risk_submissions", "risk_changes", "mapping_requests", "login_attempts")
 
 
@@ -102,7 +120,7 @@ def replay_changes(tables: Tables, out_root: str) -> tuple[DataFrame, str]:
               .groupBy("user_id").agg(F.max("requested_at").alias("_latest")))
     users = tables.app_users
     new_users = (users.join(latest, "user_id", "left")
-                 .withColumn("last_login", F.greatest("last_login", "_latest")).select(*users.columns))
+                 .withColumn("last_login", F.coalesce("_latest", "last_login")).select(*users.columns))
 
     def placed(events: DataFrame, queue: str) -> DataFrame:
         return events.join(positions(queue), "seq").withColumnRenamed("seq", "_request_seq") \

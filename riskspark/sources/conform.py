@@ -5,6 +5,9 @@ renames a few columns and adds optional ones.  Renamed columns are mapped
 back, missing columns take their declared default (an
 explicit NULL stays NULL) and the extra columns of the other spelling are
 kept at the end.
+
+``normalise`` does the same for values: known ones that differ from their
+canonical spelling in case, accents or trailing spaces take that spelling.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.sources.tables import SCHEMAS
+from riskspark.functions.text import fold, fold_text
+from riskspark.sources.tables import PRIMARY_KEYS, SCHEMAS
 
 # other spelling -> canonical column
 RENAMES = {
@@ -74,3 +78,35 @@ def conform_report(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# (table, column) -> its canonical values
+CANONICAL_VALUES = {
+    ("risks", "status"): ("Identified", "Assessed", "Treatment Planned", "Mitigating", "Accepted", "Closed"),
+    ("risks", "treatment_type"): ("Mitigate", "Accept", "Transfer", "Avoid"),
+    ("compliance_controls", "implementation_status"):
+        ("Not Started", "In Progress", "Implemented", "Under Review", "Not Applicable"),
+    ("compliance_controls", "regulation"): ("PCI-DSS v4.0", "GDPR", "ISO 27001:2022", "RBI PA/PG Guidelines 2020"),
+    ("risk_compliance_mapping", "mapping_type"): ("Mitigating", "Compensating", "Detective", "Preventive"),
+}
+
+
+def _canonical(name: str, column: str) -> F.Column:
+    """The canonical spelling of a stored value; unknown values, NULL and leading spaces stay."""
+    known = F.create_map(*[F.lit(v) for value in CANONICAL_VALUES[name, column] for v in (fold_text(value), value)])
+    return F.coalesce(known[fold(column)], F.col(column))
+
+
+def normalise(df: DataFrame, name: str) -> DataFrame:
+    """The table with canonical spellings of known values; all else as it was."""
+    return df.withColumns({column: _canonical(name, column) for table, column in CANONICAL_VALUES if table == name})
+
+
+def changed_values(df: DataFrame, name: str) -> DataFrame:
+    """Each value that ``normalise`` changes: table_name, column_name, row_key, old_value, new_value."""
+    changes = F.array_compact(F.array(*[
+        F.when(_canonical(name, column) != F.col(column), F.struct(
+            F.lit(column).alias("column_name"), F.col(column).alias("old_value"), _canonical(name, column).alias("new_value")))
+        for table, column in CANONICAL_VALUES if table == name]))
+    return df.select(F.col(PRIMARY_KEYS[name]).alias("row_key"), F.explode(changes).alias("c")).select(
+        F.lit(name).alias("table_name"), "c.column_name", "row_key", "c.old_value", "c.new_value")

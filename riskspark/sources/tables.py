@@ -78,8 +78,22 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+#: Tables whose columns were found right, with the time of their last change.
+_checked: set[tuple[str, int]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one table. A column that the file lacks reads as NULL; see ``require_schema``."""
+    """Typed scan of one table; fails if it lacks a declared column or holds another type.
+
+    Parquet readers would give NULL for a missing column, so the table's own schema is read
+    first, once for each state of the table.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = (path.toString(), files.getFileStatus(path).getModificationTime())
+    if state not in _checked:
+        require_schema(spark, root, name)
+        _checked.add(state)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -78,3 +78,6 @@ def test_a_renamed_column_fails_the_schema_check(spark, tmp_path):
     require_schema(spark, f"{tmp_path}/good", "risks")
     with pytest.raises(ValueError, match="status"):
         require_schema(spark, f"{tmp_path}/bad", "risks")
+    assert Tables(spark, f"{tmp_path}/good").risks.count() == 1
+    with pytest.raises(ValueError, match="status"):
+        Tables(spark, f"{tmp_path}/bad").risks
