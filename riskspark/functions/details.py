@@ -20,6 +20,7 @@ PAYLOAD_KEYS = {
     "RISK_DELETED": ("risk_code", "risk_title", "deleted_by"),
     "RISK_CONTROL_MAPPED": ("risk_code", "control", "mapping_type", "mapped_by"),
     "RISK_CONTROL_UNMAPPED": ("risk_code", "mapping_id", "removed_by"),
+    "RISK_REGISTER_VIEWED": ("viewed_by", "risk_count"),
     "COMPLIANCE_CONTROLS_VIEWED": ("viewed_by", "control_count"),
     "AUDIT_TRAIL_VIEWED": ("viewed_by", "filter_days", "filter_user", "filter_action"),
     "AUDIT_LOG_EXPORTED": ("exported_by", "record_count", "last_n_days"),

@@ -364,6 +364,21 @@ def process_logins(spark, data_dir):
     return rows
 
 
+def unauthorised_events(spark, data_dir):
+    t = _t(spark, data_dir)
+    return access.unauthorised_events(t.audit_logs, t.app_users, t.user_roles, t.app_roles)
+
+
+def control_gaps(spark, data_dir):
+    t = _t(spark, data_dir)
+    return compliance.control_gaps(t.compliance_controls, t.risk_compliance_mapping, t.risks)
+
+
+def risk_register_page(spark, data_dir):
+    rows, _ = pages.risk_register_page(_t(spark, data_dir), _out(spark))
+    return rows
+
+
 def login_lockouts(spark, data_dir):
     rows, _ = pages.login_lockouts(_t(spark, data_dir), _out(spark))
     return rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.labels import ACCESS_POLICY, primary_role
-from riskspark.functions.text import fold, fold_eq, strip
+from riskspark.functions.text import fold, fold_eq, fold_text, strip
 from riskspark.operators.sequence import rank_column
 
 USER_COLUMNS = ["user_id", "username", "full_name", "job_title", "department"]
@@ -48,6 +48,35 @@ def access_matrix(users: DataFrame, user_roles: DataFrame, roles: DataFrame) ->
     return grid.select("user_id", "operation", allowed.alias("allowed"), "primary_role")
 
 
+#: The operation that each logged action carries out.
+OPERATIONS = {
+    "RISK_CREATED": "create_risk", "RISK_STATUS_UPDATED": "update_risk_status", "RISK_DELETED": "delete_risk",
+    "RISK_CONTROL_MAPPED": "map_risk", "RISK_CONTROL_UNMAPPED": "map_risk", "COMPLIANCE_CONTROLS_VIEWED": "view_controls",
+    "AUDIT_TRAIL_VIEWED": "view_audit_trail", "AUDIT_LOG_EXPORTED": "export_audit",
+}
+
+
+def unauthorised_events(logs: DataFrame, users: DataFrame, user_roles: DataFrame, roles: DataFrame) -> DataFrame:
+    """Logged operations that the access policy, as it stands now, would deny their actor.
+
+    ``reason`` is the first that applies: ``unknown_actor``, ``inactive``, ``role``. Events
+    without an actor take no part in the join with users.
+    """
+    known = F.create_map(*[F.lit(v) for action, operation in OPERATIONS.items() for v in (fold_text(action), operation)])
+    events = (logs.select("log_id", "user_id", known[fold("action")].alias("operation"), "created_at")
+              .where("operation is not null"))
+    matrix = access_matrix(users, user_roles, roles).where("allowed")
+    allowed = matrix.groupBy("user_id").agg(F.collect_set("operation").alias("_allowed"))  # at most one of each operation
+    people = users.select("user_id", F.coalesce("is_active", F.lit(False)).alias("_active")).join(allowed, "user_id", "left")
+    reason = (F.when(F.col("_active").isNull(), F.lit("unknown_actor")).when(~F.col("_active"), F.lit("inactive"))
+              .when(~F.coalesce(F.array_contains("_allowed", F.col("operation")), F.lit(False)), F.lit("role")))
+    named = events.where("user_id is not null").join(people, "user_id", "left").withColumn("reason", reason)
+    columns = ["log_id", "user_id", "operation", "created_at", "reason"]
+    denied = named.where("reason is not null").select(*columns).unionByName(
+        events.where("user_id is null").withColumn("reason", F.lit("unknown_actor")).select(*columns))
+    return denied.distinct()  # redelivered copies
+
+
 def match_accounts(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Attempts with the matched account (username stripped, compared case/accent/trailing-space blind)."""
     tried = attempts.withColumn("_login", strip("username"))
@@ -152,3 +181,24 @@ SELECT u.user_id, p.operation,
             WHEN list_contains(n.roles, 'auditor') THEN 'auditor' END AS primary_role
 FROM app_users u LEFT JOIN n USING (user_id) CROSS JOIN p
 """
+
+UNAUTHORISED_EVENTS_SQL = """
+WITH p(action, operation, listed) AS (VALUES
+       ('risk_created', 'create_risk', ['admin', 'risk_manager']),
+       ('risk_status_updated', 'update_risk_status', ['admin', 'risk_manager']),
+       ('risk_deleted', 'delete_risk', ['admin']),
+       ('risk_control_mapped', 'map_risk', ['admin', 'risk_manager', 'compliance_officer']),
+       ('risk_control_unmapped', 'map_risk', ['admin', 'risk_manager', 'compliance_officer']),
+       ('compliance_controls_viewed', 'view_controls', []),
+       ('audit_trail_viewed', 'view_audit_trail', ['admin', 'auditor']),
+       ('audit_log_exported', 'export_audit', ['admin'])),
+     r AS (SELECT user_id, list(role_name) AS held FROM user_roles JOIN app_roles USING (role_id) GROUP BY user_id),
+     e AS (SELECT DISTINCT l.log_id, l.user_id, p.operation, l.created_at, u.user_id IS NOT NULL AS known,
+                  coalesce(u.is_active, false) AS active, r.held,
+                  r.held IS NOT NULL AND (len(p.listed) = 0 OR list_has_any(r.held, p.listed)) AS allowed
+           FROM audit_logs l JOIN p ON lower(strip_accents(rtrim(l.action, ' '))) = p.action
+                LEFT JOIN app_users u USING (user_id) LEFT JOIN r USING (user_id))
+SELECT log_id, user_id, operation, created_at,
+       CASE WHEN NOT known THEN 'unknown_actor' WHEN NOT active THEN 'inactive' ELSE 'role' END AS reason
+FROM e WHERE NOT (known AND active AND allowed)
+"""

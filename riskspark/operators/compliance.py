@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.labels import compliance_band, framework_family, framework_short_name
 from riskspark.functions.scoring import risk_level, risk_score
-from riskspark.functions.text import fold, fold_eq
+from riskspark.functions.text import fold, fold_eq, fold_in
 from riskspark.operators.risks import ids_frame
 from riskspark.operators.sequence import rank_column
 
@@ -117,6 +117,24 @@ def uncovered_high_risks(risks: DataFrame, mappings: DataFrame, controls: DataFr
     return high.join(covered.select("risk_id"), "risk_id", "left_anti")
 
 
+def control_gaps(controls: DataFrame, mappings: DataFrame, risks: DataFrame) -> DataFrame:
+    """Active controls not yet implemented, with the number and highest score of the open risks that rely on them.
+
+    A risk is open unless it is accepted, closed or has no status, and counts once for a
+    control however often it is mapped to it.
+    """
+    score = risk_score()
+    open_risks = risks.where(F.coalesce(~fold_in("status", ("Accepted", "Closed")), F.lit(False))).select(
+        "risk_id", score.alias("_score"), (risk_level(score) == "High").alias("_high"))
+    per_control = (mappings.select("control_id", "risk_id").distinct().join(open_risks, "risk_id").groupBy("control_id")
+                   .agg(F.count(F.lit(1)).alias("_open"), F.count_if("_high").alias("_high"), F.max("_score").alias("max_score")))
+    gaps = active(controls).where(~F.coalesce(_is_implemented(), F.lit(False)))
+    return gaps.join(per_control, "control_id", "left").select(
+        "control_id", "control_code", "control_name", "regulation", "implementation_status", "next_review",
+        F.coalesce("_open", F.lit(0)).cast("long").alias("open_risks"),
+        F.coalesce("_high", F.lit(0)).cast("long").alias("high_risks"), F.col("max_score").cast("int").alias("max_score"))
+
+
 def _is_implemented() -> Column:
     return F.coalesce(fold_eq("implementation_status", "Implemented"), F.lit(False))
 
@@ -291,3 +309,15 @@ FROM chosen ch CROSS JOIN compliance_controls c
 WHERE c.is_active AND NOT EXISTS (SELECT 1 FROM risk_compliance_mapping m
                                   WHERE m.risk_id = ch.risk_id AND m.control_id = c.control_id)
 """
+
+CONTROL_GAPS_SQL = """
+WITH o AS (SELECT risk_id, probability * impact AS score FROM risks
+           WHERE lower(strip_accents(rtrim(status, ' '))) NOT IN ('accepted', 'closed')),
+     m AS (SELECT DISTINCT control_id, risk_id FROM risk_compliance_mapping),
+     g AS (SELECT m.control_id, count(*) AS n, count(*) FILTER (WHERE score >= 16) AS high, max(score) AS top
+           FROM m JOIN o USING (risk_id) GROUP BY m.control_id)
+SELECT c.control_id, control_code, control_name, regulation, implementation_status, next_review,
+       coalesce(n, 0)::BIGINT AS open_risks, coalesce(high, 0)::BIGINT AS high_risks, top::INT AS max_score
+FROM compliance_controls c LEFT JOIN g USING (control_id)
+WHERE is_active AND coalesce(lower(strip_accents(rtrim(implementation_status, ' '))), '') <> 'implemented'
+"""

@@ -52,6 +52,16 @@ def register_screen(tables, out_root: str) -> tuple[DataFrame, str]:
     return shown, version.commit()
 
 
+def risk_register_page(tables, out_root: str, as_of=DEFAULT_AS_OF, viewer: str | None = None) -> tuple[DataFrame, str]:
+    """The register screen with each row's level count, and a record of the view."""
+    shown, version = register_screen(tables, out_root)
+    per_level = shown.groupBy("risk_level").agg(F.count(F.lit(1)).alias("level_count"))  # three rows at most
+    who = viewer_frame(tables, viewer).crossJoin(shown.agg(F.count(F.lit(1)).alias("_shown")))
+    record(tables, version, view_event(tables.audit_logs, who, "RISK_REGISTER_VIEWED", "risks", as_of,
+                                       viewed_by=F.col("username"), risk_count=F.col("_shown")))
+    return shown.join(F.broadcast(per_level), "risk_level").select(*shown.columns, "level_count"), version
+
+
 def heatmap_screen(tables, out_root: str) -> tuple[DataFrame, str]:
     """The 25 cells with the full membership of every cell and the level counts over all risks."""
     r = tables.risks

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import history, seals
-from riskspark.plans import load
+from riskspark.plans import load, pages
 from riskspark.sources import snapshot
 from riskspark.sources.conform import CANONICAL_VALUES, changed_values, normalise
 from riskspark.sources.tables import SCHEMAS, Tables
@@ -175,3 +175,14 @@ def test_values_take_their_canonical_spelling(spark, data_root, scratch, folder)
     got = [tuple(r) for r in rows.collect()]
     assert len(got) == len(set(got)) > 0
     assert set(got) == want
+
+
+def test_register_page_counts_its_levels_and_records_the_view(spark, small, scratch):
+    t = Tables(spark, small)
+    rows, version = pages.risk_register_page(t, f"{scratch}/register", viewer=t.app_users.first().username)
+    shown = rows.collect()
+    assert len(shown) > 0 and [r.rank for r in sorted(shown, key=lambda r: r.rank)] == list(range(1, len(shown) + 1))
+    assert all(r.level_count == sum(other.risk_level == r.risk_level for other in shown) for r in shown)
+    event = snapshot.appended_audit(spark, version).first()
+    assert (event.action, json.loads(event.details)["risk_count"]) == ("RISK_REGISTER_VIEWED", len(shown))
+    assert snapshot.read_audit(spark, version).count() == t.audit_logs.count() + 1
