@@ -9,11 +9,17 @@ sets have a Jaccard similarity of at least ``threshold``. The steps:
    similar sets, each shingle that only one has separates at most one pair of common
    neighbours, so a prefix extended to ``2 * (1 - threshold) * n + 2`` shingles holds a
    pair that both sets have. Unlike single shingles, pairs hardly ever meet by chance.
-3. Under a share of the keys every document is compared with one leader only, so large
+   Where that prefix reaches the frequent class, two sets may share nothing but a common
+   passage, so there the keys differ by class: single rare shingles find sets that share
+   any rare one, and combinations of frequent ones only index sets that are mostly frequent.
+3. Sets that meet only under frequent combinations are similar by their frequent shingles
+   or not at all. That bounds the sizes of both, and leaves out most documents that hold a
+   common passage before any of them are paired.
+4. Under a share of the keys every document is compared with one leader only, so large
    groups of near copies cost one comparison per member. This repeats between the groups
    found so far. At last all pairs under any key that are still in different groups are
    compared, so that no link between groups is missed.
-4. Comparisons intersect the whole sets. Parity bitmaps of the sets, whose distance never
+5. Comparisons intersect the whole sets. Parity bitmaps of the sets, whose distance never
    exceeds the number of shingles in which two sets differ, rule out most other pairs
    before any set is fetched: short bitmaps while keys are joined, then ones that grow with
    the sets.
@@ -37,8 +43,8 @@ from riskspark.llm.textblocks import TextBlock, find_words, mix, range_hashes, r
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-#: At most this many shingles can be frequent: those in over a 2**-18 of all places.
-FREQUENT_SHARE = 1 << 18
+#: At most this many shingles can be frequent: those in over a 2**-22 of all places.
+FREQUENT_SHARE = 1 << 22
 #: A shingle in fewer documents is never frequent.
 FREQUENT_LEAST = 64
 
@@ -166,14 +172,41 @@ def _profile(size: int) -> Callable:
 _NAMES = [part.split()[0] for part in _PROFILE.split(", ")]
 
 
-def _index(size: int, threshold: float, frequent: np.ndarray, bits: int, every: int = 1) -> Callable:
-    """Index keys of every text, each of ``bits`` bits.
+class _Ranks:
+    """The rank of each shingle: 0 for rare ones, the most frequent last."""
 
-    ``frequent``: the frequent shingles, most frequent last; ``every``: take one key in so many.
+    def __init__(self, frequent: np.ndarray):
+        order = np.argsort(frequent)
+        self.known = np.append(frequent[order], np.uint64(1 << 63))
+        self.rank = np.append(order + 1, 0).astype(np.int32)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.known, keys)
+        return np.where(self.known[at] == keys, self.rank[at], 0)
+
+
+def _common(size: int, threshold: float, ranks: _Ranks) -> Callable:
+    """The size and the number of frequent shingles of every text that could be similar by those alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch.column("text")):
+                for first, keys, bounds in _sets(block, size):
+                    frequent = _sums((ranks.of(keys) > 0).astype(np.uint64), bounds).astype(np.int64)
+                    sizes = np.diff(bounds)
+                    mostly = np.flatnonzero((frequent > 0) & (frequent >= threshold * sizes - 1e-9))
+                    columns = [ids[first + mostly], sizes[mostly], frequent[mostly]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["common_id", "size", "frequent"])
+
+    return run
+
+
+def _index(size: int, threshold: float, ranks: _Ranks, bits: int, every: int = 1) -> Callable:
+    """Index keys of every text, each of ``bits`` bits; take one key in so many as ``every`` says.
+
+    Keys of two frequent shingles are odd, all others even.
     """
-    order = np.argsort(frequent)
-    known = np.append(frequent[order], np.uint64(1 << 63))
-    rank = np.append(order + 1, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -195,16 +228,25 @@ def _index(size: int, threshold: float, frequent: np.ndarray, bits: int, every:
     def _keys(keys: np.ndarray, bounds: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(bounds)
         docs = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.searchsorted(known, keys)
-        rank_of = np.where(known[at] == keys, rank[at], 0)
-        if rank_of.any():
-            keys = keys[np.argsort(docs * len(rank) + rank_of, kind="stable")]
+        rank = ranks.of(keys)
+        if rank.any():
+            order = np.argsort(docs * len(ranks.rank) + rank, kind="stable")
+            keys, rank = keys[order], rank[order]
         place = np.arange(len(keys)) - bounds[docs]
-        within = (place >= 1) & (place < 2 * (1 - threshold) * sizes[docs] + 2) & new[docs]
-        second = np.flatnonzero(within)
-        pairs = mix(keys[second - 1] * np.uint64(3) + mix(keys[second])) >> np.uint64(64 - bits)
-        taken = pairs % np.uint64(every) == 0
-        return pairs[taken], docs[second][taken]
+        reach = 2 * (1 - threshold) * sizes + 2
+        second = np.flatnonzero((place >= 1) & (place < reach[docs]) & new[docs])
+        frequent = _sums((rank > 0).astype(np.uint64), bounds).astype(np.int64)
+        both = rank[second - 1] > 0  # rare shingles come first
+        kept = ~both | (frequent >= threshold * sizes - 1e-9)[docs[second]]
+        second, both = second[kept], both[kept]
+        pairs = mix(keys[second - 1] * np.uint64(3) + mix(keys[second]))
+        # prefixes that hold two frequent shingles get single rare ones as well
+        mixed = (frequent > 1) & (sizes - frequent + 1 < reach)
+        single = np.flatnonzero((rank == 0) & (place < (1 - threshold) * sizes[docs] + 1) & (mixed & new)[docs])
+        found = np.concatenate([pairs, mix(~keys[single])]) >> np.uint64(64 - bits)
+        found = found >> np.uint64(1) << np.uint64(1) | np.append(both, np.zeros(len(single), dtype=bool))
+        taken = (found >> np.uint64(1)) % np.uint64(every) == 0
+        return found[taken], docs[np.append(second, single)][taken]
 
     return run
 
@@ -349,27 +391,36 @@ class SimilarityJoin:
         # a copy stands for its text only if no other row has its id
         alone = sets.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows = 1")
         first = cut(same.join(alone, F.col("a") == F.col("doc_id"), "left_semi"))
-        links = self._link(docs, sets, self._indexer(docs, profile), same, first)
+        ranks, places = self._frequent(profile)
+        common = docs.mapInArrow(_common(self.size, self.threshold, ranks), "common_id long, size long, frequent long")
+        self.common = cut(common.groupBy("common_id").agg(F.min("size").alias("size"), F.max("frequent").alias("frequent")))
+        links = self._link(docs, sets, self._indexer(docs, ranks, places), same, first)
         roots = components(self.spark, links)
         return sets.join(roots, sets.doc_id == roots.v, "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
 
-    def _indexer(self, docs: DataFrame, profile: DataFrame) -> Callable[[int], DataFrame]:
-        """Gives ``key`` and ``doc_id`` of one index key in so many, if several documents have it.
+    def _frequent(self, profile: DataFrame) -> tuple[_Ranks, int]:
+        """The frequent class, and the number of shingles of all sets.
 
         At most ``FREQUENT_SHARE`` shingles are frequent, since all together fill their share
-        of places. Keys have bits enough to seldom meet by chance.
+        of places.
         """
         places = profile.agg(F.sum("n")).first()[0] or 1
         least = max(FREQUENT_LEAST, places / FREQUENT_SHARE)
         often = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
         often = often.where(F.col("docs") >= least).toPandas().sort_values(["docs", "shingle"])
-        frequent = often["shingle"].to_numpy(dtype=np.uint64)
-        bits = min(63, int(places).bit_length() + 13)
+        return _Ranks(often["shingle"].to_numpy(dtype=np.uint64)), int(places)
+
+    def _indexer(self, docs: DataFrame, ranks: _Ranks, places: int) -> Callable[[int], DataFrame]:
+        """Gives ``key`` and ``doc_id`` of one index key in so many, if several documents have it.
+
+        Keys have bits enough to seldom meet by chance.
+        """
+        bits = min(63, places.bit_length() + 14)
 
         def shared_keys(every: int) -> DataFrame:
-            index = _index(self.size, self.threshold, frequent, bits, every)
+            index = _index(self.size, self.threshold, ranks, bits, every)
             # slices of about a million keys, and enough of them for all tasks
             low_bits = bits - min(bits, max(8, (places // every >> 21).bit_length()))
             packed = docs.mapInArrow(_pack(index, low_bits), _PACKED)
@@ -385,7 +436,8 @@ class SimilarityJoin:
         shared = cut(indexer(LEADER_KEYS))
         while True:
             shared = cut(self._mixed_keys(shared, components(self.spark, links), first))
-            lead = F.min(F.struct("part", "doc_id")).over(Window.partitionBy("key"))
+            # by frequent shingles alone, the smallest set is the most similar to all others
+            lead = F.min(F.struct("size", "part", "doc_id")).over(Window.partitionBy("key"))
             led = shared.withColumn("lead", lead).where("part != lead.part")
             led = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("keys"))
             led = self._plausible(led, sets)
@@ -402,37 +454,49 @@ class SimilarityJoin:
         """Keys of documents from more than one group, with the group as ``part``.
 
         Copies count as the first document with their set. ``members`` is a digest of the
-        documents under the key.
+        documents under the key. ``size`` and ``frequent`` are those of sets under keys of
+        frequent shingles; there, sets go that even the smallest one is too large for.
         """
         known = roots.join(first, F.col("v") == F.col("a"), "left").select("v", "root", "b")
         shared = shared.select("key", "doc_id").join(known, F.col("doc_id") == F.col("v"), "left")
         part = F.coalesce("root", "doc_id").alias("part")
-        shared = shared.select("key", F.coalesce("b", "doc_id").alias("doc_id"), part)
+        odd = F.col("key") % 2 == 1
+        shared = shared.join(self.common, F.col("doc_id") == F.col("common_id"), "left").select(
+            "key", F.coalesce("b", "doc_id").alias("doc_id"), part,
+            *[F.when(odd, F.col(c)).alias(c) for c in ("size", "frequent")])
         whole = Window.partitionBy("key")
+        shared = shared.withColumn("smallest", F.min("size").over(whole))
+        shared = shared.where(F.col("size").isNull() | self._by_frequent(F.col("frequent"), F.col("size") + F.col("smallest")))
         hashed = F.xxhash64("doc_id")
         members = F.xxhash64(
             F.bit_xor(hashed).over(whole), F.sum(hashed.bitwiseAND(0x7FFFFFFF)).over(whole), F.count("*").over(whole)
         )
         ends = {"low": F.min("part").over(whole), "high": F.max("part").over(whole), "members": members}
-        return shared.withColumns(ends).where("low != high").select("key", "doc_id", "part", "members")
+        return shared.withColumns(ends).where("low != high").select(
+            "key", "doc_id", "part", "members", "size", "frequent")
+
+    def _by_frequent(self, shared: Column, total: Column) -> Column:
+        """Whether sets of ``total`` shingles together can be similar by at most ``shared`` common ones."""
+        return shared * (1 + self.threshold) >= total * self.threshold - 1e-9
 
     def _distinct_keys(self, mixed: DataFrame) -> DataFrame:
         """The keys without those whose documents all stand under a smaller key."""
-        before = F.lag("members").over(Window.partitionBy("doc_id").orderBy("members", "key"))
+        before = F.lag("members").over(Window.partitionBy("doc_id", F.col("key") % 2).orderBy("members", "key"))
         mixed = mixed.withColumn("before", before).where("before is null or before != members")
-        return mixed.select("key", "doc_id", "part")
+        return mixed.select("key", "doc_id", "part", "size", "frequent")
 
     def _across(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
         """Plausible pairs of different groups under the same key.
 
         Under a key, two documents that also have the same key before it have met there.
         """
-        before = F.lag("key").over(Window.partitionBy("doc_id").orderBy("key"))
-        rows = shared.select("key", "doc_id", "part", before.alias("before")).join(sets, "doc_id")
-        rows = rows.select("key", "doc_id", "part", "before", "n", *_BITS)
+        before = F.lag("key").over(Window.partitionBy("doc_id", F.col("key") % 2).orderBy("key"))
+        rows = shared.select("key", "doc_id", "part", "size", "frequent", before.alias("before")).join(sets, "doc_id")
+        rows = rows.select("key", "doc_id", "part", "size", "frequent", "before", "n", *_BITS)
         left, right = rows.alias("l"), rows.alias("r")
         met = F.expr("l.before <=> r.before and l.before is not null")
-        joined = left.join(right, F.expr("l.key = r.key and l.part < r.part") & ~met & self._allowed("l", "r"))
+        enough = F.col("l.size").isNull() | self._by_frequent(F.least("l.frequent", "r.frequent"), F.expr("l.size + r.size"))
+        joined = left.join(right, F.expr("l.key = r.key and l.part < r.part") & ~met & enough & self._allowed("l", "r"))
         return joined.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
     def _allowed(self, left: str, right: str) -> Column:
