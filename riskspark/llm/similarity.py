@@ -48,6 +48,8 @@ FREQUENT_SHARE = 1 << 22
 #: A shingle in fewer documents is never frequent.
 FREQUENT_LEAST = 64
 
+#: Partitions of fewer shingles are read together.
+PARTITION_SHINGLES = 1 << 20
 #: A task packs so many index keys at once.
 _PACK_KEYS = 1 << 22
 
@@ -392,6 +394,9 @@ class SimilarityJoin:
         alone = sets.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows = 1")
         first = cut(same.join(alone, F.col("a") == F.col("doc_id"), "left_semi"))
         ranks, places = self._frequent(profile)
+        # many small partitions would each write a file to every shuffle of the rounds below
+        enough = max(self.spark.sparkContext.defaultParallelism, places // PARTITION_SHINGLES)
+        docs, sets = docs.coalesce(enough), sets.coalesce(enough)
         common = docs.mapInArrow(_common(self.size, self.threshold, ranks), "common_id long, size long, frequent long")
         self.common = cut(common.groupBy("common_id").agg(F.min("size").alias("size"), F.max("frequent").alias("frequent")))
         links = self._link(docs, sets, self._indexer(docs, ranks, places), same, first)
