@@ -1,9 +1,9 @@
 """Finds documents that hold passages of a benchmark, copied or edited.
 
-Word n-grams of the benchmark items are seeds. Where a document shares two different seeds
-with an item at about the same offset, it is aligned with it there by the Smith-Waterman
-algorithm over words, which tolerates replaced, missing and added words. The score is the
-alignment's share of the best possible one.
+Word n-grams of the benchmark items are seeds. Where a document shares a seed with an item,
+it is aligned with it there by the Smith-Waterman algorithm over words, which tolerates
+replaced, missing and added words. The score is the alignment's share of the best possible
+one. Seeds at about the same offset lead to one alignment.
 
 Every n-gram is a seed, however common, so whether a document is found depends on no other
 document. Common turns of phrase cost little: a place is only aligned if enough of the
@@ -102,26 +102,25 @@ def _parts(items: DataFrame) -> Iterator[_Part]:
 
 
 def _join(rows: np.ndarray) -> np.ndarray:
-    """Join rows of one pair and slot: the lowest and highest place in the item, and offset."""
+    """Join rows of one pair and slot: the lowest and the highest offset."""
     rows = rows[:, np.lexsort(rows[1::-1])]
     new = np.ones(rows.shape[1], dtype=bool)
     new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
     heads = np.flatnonzero(new)
     if not len(heads):
         return rows
-    best = (np.minimum, np.maximum, np.minimum, np.maximum)
-    return np.stack([*rows[:2, heads], *(f.reduceat(row, heads) for f, row in zip(best, rows[2:], strict=True))])
+    return np.stack([*rows[:2, heads], np.minimum.reduceat(rows[2], heads), np.maximum.reduceat(rows[3], heads)])
 
 
 def _places(part: _Part, grams: np.ndarray, doc: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Document, item, and lowest and highest offset wherever two seeds of the item are close."""
+    """Document, item, and lowest and highest offset of the seeds of the item that are close."""
     first = np.searchsorted(part.grams, grams)
     counts = np.searchsorted(part.grams, grams, side="right") - first
     counts[doc[: len(grams)] != doc[SEED_WORDS - 1 :]] = 0
     shared = np.flatnonzero(counts)
     first, counts = first[shared], counts[shared]
     ends = np.cumsum(counts)
-    found, i = [np.zeros((6, 0), dtype=np.int64)], 0
+    found, i = [np.zeros((4, 0), dtype=np.int64)], 0
     while i < len(shared):
         done = ends[i] - counts[i]
         j = max(i + 1, int(np.searchsorted(ends, done + _HITS, side="right")))
@@ -132,11 +131,10 @@ def _places(part: _Part, grams: np.ndarray, doc: np.ndarray, bounds: np.ndarray)
         pair = doc[at] * len(part.ids) + item
         # Every offset falls into two overlapping slots, so close offsets share one of them.
         for slot in (2 * (offset // (2 * DRIFT)), 2 * ((offset + DRIFT) // (2 * DRIFT)) + 1):
-            found.append(_join(np.stack([pair, slot, item_at, item_at, offset, offset])))
+            found.append(_join(np.stack([pair, slot, offset, offset])))
         i = j
-    pair, _, low, high, begin, end = _join(np.concatenate(found, axis=1))
-    close = high > low
-    pair, begin, end = np.unique(np.stack([pair, begin, end])[:, close], axis=1)
+    pair, _, begin, end = _join(np.concatenate(found, axis=1))
+    pair, begin, end = np.unique(np.stack([pair, begin, end]), axis=1)
     return np.stack([*np.divmod(pair, max(len(part.ids), 1)), begin, end])
 
 

@@ -4,14 +4,17 @@ The words of all licence templates form one generalised suffix automaton. A text
 streams through it word by word; after each word the automaton knows the longest run
 of words ending there that occurs in any template (the matching statistics). Long
 maximal runs are chained in template order, and a template whose words are covered
-well enough by one chain gives its label. A fixed phrase is a template that must be
-met whole; each place where its words stand consecutively counts.
+well enough by one chain gives its label, once for each place where it stands. Fixed
+phrases and names of licences must be met whole; each place where their words stand
+consecutively counts. Where one name begins another, the longer one holds: a text under
+"Creative Commons Attribution-NonCommercial" is not free for all uses.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,24 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+_NONCOMMERCIAL = ["noncommercial", "non commercial"]
+_SHAREALIKE = ["sharealike", "share alike"]
+_NODERIVATIVES = ["noderivatives", "no derivatives", "noderivs", "no derivs"]
+
+#: Names of the Creative Commons licences that ask for attribution, in all their spellings.
+NAMES = {
+    " ".join(["creative commons attribution", *terms]): label
+    for label, spellings in [
+        ("cc-by", []),
+        ("cc-by-nc", [_NONCOMMERCIAL]),
+        ("cc-by-sa", [_SHAREALIKE]),
+        ("cc-by-nd", [_NODERIVATIVES]),
+        ("cc-by-nc-sa", [_NONCOMMERCIAL, _SHAREALIKE]),
+        ("cc-by-nc-nd", [_NONCOMMERCIAL, _NODERIVATIVES]),
+    ]
+    for terms in product(*spellings)
+}
+
 #: Wording of well-known licences and notices, by label.
 TEMPLATES = [
     (
@@ -64,7 +85,6 @@ TEMPLATES = [
         "without fee is hereby granted provided that the above copyright notice and this "
         "permission notice appear in all copies",
     ),
-    ("cc-by", "licensed under a creative commons attribution"),
 ]
 
 #: Words are runs of digits, letters and non-ASCII characters, in lower case.
@@ -138,6 +158,7 @@ class LicenseScanner:
         self,
         phrases: dict[str, str] = PHRASES,
         templates: list[tuple[str, str]] = TEMPLATES,
+        names: dict[str, str] = NAMES,
         min_run: int = 4,
         min_cover: float = 0.85,
         max_gap: int = 12,
@@ -145,9 +166,9 @@ class LicenseScanner:
         """Runs of at least ``min_run`` words chain over up to ``max_gap`` foreign words;
         a chain covering the share ``min_cover`` of a template gives its label."""
         self.min_run, self.min_cover, self.max_gap = min_run, min_cover, max_gap
-        texts = [*phrases, *(text for _, text in templates)]
-        self.labels = [*phrases.values(), *(label for label, _ in templates)]
-        self.n_phrases = len(phrases)
+        texts = [*phrases, *names, *(text for _, text in templates)]
+        self.labels = [*phrases.values(), *names.values(), *(label for label, _ in templates)]
+        self.n_base, self.n_phrases = len(phrases), len(phrases) + len(names)
         words = sorted({word for text in texts for word in text.split()})
         numbers = {word: i for i, word in enumerate(words)}
         sequences = [[numbers[word] for word in text.split()] for text in texts]
@@ -175,7 +196,7 @@ class LicenseScanner:
             states[index].phrases = own[index] + (states[link].phrases if link > 0 else [])
 
     def _runs(self, words: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
-        """Places of phrases (start, phrase), and maximal runs (last word, length, state)."""
+        """Places of phrases and names (start, phrase), and maximal runs (last word, length, state)."""
         states, lengths = self.automaton.states, self.lengths
         places, runs = [], []
         at = length = 0
@@ -197,19 +218,24 @@ class LicenseScanner:
             runs.append((len(words) - 1, length, at))
         return places, runs
 
-    def _chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, float, int, int]]:
-        """For each template the chain of runs that covers most of it:
-        (template, share, first word, last word)."""
+    def _chains(self, runs: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int, int]], float]:
+        """Chains that cover enough of a template (template, first word, last word), and the
+        largest share of any template that a chain covers.
+
+        Of overlapping chains of a template, the one that covers most is returned.
+        """
         by_template: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for last, length, state in runs:
             for template, end in self.automaton.states[state].ends:
-                by_template[template].append((last, length, end))
-        found = []
+                if template >= self.n_phrases:
+                    by_template[template].append((last, length, end))
+        found, top = [], 0.0
         for template, own in by_template.items():
             own.sort()
             #: (covered words, first word, last word, template end) of chains still open.
             chains: list[tuple[int, int, int, int]] = []
-            best = (0, 0, 0, 0)
+            #: (covered words, first word, last word) of the best chain at each place.
+            places: list[tuple[int, int, int]] = []
             for last, length, end in own:
                 first = last - length + 1
                 chains = [c for c in chains if first - c[2] <= self.max_gap + length]
@@ -219,9 +245,15 @@ class LicenseScanner:
                     if new > 0 and first - chain_last <= self.max_gap and have + new > covered:
                         covered, begin = have + new, start
                 chains.append((covered, begin, last, end))
-                best = max(best, chains[-1], key=lambda c: c[0])
-            found.append((template, best[0] / self.lengths[template], best[1], best[2]))
-        return found
+                top = max(top, covered / self.lengths[template])
+                if covered < self.min_cover * self.lengths[template]:
+                    continue
+                if not places or begin > places[-1][2]:
+                    places.append((covered, begin, last))
+                elif covered > places[-1][0]:
+                    places[-1] = (covered, begin, last)
+            found += [(template, begin, last) for _, begin, last in places]
+        return found, top
 
     def scan(self, texts: pa.Array) -> pa.Array:
         rows = []
@@ -253,23 +285,21 @@ class LicenseScanner:
         return [self._row(n, places.get(i, []), runs.get(i, [])) for i, n in enumerate(counts)]
 
     def _row(self, n_words: int, places: list[tuple[int, int]], runs: list[tuple[int, int, int]]) -> dict:
-        base = {self.labels[phrase] for _, phrase in places}
-        spans = [
-            {"label": self.labels[phrase], "first": start, "last": start + self.lengths[phrase] - 1}
-            for start, phrase in places
-        ]
-        chains = self._chains(runs) if runs else []
-        kept = [c for c in chains if c[0] >= self.n_phrases and c[1] >= self.min_cover]
-        spans += [{"label": self.labels[t], "first": first, "last": last} for t, _, first, last in kept]
-        starts = [start for start, _ in places]
+        base = [(start, phrase) for start, phrase in places if phrase < self.n_base]
+        # places of longer names come later, so they replace those of shorter ones
+        names = {start: name for start, name in places if name >= self.n_base}
+        chains, share = self._chains(runs)
+        whole = [(phrase, start, start + self.lengths[phrase] - 1) for start, phrase in [*base, *names.items()]]
+        spans = [{"label": self.labels[t], "first": first, "last": last} for t, first, last in [*whole, *chains]]
+        starts = [start for start, _ in base]
         return {
             "n_words": n_words,
-            "n_base": len(places),
+            "n_base": len(base),
             "first_word": min(starts, default=None),
             "last_word": max(starts, default=None),
-            "base_labels": ",".join(sorted(base)),
+            "base_labels": ",".join(sorted({self.labels[phrase] for _, phrase in base})),
             "labels": ",".join(sorted({span["label"] for span in spans})),
-            "score": 1.0 if places else min(1.0, max((c[1] for c in chains), default=0.0)),
+            "score": 1.0 if whole else min(1.0, share),
             "spans": spans,
         }
 
@@ -292,7 +322,7 @@ def scan_licenses(text: Column, scanner: LicenseScanner | None = None) -> Column
     """Licence labels, phrase places and covered spans of a text, as one struct.
 
     Null and empty texts have no words and no labels. ``score`` is the share of the best
-    covered template, 1 where a phrase is met. Spans count words from 0.
+    covered template, 1 where a phrase or name is met. Spans count words from 0.
     """
     scanner = scanner or LicenseScanner()
     return F.arrow_udf(scanner.scan, RESULT)(text)

@@ -1,7 +1,7 @@
 """Scores texts with an n-gram model counted over a whole corpus.
 
 The model is a trie of words and the words that follow them. It is spread over shards,
-none of which needs another: a shard holds some followers of every word. The texts are
+none of which needs another: a shard holds a share of the followers of every word. The texts are
 dealt into blocks of bounded size. Each block sends every shard its distinct n-grams
 once, as Elias-Fano coded monotone sequences with their counts, and gets back one
 quantised count for each, in the same order. So what moves grows with the distinct
@@ -42,9 +42,10 @@ _PAIR = np.uint64((1 << (CONTEXT_BITS + FOLLOWER_BITS)) - 1)
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """Counts as single bytes: exact when small, else on a logarithmic scale."""
+    """Codes of counts: exact when small, else on a logarithmic scale. Up to about four million
+    they fit a single byte."""
     large = EXACT_COUNTS + np.rint(12 * np.log2(np.maximum(counts, 1) / EXACT_COUNTS))
-    return np.where(counts <= EXACT_COUNTS, counts, np.minimum(large, 255)).astype(np.uint8)
+    return np.where(counts <= EXACT_COUNTS, counts, large).astype(np.uint16)
 
 
 def restore(codes: np.ndarray) -> np.ndarray:
@@ -81,11 +82,26 @@ def _read(texts: pa.ChunkedArray) -> _Grams:
     return _Grams(np.concatenate(docs), np.concatenate(words), np.concatenate(pairs))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order of shard and value, and where each shard begins."""
-    shard = keys % np.uint64(shards)
+def _width(level: int, shards: int) -> int:
+    """How many followers a shard can name under one context."""
+    return -(-(1 << FOLLOWER_BITS) // shards) if level else 1 << FOLLOWER_BITS
+
+
+def _deal(level: int, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal sorted keys to shards: their order, where each shard begins, and their names there.
+
+    Pairs are dealt by the follower alone, so that names keep the whole context. Names
+    ascend within a shard.
+    """
+    n = np.uint64(shards)
+    if level:
+        follower = keys & _FOLLOWER
+        shard = follower % n
+        names = (keys >> np.uint64(FOLLOWER_BITS)) * np.uint64(_width(level, shards)) + follower // n
+    else:
+        shard, names = keys % n, keys // n
     order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64)), names
 
 
 _REQUEST = "level int, shard int, block long, grams binary, counts binary"
@@ -99,11 +115,11 @@ def _requests(shards: int) -> Callable:
         rows = []
         for level, values in enumerate((grams.words, grams.pairs)):
             keys, inverse = np.unique(values, return_inverse=True)
-            counts = np.bincount(inverse, weights=trains, minlength=len(keys)).astype("<u4")
-            order, cuts = _by_shard(keys, shards)
+            counts = np.bincount(inverse, weights=trains, minlength=len(keys)).astype(np.uint64)
+            order, cuts, names = _deal(level, keys, shards)
             for shard in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[shard] : cuts[shard + 1]]
-                rows.append((level, shard, key[0].as_py(), encode_monotone(keys[own] // np.uint64(shards)), _small(counts[own])))
+                rows.append((level, shard, key[0].as_py(), encode_monotone(names[own]), _pack(counts[own])))
         return pa.Table.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _TYPES, strict=True)],
             ["level", "shard", "block", "grams", "counts"],
@@ -112,9 +128,14 @@ def _requests(shards: int) -> Callable:
     return run
 
 
-def _small(counts: np.ndarray) -> bytes:
-    """Counts as single bytes if they all fit, else as four bytes each."""
-    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes each as the largest one needs."""
+    width = next(w for w in (1, 2, 4, 8) if int(values.max()) >> 8 * w == 0)
+    return values.astype(f"<u{width}").tobytes()
+
+
+def _unpack(code: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(code, f"<u{len(code) // n}")
 
 
 _TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -123,21 +144,23 @@ _TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
 class TrieShard:
     """Contexts with monotone pointers to their followers, kept in memory-mapped files."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        contexts, begins = np.unique(keys >> np.uint64(FOLLOWER_BITS), return_index=True)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, width: int):
+        """A key is its context times ``width`` plus its follower."""
+        self.width = np.uint64(width)
+        contexts, begins = np.unique(keys // self.width, return_index=True)
         self.contexts = _mapped(contexts)
         self.pointers = _mapped(np.append(begins, len(keys)))
         context = np.repeat(np.arange(len(contexts), dtype=np.uint64), np.diff(self.pointers))
-        self.followers = _mapped(context << np.uint64(FOLLOWER_BITS) | keys & _FOLLOWER)
+        self.followers = _mapped(context * self.width + keys % self.width)
         self.counts = _mapped(counts)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         """Find each key's context, then its successor among the followers of that context."""
         if not len(self.contexts):
             return np.zeros(len(keys), dtype=np.int64)
-        context = keys >> np.uint64(FOLLOWER_BITS)
+        context = keys // self.width
         at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        wanted = at.astype(np.uint64) << np.uint64(FOLLOWER_BITS) | keys & _FOLLOWER
+        wanted = at.astype(np.uint64) * self.width + keys % self.width
         place = np.minimum(np.searchsorted(self.followers, wanted), len(self.followers) - 1)
         known = (self.contexts[at] == context) & (self.followers[place] == wanted)
         return np.where(known, self.counts[place], 0)
@@ -153,20 +176,23 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=values.dtype, mode="r", shape=values.shape)
 
 
-def _answer(key: tuple, table: pa.Table) -> pa.Table:
+def _answers(shards: int) -> Callable:
     """Add up the counts of all blocks and tell each block the sums for its n-grams."""
-    level = key[0].as_py()
-    asked = [decode_monotone(code.as_py()) for code in table.column("grams")]
-    parts = [part.as_py() for part in table.column("counts")]
-    counts = [np.frombuffer(c, "u1" if len(c) == len(k) else "<u4") for c, k in zip(parts, asked, strict=True)]
-    keys, inverse = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(inverse, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
-    trained = total > 0
-    trie = TrieShard(keys[trained], total[trained])
-    found = [trie.count(grams) for grams in asked]
-    replies = [quantise(n).tobytes() if level else _small(n) for n in found]
-    columns = [table.column(c) for c in ("level", "shard", "block")]
-    return pa.Table.from_arrays([*columns, pa.array(replies, pa.binary())], ["level", "shard", "block", "counts"])
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        level = key[0].as_py()
+        asked = [decode_monotone(code.as_py()) for code in table.column("grams")]
+        counts = [_unpack(part.as_py(), len(own)) for part, own in zip(table.column("counts"), asked, strict=True)]
+        keys, inverse = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(inverse, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+        trained = total > 0
+        trie = TrieShard(keys[trained], total[trained], _width(level, shards))
+        found = [trie.count(grams) for grams in asked]
+        replies = [_pack(quantise(n) if level else n) for n in found]
+        columns = [table.column(c) for c in ("level", "shard", "block")]
+        return pa.Table.from_arrays([*columns, pa.array(replies, pa.binary())], ["level", "shard", "block", "counts"])
+
+    return run
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +212,11 @@ def _scores(shards: int, tokens: int, types: int, prior: float) -> Callable:
         found = []
         for level, values in enumerate((grams.words, grams.pairs)):
             keys, inverse = np.unique(values, return_inverse=True)
-            order, cuts = _by_shard(keys, shards)
+            order, cuts, _ = _deal(level, keys, shards)
             counts = np.zeros(len(keys))
             for shard in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[shard] : cuts[shard + 1]]
-                reply = np.frombuffer(answers[level, shard], "u1" if len(answers[level, shard]) == len(own) else "<u4")
+                reply = _unpack(answers[level, shard], len(own))
                 counts[own] = restore(reply) if level else reply
             found.append(counts[inverse])
         alone, after = found
@@ -233,7 +259,7 @@ def score_texts(docs: DataFrame, trains: Column, prior: float = PRIOR) -> DataFr
     texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text", block)
     texts = texts.withColumn("text", F.coalesce("text", F.lit(""))).groupBy("block")
     requests = texts.applyInArrow(_requests(blocks), _REQUEST)
-    replies = requests.groupBy("level", "shard").applyInArrow(_answer, _REPLY)
+    replies = requests.groupBy("level", "shard").applyInArrow(_answers(blocks), _REPLY)
     vocabulary = docs.where(trains).select("text").mapInArrow(_vocabulary, "token long, n long")
     sums = vocabulary.groupBy("token").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first()
     id_type = dict(docs.dtypes)["doc_id"]

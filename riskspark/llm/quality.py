@@ -4,14 +4,19 @@ Each document gets counts of its whole text. Fixed base rules reject texts that
 short or mostly repeated. Further rules reject a text when a measure, such as the share
 of symbols, exceeds a cutoff. Cutoffs are learned per stratum of text length from
 labelled holdouts: a cutoff is allowed only if an exact binomial bound shows that it
-rejects at most a given share of good documents. The error probability is divided by the
-number of cutoffs tried, so that the guarantee holds for all of them together.
+rejects at most a given share of good documents. The error probability is divided among
+measures and strata, so that the guarantee holds for all of them together. The cutoffs of
+one measure need no such division: they are tried from the loosest to the strictest, and
+the first that fails ends the search. Strata with too few labels to prove any cutoff are
+merged with the largest one.
 
 Everything here is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,28 +134,51 @@ def learn_cutoffs(
 
     ``labelled`` has the columns of :func:`with_measures` and ``good``. Only documents
     that pass the base rules count. A cutoff must also reject a larger share of bad
-    documents than of good ones. Strata without enough labels have no cutoffs.
+    documents than of good ones. The guarantee holds for each stratum after merging.
+    Strata without any label have no cutoffs.
+
+    Without a false rejection, ``log(error / measures / strata) / log(1 - rate)`` good labels
+    prove a cutoff, where ``rate`` is the allowed share divided by the number of measures:
+    about 2,200 with the default limits and three strata.
     """
     rate = max_false_rejection / len(CUTOFFS)
+    error = error / len(CUTOFFS)
+    passing = labelled.where(~F.col("base_failed"))
+    merged = _merged_strata(passing, rate, error)
     pairs = [
         F.struct(F.lit(name).alias("measure"), F.lit(cutoff).alias("cutoff"), (F.col(name) > cutoff).alias("over"))
         for name, cutoffs in CUTOFFS.items()
         for cutoff in cutoffs
     ]
-    tried = labelled.where(~F.col("base_failed")).select("stratum", "good", F.explode(F.array(*pairs)).alias("t"))
+    tried = passing.join(F.broadcast(merged), "stratum").select("merged", "good", F.explode(F.array(*pairs)).alias("t"))
     over, good = F.col("t.over").cast("long"), F.col("good")
-    tried = tried.groupBy("stratum", "t.measure", "t.cutoff").agg(
+    tried = tried.groupBy("merged", "t.measure", "t.cutoff").agg(
         F.sum(F.when(good, 1).otherwise(0)).alias("n"),
         F.sum(F.when(good, over).otherwise(0)).alias("k"),
         F.sum(F.when(good, 0).otherwise(1)).alias("n_bad"),
         F.sum(F.when(good, 0).otherwise(over)).alias("k_bad"),
     )
-    tests = tried.agg(F.count("*").alias("tests"))
-    proven = binomial_tail(F.col("k"), F.col("n"), rate) <= F.lit(error) / F.col("tests")
+    # A stricter cutoff rejects no fewer documents, so those proven are the first ones tried.
+    strata = merged.agg(F.countDistinct("merged").alias("strata"))
+    proven = binomial_tail(F.col("k"), F.col("n"), rate) <= F.lit(error) / F.col("strata")
     useful = F.col("k_bad") * F.col("n") > F.col("k") * F.col("n_bad")
-    return tried.join(F.broadcast(tests)).where(proven & useful).groupBy("stratum", "measure").agg(
+    best = tried.join(F.broadcast(strata)).where(proven & useful).groupBy("merged", "measure").agg(
         F.min("cutoff").alias("cutoff")
     )
+    return best.join(F.broadcast(merged), "merged").select("stratum", "measure", "cutoff")
+
+
+def _merged_strata(passing: DataFrame, rate: float, error: float) -> DataFrame:
+    """Each ``stratum`` and the one it is ``merged`` into: itself, if it has labels enough.
+
+    Only the numbers of good labels decide, never the measures that cutoffs apply to.
+    """
+    sizes = passing.groupBy("stratum").agg(F.sum(F.col("good").cast("long")).alias("labels"))
+    whole = sizes.agg(F.max_by("stratum", F.struct("labels", "stratum")).alias("largest"), F.count("*").alias("strata"))
+    enough = F.col("labels") * math.log(1 - rate) <= F.log(F.lit(error) / F.col("strata"))
+    return sizes.join(F.broadcast(whole)).select(
+        "stratum", F.when(enough, F.col("stratum")).otherwise(F.col("largest")).alias("merged")
+    )
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

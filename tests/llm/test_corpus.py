@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +127,26 @@ def test_probabilities(docs):
         assert row.score < 0
 
 
+def test_large_counts_keep_their_size():
+    counts = np.array([0, 7, 64, 5_000_000, 5_000_000_000, 1 << 60])
+    assert ngram_model._unpack(ngram_model._pack(counts), len(counts)).tolist() == counts.tolist()
+    assert ngram_model.restore(ngram_model.quantise(counts)) == pytest.approx(counts, rel=0.03)
+
+
+def test_shards_find_every_count():
+    """However many shards there are, each key is found under its own name and no other."""
+    rng = np.random.default_rng(4)
+    pairs = np.unique(rng.integers(0, 1 << 53, 5000).astype(np.uint64) | np.uint64(1 << 30))
+    for shards in (1, 3, 50):
+        order, cuts, names = ngram_model._deal(1, pairs, shards)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            own = names[order[a:b]]
+            assert (own[1:] > own[:-1]).all()
+            trie = ngram_model.TrieShard(own[::2], np.arange(len(own[::2])) + 1, ngram_model._width(1, shards))
+            assert trie.count(own)[::2].tolist() == list(range(1, len(own[::2]) + 1))
+            assert not trie.count(own)[1::2].any()
+
+
 def test_token_round_trip(docs):
     ranks = tokenization.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     for row in tokenization.round_trip(docs, ranks).collect():
@@ -146,6 +168,44 @@ def test_licenses(spark):
     assert (found[3].f.n_base, found[3].f.first_word, found[3].f.last_word) == (2, 0, 4)
 
 
+def test_license_names_and_repeated_notices():
+    """Restricted licences keep their own label, and every copy of a notice gets a span."""
+    bsd = dict(licenses.TEMPLATES)["bsd"]
+    n = len(bsd.split())
+    by = "Licensed under a Creative Commons Attribution"
+    texts = [f"{by} 4.0", f"{by}-NonCommercial 4.0", f"{by}-ShareAlike", f"{by}-NoDerivatives", f"{by}-NonCommercial-NoDerivs",
+             f"{bsd}. one {bsd} two, {bsd}"]
+    found = licenses.LicenseScanner().scan(pa.array(texts)).to_pylist()
+    assert [r["labels"] for r in found] == ["cc-by", "cc-by-nc", "cc-by-sa", "cc-by-nd", "cc-by-nc-nd", "bsd"]
+    assert [(s["first"], s["last"]) for s in found[-1]["spans"]] == [(k * (n + 1), k * (n + 1) + n - 1) for k in range(3)]
+    assert all(r["n_base"] == 0 and r["base_labels"] == "" for r in found)
+
+
+def test_license_phrases_against_plain_search():
+    rng = random.Random(9)
+    words = sorted({w for phrase in licenses.PHRASES for w in phrase.split()}) + ["other"]
+    texts = []
+    for _ in range(300):
+        parts = [rng.choice([*licenses.PHRASES, *words]) for _ in range(rng.randrange(12))]
+        texts.append(" ".join(parts))
+    for text, row in zip(texts, licenses.LicenseScanner().scan(pa.array(texts)).to_pylist(), strict=True):
+        own = text.split()
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(own))
+                  if own[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (
+            len(own), len(places), min(starts, default=None), max(starts, default=None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
+def test_leaks_that_share_one_seed(spark):
+    texts = ["so one two three it is", "one two XX four five six", "one two", "three two one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three"), (2, "one two three four five six")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 1): 1.0, (0, 2): 0.5, (1, 2): 0.75}
+
+
 def test_leaks_found_after_edits(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
@@ -180,6 +240,21 @@ def test_quality_counts_and_bound(spark, docs):
     assert spark.range(1).select(quality.binomial_tail(k, n, 0.01)).first()[0] == pytest.approx(exact)
 
 
+def test_cutoffs_keep_their_guarantee(spark):
+    """Made-up labels: symbols mark bad texts only, long words as many good ones, few texts are long."""
+    def row(i, good):
+        length = 4 if i % 40 == 0 else 3
+        return length, good, False, 0.0 if good else 0.1, 0.0, 0.0, 11.0 if i % 50 == 0 or not good else 5.0
+
+    rows = [row(i, True) for i in range(3000)] + [row(i, False) for i in range(200)]
+    names = "symbol_share double, repeat_share double, duplicate_lines_share double, word_length double"
+    labelled = spark.createDataFrame(rows, f"stratum int, good boolean, base_failed boolean, {names}")
+    found = {tuple(r) for r in quality.learn_cutoffs(labelled).collect()}
+    assert found == {(3, "symbol_share", 0.002), (4, "symbol_share", 0.002)}
+    assert quality.learn_cutoffs(labelled.limit(0)).count() == 0
+    assert quality.learn_cutoffs(labelled.where("stratum = 4")).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     body = "é" * 600
     pages = [(1, "u1", body), (2, "u2", body), (3, None, "short"), (4, "u4", "short"), (5, "u5", None)]
