@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from riskspark.llm import (
     decontamination,
-    hard_negatives,
     language,
     licenses,
     ngram_model,
@@ -173,13 +172,3 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         token_counts.token_count(F.col("text"), tokenizer).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
-
-
-def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of other labels that score nearly as high as the positives of every fiftieth row.
-
-    The labels of every seventh row are shifted by one, so that close rows of other labels exist.
-    """
-    rows = _table(spark, data_dir, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.mine_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
