@@ -86,6 +86,6 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     gone = cut(gone.select("doc_id").distinct())
     held = membership(gone, F.xxhash64("doc_id"))
     test = F.arrow_udf(lambda hashes: pa.array(is_member(held, hashes.to_numpy())), "boolean")
-    marked = docs.withColumn("_maybe", test(F.xxhash64("doc_id")))
-    left = marked.where("_maybe").join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return marked.where("not _maybe").select(*docs.columns).union(left)
+    maybe = test(F.xxhash64("doc_id"))
+    left = docs.where(maybe).join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~maybe).union(left)

@@ -7,6 +7,7 @@ block at once. Nulls read as empty texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,14 @@ class TextBlock:
         return TextBlock(self.first, _LOWER[self.data], self.offsets)
 
 
+def _give_back() -> None:
+    """Return freed memory to the system; Python workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a string column into blocks of whole texts of about ``limit`` bytes."""
     if isinstance(texts, pa.ChunkedArray):
@@ -84,6 +93,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, side="right")) - 1)
         yield TextBlock(row, data[at[row] : at[end]], at[row : end + 1] - at[row])
         row = end
+    _give_back()
 
 
 @dataclass
