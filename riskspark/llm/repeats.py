@@ -296,14 +296,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, and ``repeats``: a struct of the bytes ``kept`` of the
     text and the ranges ``removed`` from it.
 
-    ``doc_id`` is an integer; a null one comes before all others.
+    ``doc_id`` is an integer; a null one comes before all others. Null texts count as empty.
+    Rows with the same id and text are one document. A column of ``docs`` that is named
+    ``repeats`` is replaced.
     """
-    columns = docs.columns
-    keyed = docs.withColumns({
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
-        "_version": F.xxhash64("text"),
-    })
-    texts = keyed.select(F.col("_id").alias("id"), F.col("_version").alias("version"), "text")
+    keyed = docs.drop("repeats").select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
+        F.xxhash64("text").alias("version"),
+    )
+    texts = keyed.select("id", "version", "row.text")
     counts = texts.select("text").mapInArrow(_count, "anchor long, n long").groupBy("anchor")
     repeated = cut(counts.agg(F.sum("n").alias("n")).where("n > 1"))
     total, most = repeated.agg(F.sum("n"), F.max("n")).first()
@@ -313,14 +315,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         common = membership(repeated.where(F.col("n") > BUCKET_CONTEXTS), F.col("anchor"))
     around = texts.mapInArrow(_contexts(anchors, common, buckets), _CONTEXTS)
     spans = around.groupBy("bucket").applyInArrow(_compare, _SPANS)
-    spans = cut(spans.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("_spans")))
+    spans = cut(spans.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
     touched = membership(spans, F.xxhash64("id", "version"))
-    hit = F.arrow_udf(lambda hashes: pa.array(is_member(touched, hashes.to_numpy())), "boolean")
-    keyed = keyed.withColumn("_hit", hit(F.xxhash64("_id", "_version")))
-    spans = spans.withColumnsRenamed({"id": "_id", "version": "_version"})
+    hit = F.arrow_udf(lambda hashes: pa.array(is_member(touched, hashes.to_numpy())), "boolean")(F.xxhash64("id", "version"))
     result = "struct<kept:binary,removed:array<struct<begin:long,end:long>>>"
-    joined = keyed.where("_hit").join(spans, ["_id", "_version"], "left")
-    joined = joined.select(*columns, F.arrow_udf(_cut_out, result)("text", "_spans").alias("repeats"))
-    whole = F.struct(F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"), F.array().alias("removed"))
-    return joined.union(keyed.where("not _hit").select(*columns, whole.cast(result).alias("repeats")))
+    joined = keyed.where(hit).join(spans, ["id", "version"], "left")
+    joined = joined.select("row.*", F.arrow_udf(_cut_out, result)("row.text", "spans").alias("repeats"))
+    whole = F.struct(F.coalesce(F.col("row.text"), F.lit("")).cast("binary").alias("kept"), F.array().alias("removed"))
+    return joined.union(keyed.where(~hit).select("row.*", whole.cast(result).alias("repeats")))

@@ -284,8 +284,10 @@ def _pack(index: Callable, low_bits: int) -> Callable:
         out = []
         for kind in (_SINGLE, _FIRST, _FURTHER):
             own, ids = keys[kinds == kind], docs[kinds == kind]
+            if not len(own):
+                continue
             slices = own >> low_bits
-            cuts = np.flatnonzero(np.append(True, slices[1:] != slices[:-1])) if len(own) else []
+            cuts = np.flatnonzero(np.append(True, slices[1:] != slices[:-1]))
             for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True):
                 code = encode_monotone((own[a:b] & ((1 << low_bits) - 1)).astype(np.uint64))
                 least = ids[a:b].min()
