@@ -27,13 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Documents that are null, have no letters or mix languages without a main one go.
     """
     model = language.train_languages(docs)
-    marked = docs.withColumn("_language", language.identify(F.col("text"), model))
-    kept = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SHARE)
-    return marked.where(kept).select(*docs.columns)
+    found = F.array(language.identify(F.col("text"), model))  # an array, so that each text is read once
+    return docs.where(F.exists(found, lambda f: (f["lang"] != language.UNKNOWN) & (f["score"] >= MIN_LANGUAGE_SHARE)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
+    """The document with the smallest id of each group of similar ones.
+
+    Null and empty texts are similar to none and stay, as do rows without an id. Rows that
+    share an id stay or go together.
+    """
     groups = similarity.SimilarityJoin(spark).groups(docs)
     return without(docs, groups.where("component_id != doc_id"))
 
@@ -46,7 +49,7 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Texts without long passages that stand earlier in the corpus.
 
     A character of which only some bytes repeat goes as a whole. A text that repeats
-    altogether becomes empty.
+    altogether becomes empty, and so does a null text.
     """
     found = repeats.remove_repeats(docs)
     changed = F.size("repeats.removed") > 0
@@ -58,13 +61,13 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark, copied or edited."""
+    """Documents that hold no item of the benchmark, copied or edited. Null and empty texts hold none."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return without(docs, decontamination.find_leaks(docs, items))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     ranks = tokenization.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = docs.select("doc_id", "lang", "source", tokenization.encode(F.col("text"), ranks).alias("ids"))
     return encoded.select("*", F.size("ids").cast("long").alias("n_tokens"))
