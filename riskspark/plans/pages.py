@@ -120,7 +120,7 @@ def audit_trail_page(tables, out_root: str, as_of=DEFAULT_AS_OF, days=7, user_id
 def export_rows(tables, as_of=DEFAULT_AS_OF, days=30) -> DataFrame:
     """Every event of the window with its actor, in the export's ten columns (unordered)."""
     logs = audit.in_window(tables.audit_logs, as_of, days, 30).select(*audit.LOG_COLUMNS)
-    joined = audit.distinct_events(logs).join(audit.actors(tables.app_users), "user_id", "left")
+    joined = audit.join_actors(audit.distinct_events(logs), audit.actors(tables.app_users))
     return joined.select("log_id", "action", "entity_type", "entity_id", "details", "ip_address",
                          fmt("created_at", ISO_STYLE).alias("timestamp"), "full_name", "username", "job_title",
                          "created_at")
