@@ -155,6 +155,21 @@ def test_tampering_breaks_the_seals_from_that_day_on(spark, monkeypatch):
     assert sorted(r.log_date for r in broken) == [r.log_date for r in sealed if r.log_date >= day]
 
 
+def test_seals_are_chained_over_tasks_that_read_their_own_days_only(spark, monkeypatch):
+    monkeypatch.setattr(seals, "BLOCK_EVENTS", 5)
+    rows = made_up_log()
+    log = frame(spark, "audit_logs", rows).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = [{b.log_date for b in part} for part in seals.digests_by_day(log).rdd.glom().collect() if part]
+        sealed = seals.seal_audit_log(log).orderBy("log_date").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 1
+    assert all(max(a) < min(b) for a, b in zip(parts, parts[1:]))
+    assert [tuple(r) for r in sealed] == plain_seals(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_values_take_their_canonical_spelling(spark, data_root, scratch, folder):
     t = Tables(spark, f"{data_root}/{folder}")
