@@ -48,3 +48,9 @@ def test_snapshot_window_prunes_date_partitions(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(log_date" in plan and "log_date" in plan.split("PartitionFilters:")[1][:120]
     assert audit.filter_audit(spark.read.parquet(path).drop("log_date")).count() == \
         audit.filter_audit(spark.read.parquet(path)).count()
+
+
+def test_sessions_hold_events_in_one_sort_only(spark, small):
+    plan = _plan(jobs.user_sessions(spark, small))
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert plan.count("Exchange") == plan.count("Sort [") == 2  # events, then chains
