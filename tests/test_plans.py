@@ -50,6 +50,12 @@ def test_snapshot_window_prunes_date_partitions(spark, small, scratch):
         audit.filter_audit(spark.read.parquet(path)).count()
 
 
+@pytest.mark.parametrize("name", ["audit_trail_display"])
+def test_copies_are_removed_without_holding_whole_events(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "Aggregate" not in plan and "Window" in plan
+
+
 def test_sessions_hold_events_in_one_sort_only(spark, small):
     plan = _plan(jobs.user_sessions(spark, small))
     assert "Join" not in plan and "Aggregate" not in plan
