@@ -50,7 +50,7 @@ def test_snapshot_window_prunes_date_partitions(spark, small, scratch):
         audit.filter_audit(spark.read.parquet(path)).count()
 
 
-@pytest.mark.parametrize("name", ["audit_trail_display"])
+@pytest.mark.parametrize("name", ["audit_trail_display", "audit_with_actor"])
 def test_copies_are_removed_without_holding_whole_events(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
     assert "Aggregate" not in plan and "Window" in plan
