@@ -51,7 +51,7 @@ FREQUENT_LEAST = 64
 #: Partitions of fewer shingles are read together.
 PARTITION_SHINGLES = 1 << 20
 #: A task packs so many index keys at once.
-_PACK_KEYS = 1 << 21
+_PACK_KEYS = 1 << 19
 
 #: Leaders are compared under one key in so many.
 LEADER_KEYS = 16

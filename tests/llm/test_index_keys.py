@@ -32,6 +32,13 @@ def test_shared_keys_survive_packing():
     assert sorted(found) == sorted(row for row in rows if counts[row[0]] > 1)
 
 
+def test_many_keys_are_packed_in_parts():
+    keys = np.arange(1 << 18)
+    batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(keys)], ["key", "doc_id"])
+    packed = list(similarity._pack(iter, 18)([batch] * 4))
+    assert len(packed) == 2  # so that a task never holds all its keys at once
+
+
 def test_parity_bitmaps_never_rule_out_similar_sets():
     random = np.random.default_rng(2)
     pool = random.integers(0, 1 << 63, 1200).astype(np.uint64)
