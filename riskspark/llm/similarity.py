@@ -17,8 +17,9 @@ sets have a Jaccard similarity of at least ``threshold``. The steps:
    common passage before any of them are paired.
 4. Under a share of the keys every document is compared with one leader only, so large
    groups of near copies cost one comparison per member. This repeats between the groups
-   found so far. At last all pairs under any key that are still in different groups are
-   compared, so that no link between groups is missed.
+   found so far, with other leaders each time: two large groups can have very many links
+   though their first leaders have none. At last all pairs under any key that are still in
+   different groups are compared, so that no link between groups is missed.
 5. Comparisons intersect the whole sets. Parity bitmaps of the sets, whose distance never
    exceeds the number of shingles in which two sets differ, rule out most other pairs
    before any set is fetched: short bitmaps while keys are joined, then ones that grow with
@@ -55,6 +56,8 @@ _PACK_KEYS = 1 << 19
 
 #: Leaders are compared under one key in so many.
 LEADER_KEYS = 16
+#: Leaders are drawn anew until they bring fewer links.
+FEW_LINKS = 100
 
 _HASH_BITS = 52
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
@@ -441,18 +444,20 @@ class SimilarityJoin:
         ``first`` has copies ``a`` and the first document ``b`` with the same set.
         """
         shared = cut(indexer(LEADER_KEYS))
-        while True:
+        turn, found = 0, FEW_LINKS
+        while turn < 2 or found >= FEW_LINKS:
             shared = cut(self._mixed_keys(shared, components(self.spark, links), first))
             # by frequent shingles alone, the smallest set is the most similar to all others
-            lead = F.min(F.struct("size", "part", "doc_id")).over(Window.partitionBy("key"))
+            least = "size" if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+            lead = F.min(F.struct(least, "part", "doc_id")).over(Window.partitionBy("key"))
             led = shared.withColumn("lead", lead).where("part != lead.part")
             led = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("keys"))
             led = self._plausible(led, sets)
             best = led.groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b"))
             new = self._verified(docs, best)
-            if new.isEmpty():
-                break
-            links = cut(links.union(new))
+            turn, found = turn + 1, new.count()
+            if found:
+                links = cut(links.union(new))
         shared = self._mixed_keys(indexer(1), components(self.spark, links), first)
         pairs = cut(self._across(cut(self._distinct_keys(shared)), sets))
         return links.union(self._verified(docs, self._plausible(pairs, sets)))
