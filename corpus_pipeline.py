@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +40,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return without(docs, groups.where("component_id != doc_id"))
 
 
-def _text(kept: pa.Array) -> pa.Array:
-    return pa.array([row.as_buffer().to_pybytes().decode("utf-8", "ignore") for row in kept], pa.string())
-
-
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without long passages that stand earlier in the corpus.
 
@@ -53,7 +48,8 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     found = repeats.remove_repeats(docs)
     changed = F.size("repeats.removed") > 0
-    text = F.when(changed, F.arrow_udf(_text, "string")("repeats.kept")).otherwise(F.col("text"))
+    kept = repeats.cut_out(F.col("text"), F.col("repeats.removed"), characters=True)
+    text = F.when(changed, kept.cast("string")).otherwise(F.col("text"))
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

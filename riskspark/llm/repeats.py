@@ -26,11 +26,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.llm.shared import cut, is_member, membership
-from riskspark.llm.textblocks import TextBlock, mix, text_blocks
+from riskspark.llm.textblocks import TextBlock, give_back, mix, text_blocks
 
 LENGTH = 100
 GRAM = 32
@@ -39,8 +39,10 @@ _REACH = LENGTH - GRAM
 _CONTEXT = _REACH + LENGTH
 #: Bits of the filter for repeated anchors.
 _FILTER_BITS = 1 << 27
-#: Contexts compared at once, and the most that one anchor may send to its bucket.
+#: The most contexts that one anchor may send to its bucket. Buckets hold a quarter of it on average.
 BUCKET_CONTEXTS = 40_000
+#: Contexts whose strings are hashed at once.
+_HASHED_CONTEXTS = 4_000
 
 _STRETCH = 1 << 14
 
@@ -234,8 +236,19 @@ def _later(table: pa.Table) -> pa.Table:
     return table.take(pa.array(order[later]))
 
 
+def _through(contexts: list[bytes], lengths: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The hashes of all strings through the anchor of each context, which lacks ``left`` bytes before it."""
+    matrix = np.zeros((len(contexts) + 1, _CONTEXT), dtype=np.uint8)  # the last strings reach into one more row
+    flat = np.frombuffer(b"".join(contexts), dtype=np.uint8)
+    within = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    matrix.ravel()[np.repeat(np.arange(len(contexts)) * _CONTEXT + left, lengths) + within] = flat
+    hashes = string_hashes(matrix.ravel(), LENGTH)[: len(contexts) * _CONTEXT]
+    return hashes.reshape(len(contexts), _CONTEXT)[:, : _REACH + 1]
+
+
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """The bytes around each anchor that strings with an earlier occurrence cover."""
+    give_back()
     order = ("id", "version", "begin", "end")
     single = table.column("string").is_valid()
     known = table.filter(pc.and_(table.column("context").is_null(), pc.invert(single)))
@@ -243,16 +256,14 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     table = table.filter(table.column("context").is_valid())
     ids, versions, begin, end = (table.column(c).to_numpy() for c in order)
     at = table.column("at").to_numpy()
-    matrix = np.zeros((len(at), _CONTEXT), dtype=np.uint8)
-    lengths, left = end - begin, _REACH - (at - begin)
-    flat = np.frombuffer(b"".join(table.column("context").to_pylist()), dtype=np.uint8)
-    within = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    matrix.ravel()[np.repeat(np.arange(len(at)) * _CONTEXT + left, lengths) + within] = flat
+    lengths, left, contexts = end - begin, _REACH - (at - begin), table.column("context")
+    hashes = np.empty((len(at), _REACH + 1), dtype=np.uint64)
+    for i in range(0, len(at), _HASHED_CONTEXTS):
+        rows = slice(i, i + _HASHED_CONTEXTS)
+        hashes[rows] = _through(contexts[rows].to_pylist(), lengths[rows], left[rows])
 
     # String number s of a context starts s - _REACH bytes from its anchor.
     shift = np.arange(_REACH + 1)
-    hashes = string_hashes(np.append(matrix.ravel(), np.zeros(LENGTH, np.uint8)), LENGTH)
-    hashes = hashes[: len(at) * _CONTEXT].reshape(len(at), _CONTEXT)[:, : _REACH + 1]
     start = at[:, None] - _REACH + shift
     valid = (start >= begin[:, None]) & (start + LENGTH <= end[:, None])
     place = (_ranks(ids, versions)[0][:, None] << 40) + start
@@ -271,25 +282,45 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     return pa.concat_tables([*(x.select(order).cast(found.schema) for x in (known, strings)), found])
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+_RANGES = "array<struct<begin:long,end:long>>"
+
+
+def _joined(spans: pa.Array) -> pa.Array:
+    """The ranges of bytes that each list of spans covers, in order."""
     rows = []
-    for text, own in zip(texts, spans, strict=True):
-        text = text.as_buffer().to_pybytes() if text.is_valid else b""
-        merged: list[list[int]] = []
-        for span in sorted((s["begin"], s["end"]) for s in own.as_py() or []):
-            if merged and span[0] <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], span[1])
+    for own in spans.to_pylist():
+        merged: list[dict] = []
+        for begin, end in sorted((s["begin"], s["end"]) for s in own or []):
+            if merged and begin <= merged[-1]["end"]:
+                merged[-1]["end"] = max(merged[-1]["end"], end)
             else:
-                merged.append(list(span))
-        edges = [0, *(x for span in merged for x in span), len(text)]
-        kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-        rows.append({"kept": kept, "removed": [{"begin": a, "end": b} for a, b in merged]})
-    return pa.array(rows, _CUT)
+                merged.append({"begin": begin, "end": end})
+        rows.append(merged)
+    return pa.array(rows, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()})))
 
 
-_CUT = pa.struct(
-    {"kept": pa.binary(), "removed": pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))}
-)
+def cut_out(text: Column, ranges: Column, characters: bool = False) -> Column:
+    """The UTF-8 bytes of a text outside of some ranges, which ascend and do not touch.
+
+    With ``characters``, a character of which only some bytes are in a range goes as a whole.
+    """
+
+    def kept(data: Column) -> Column:
+        def piece(begin: Column, end: Column) -> Column:
+            if characters:
+                begin, end = edge(begin, 1), edge(end, -1)
+            return F.substring(data, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string")
+
+        def edge(at: Column, step: int) -> Column:
+            """The next place, in steps of one byte, at which no character is cut in two."""
+            inside = [F.hex(F.substring(data, (at + i * step + 1).cast("int"), F.lit(1))).between("80", "BF") for i in range(3)]
+            return F.when(~inside[0], at).when(~inside[1], at + step).when(~inside[2], at + 2 * step).otherwise(at + 3 * step)
+
+        begins = F.concat(F.array(F.lit(0).cast("long")), ranges["end"])
+        ends = F.concat(ranges["begin"], F.array(F.octet_length(data).cast("long")))
+        return F.array_join(F.zip_with(begins, ends, piece), "").cast("binary")
+
+    return F.transform(F.array(text.cast("binary")), kept)[0]  # an array, so that the text is copied once
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -309,7 +340,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     counts = texts.select("text").mapInArrow(_count, "anchor long, n long").groupBy("anchor")
     repeated = cut(counts.agg(F.sum("n").alias("n")).where("n > 1"))
     total, most = repeated.agg(F.sum("n"), F.max("n")).first()
-    buckets = max(1, math.ceil((total or 0) / BUCKET_CONTEXTS))
+    buckets = max(1, math.ceil(4 * (total or 0) / BUCKET_CONTEXTS))
     anchors, common = membership(repeated, F.col("anchor"), _FILTER_BITS), None
     if (most or 0) > BUCKET_CONTEXTS:
         common = membership(repeated.where(F.col("n") > BUCKET_CONTEXTS), F.col("anchor"))
@@ -319,8 +350,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     touched = membership(spans, F.xxhash64("id", "version"))
     hit = F.arrow_udf(lambda hashes: pa.array(is_member(touched, hashes.to_numpy())), "boolean")(F.xxhash64("id", "version"))
-    result = "struct<kept:binary,removed:array<struct<begin:long,end:long>>>"
     joined = keyed.where(hit).join(spans, ["id", "version"], "left")
-    joined = joined.select("row.*", F.arrow_udf(_cut_out, result)("row.text", "spans").alias("repeats"))
-    whole = F.struct(F.coalesce(F.col("row.text"), F.lit("")).cast("binary").alias("kept"), F.array().alias("removed"))
-    return joined.union(keyed.where(~hit).select("row.*", whole.cast(result).alias("repeats")))
+    # whole texts stay out of the Python workers, whose batches of them would take much memory
+    joined = joined.select("row", F.arrow_udf(_joined, _RANGES)("spans").alias("removed"))
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    part = F.struct(cut_out(text, F.col("removed")).alias("kept"), "removed")
+    whole = F.struct(text.cast("binary").alias("kept"), F.array().alias("removed"))
+    result = f"struct<kept:binary,removed:{_RANGES}>"
+    return joined.select("row.*", part.cast(result).alias("repeats")).union(
+        keyed.where(~hit).select("row.*", whole.cast(result).alias("repeats"))
+    )

@@ -29,6 +29,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SLICE = 1 << 17
 
+#: The number of this setting in the C library's mallopt, and the bytes of a large array.
+_MMAP_THRESHOLD, _LARGE_ARRAY = -3, 1 << 22
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all the others, one to one."""
@@ -67,12 +70,16 @@ class TextBlock:
         return TextBlock(self.first, _LOWER[self.data], self.offsets)
 
 
-def _give_back() -> None:
-    """Return freed memory to the system; Python workers outlive their tasks and would keep it."""
+def give_back() -> None:
+    """Return freed memory to the system; Python workers outlive their tasks and would keep it.
+
+    From the first call on, large arrays go back as soon as they are freed.
+    """
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.mallopt(_MMAP_THRESHOLD, _LARGE_ARRAY)
+        libc.malloc_trim(0)
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
@@ -93,7 +100,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, side="right")) - 1)
         yield TextBlock(row, data[at[row] : at[end]], at[row : end + 1] - at[row])
         row = end
-    _give_back()
+    give_back()
 
 
 @dataclass
