@@ -15,8 +15,8 @@ sets have a Jaccard similarity of at least ``threshold``. The steps:
 3. Sets that meet only under frequent combinations are similar by their frequent shingles
    or not at all. That bounds the sizes of both, and leaves out most documents that hold a
    common passage before any of them are paired.
-4. Under a share of the keys every document is compared with one leader only, so large
-   groups of near copies cost one comparison per member. This repeats between the groups
+4. Under a share of the keys every document is compared with a few leaders only, so large
+   groups of near copies cost a few comparisons per member. This repeats between the groups
    found so far, with other leaders each time: two large groups can have very many links
    though their first leaders have none. At last all pairs under any key that are still in
    different groups are compared, so that no link between groups is missed.
@@ -56,6 +56,8 @@ _PACK_KEYS = 1 << 19
 
 #: Leaders are compared under one key in so many.
 LEADER_KEYS = 16
+#: So many leaders are compared with each document at once, those that share the most keys.
+LEADERS = 4
 #: Leaders are drawn anew until they bring fewer links.
 FEW_LINKS = 100
 
@@ -391,25 +393,29 @@ class SimilarityJoin:
         """
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         profile = cut(docs.mapInArrow(_profile(self.size), _PROFILE))
-        sets = profile.where("doc_id is not null").drop("shingle", "docs")
+        ranks, places = self._frequent(profile)
+        # many small partitions would each be a task, with files of its own, in all the rounds below
+        self.tasks = max(self.spark.sparkContext.defaultParallelism, places // PARTITION_SHINGLES)
+        docs = docs.coalesce(self.tasks)
+        sets = profile.where("doc_id is not null").drop("shingle", "docs").coalesce(self.tasks)
         copies = sets.where("n > 0").groupBy("n", "s0", "s1").agg(F.min("doc_id").alias("b"))
         same = sets.join(copies, ["n", "s0", "s1"]).where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
-        same = cut(same)
+        same = self._stored(same)
         # a copy stands for its text only if no other row has its id
         alone = sets.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows = 1")
-        first = cut(same.join(alone, F.col("a") == F.col("doc_id"), "left_semi"))
-        ranks, places = self._frequent(profile)
-        # many small partitions would each write a file to every shuffle of the rounds below
-        enough = max(self.spark.sparkContext.defaultParallelism, places // PARTITION_SHINGLES)
-        docs, sets = docs.coalesce(enough), sets.coalesce(enough)
+        first = self._stored(same.join(alone, F.col("a") == F.col("doc_id"), "left_semi"))
         common = docs.mapInArrow(_common(self.size, self.threshold, ranks), "common_id long, size long, frequent long")
-        self.common = cut(common.groupBy("common_id").agg(F.min("size").alias("size"), F.max("frequent").alias("frequent")))
-        links = self._link(docs, sets, self._indexer(docs, ranks, places), same, first)
-        roots = components(self.spark, links)
+        common = common.groupBy("common_id").agg(F.min("size").alias("size"), F.max("frequent").alias("frequent"))
+        self.common = self._stored(common)
+        roots = self._link(docs, sets, self._indexer(docs, ranks, places), same, first)
         return sets.join(roots, sets.doc_id == roots.v, "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """The stored rows, to be read by few tasks."""
+        return cut(df).coalesce(self.tasks)
+
     def _frequent(self, profile: DataFrame) -> tuple[_Ranks, int]:
         """The frequent class, and the number of shingles of all sets.
 
@@ -438,29 +444,35 @@ class SimilarityJoin:
 
         return shared_keys
 
-    def _link(self, docs: DataFrame, sets: DataFrame, indexer: Callable, links: DataFrame, first: DataFrame) -> DataFrame:
-        """All links between groups: first with leaders under some keys, then under all keys.
+    def _link(self, docs: DataFrame, sets: DataFrame, indexer: Callable, same: DataFrame, first: DataFrame) -> DataFrame:
+        """The groups, as ``v`` and ``root``, by links with leaders under some keys and then by all keys.
 
-        ``first`` has copies ``a`` and the first document ``b`` with the same set.
+        ``same`` has all copies ``a`` and the first document ``b`` with the same set, ``first``
+        those copies that this document stands for.
         """
-        shared = cut(indexer(LEADER_KEYS))
+        roots = components(self.spark, same)
+        shared = self._stored(indexer(LEADER_KEYS))
         turn, found = 0, FEW_LINKS
         while turn < 2 or found >= FEW_LINKS:
-            shared = cut(self._mixed_keys(shared, components(self.spark, links), first))
+            shared = self._stored(self._mixed_keys(shared, roots, first))
             # by frequent shingles alone, the smallest set is the most similar to all others
             least = "size" if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
             lead = F.min(F.struct(least, "part", "doc_id")).over(Window.partitionBy("key"))
-            led = shared.withColumn("lead", lead).where("part != lead.part")
+            led = shared.withColumn("lead", lead).where("part != lead.part").coalesce(self.tasks)
             led = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).agg(F.count("*").alias("keys"))
-            led = self._plausible(led, sets)
-            best = led.groupBy("a").agg(F.max_by("b", F.struct("keys", -F.col("b"))).alias("b"))
-            new = self._verified(docs, best)
+            led = self._plausible(led.coalesce(self.tasks), sets)
+            place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("keys"), "b"))
+            new = self._verified(docs, led.withColumn("place", place).where(F.col("place") <= LEADERS).coalesce(self.tasks))
             turn, found = turn + 1, new.count()
             if found:
-                links = cut(links.union(new))
-        shared = self._mixed_keys(indexer(1), components(self.spark, links), first)
-        pairs = cut(self._across(cut(self._distinct_keys(shared)), sets))
-        return links.union(self._verified(docs, self._plausible(pairs, sets)))
+                roots = self._joined(roots, new)
+        shared = self._mixed_keys(indexer(1), roots, first)
+        pairs = self._stored(self._across(self._stored(self._distinct_keys(shared)), sets))
+        return self._joined(roots, self._verified(docs, self._plausible(pairs, sets)))
+
+    def _joined(self, roots: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after further links."""
+        return components(self.spark, roots.select(F.col("v").alias("a"), F.col("root").alias("b")).union(links))
 
     def _mixed_keys(self, shared: DataFrame, roots: DataFrame, first: DataFrame) -> DataFrame:
         """Keys of documents from more than one group, with the group as ``part``.
@@ -485,7 +497,7 @@ class SimilarityJoin:
         )
         ends = {"low": F.min("part").over(whole), "high": F.max("part").over(whole), "members": members}
         return shared.withColumns(ends).where("low != high").select(
-            "key", "doc_id", "part", "members", "size", "frequent")
+            "key", "doc_id", "part", "members", "size", "frequent").coalesce(self.tasks)
 
     def _by_frequent(self, shared: Column, total: Column) -> Column:
         """Whether sets of ``total`` shingles together can be similar by at most ``shared`` common ones."""
@@ -495,7 +507,7 @@ class SimilarityJoin:
         """The keys without those whose documents all stand under a smaller key."""
         before = F.lag("members").over(Window.partitionBy("doc_id", F.col("key") % 2).orderBy("members", "key"))
         mixed = mixed.withColumn("before", before).where("before is null or before != members")
-        return mixed.select("key", "doc_id", "part", "size", "frequent")
+        return mixed.select("key", "doc_id", "part", "size", "frequent").coalesce(self.tasks)
 
     def _across(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
         """Plausible pairs of different groups under the same key.
@@ -509,7 +521,7 @@ class SimilarityJoin:
         met = F.expr("l.before <=> r.before and l.before is not null")
         enough = F.col("l.size").isNull() | self._by_frequent(F.least("l.frequent", "r.frequent"), F.expr("l.size + r.size"))
         joined = left.join(right, F.expr("l.key = r.key and l.part < r.part") & ~met & enough & self._allowed("l", "r"))
-        return joined.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+        return joined.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct().coalesce(self.tasks)
 
     def _allowed(self, left: str, right: str) -> Column:
         """Whether set sizes and parity bitmaps of two sides allow the threshold."""
@@ -523,11 +535,11 @@ class SimilarityJoin:
         """Pairs ``a``, ``b`` that are not ruled out."""
         sides = pairs.join(sets.alias("l"), F.expr("a = l.doc_id")).join(sets.alias("r"), F.expr("b = r.doc_id"))
         near = F.arrow_udf(_near(self.threshold), "boolean")("l.parity", "r.parity", F.expr("l.n + r.n"))
-        return sides.where(self._allowed("l", "r")).where(near).select(*pairs.columns).distinct()
+        return sides.where(self._allowed("l", "r")).where(near).select(*pairs.columns).distinct().coalesce(self.tasks)
 
     def _verified(self, docs: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
-        pairs = cut(pairs.select("a", "b"))
+        pairs = self._stored(pairs.select("a", "b"))
         wanted = membership(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), F.xxhash64("doc_id"))
         texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
         found = texts.mapInArrow(_fetch(self.size, wanted), "doc_id long, shingles binary")
@@ -535,4 +547,4 @@ class SimilarityJoin:
         right = found.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         both = pairs.join(left, "a").join(right, "b")
         similar = F.arrow_udf(_similar(self.threshold), "boolean")("left", "right")
-        return cut(both.where(similar).select("a", "b"))
+        return self._stored(both.where(similar).select("a", "b"))

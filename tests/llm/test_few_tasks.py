@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from riskspark.llm import similarity
 from riskspark.llm.shared import components
 
 
@@ -42,3 +43,13 @@ def test_components_of_a_small_graph_take_few_tasks(spark):
         tasks = _tasks(spark, "small graph")
     assert sorted(map(tuple, found)) == [(i, 5) for i in range(5, 40)] + [(i, 1000) for i in sorted(path)]
     assert tasks < 300
+
+
+def test_similar_documents_take_few_tasks(spark):
+    texts = [(i, " ".join(f"word{j if j != i else -i}" for j in range(60))) for i in range(40)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    with _many_partitions(spark, "small corpus"):
+        groups = similarity.SimilarityJoin(spark).groups(frame).collect()
+        tasks = _tasks(spark, "small corpus")
+    assert {row.component_id for row in groups} == {0}
+    assert tasks < 4000
